@@ -5,7 +5,7 @@ from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import (ENGLISH_STOP_WORDS, porter_stem, remove_stopwords,
-                                      sentiment_scores, stem_tokens, terms, tokenize)
+                                      score_sentiment, stem_tokens, terms, tokenize)
 from tidewater.plans import messages as M
 from tidewater.plans import reviews as R
 
@@ -49,8 +49,7 @@ def test_porter_paper_examples(word, stem):
 
 def test_sentiment_goldens(spark):
     df = spark.createDataFrame([("This move is great!",), ("This move is not great.",), ("",)], "t string")
-    rows = df.select(sentiment_scores(F.col("t"), {"great": 3.1}).alias("s")).collect()
-    a, b, c = rows[0].s, rows[1].s, rows[2].s
+    a, b, c = score_sentiment(df, "t", {"great": 3.1}).collect()
     assert (a.neg, a.neu, a.pos, a.compound) == (0.0, 0.406, 0.594, 0.6588)
     assert (b.neg, b.neu, b.pos, b.compound) == (0.452, 0.548, 0.0, -0.5096)
     assert c.compound == 0.0
@@ -58,7 +57,7 @@ def test_sentiment_goldens(spark):
 
 def test_sentiment_rules(spark):
     df = spark.createDataFrame([("good",), ("very good",), ("GOOD food",), ("good but bad",)], "t string")
-    c = [r.s.compound for r in df.select(sentiment_scores(F.col("t")).alias("s")).collect()]
+    c = [r.compound for r in score_sentiment(df, "t").collect()]
     assert c[1] > c[0] > 0 and c[2] > c[0]
     assert c[3] < 0
 

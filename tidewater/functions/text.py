@@ -9,7 +9,7 @@ stems each distinct token of a batch once.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -211,14 +211,13 @@ BANG_BOOST = 0.292
 NORMALISER = 15.0
 
 
-def sentiment_scores(text: Column, lexicon: dict[str, float] | None = None) -> Column:
-    """A struct of neg, neu, pos and compound scores for each text.
+def token_valences(text: Column, lexicon: dict[str, float] | None = None) -> Column:
+    """The adjusted valence of every token of ``text`` (0 for words outside the lexicon).
 
-    Valences come from the lexicon; a sentiment word is scaled by negations
-    within three tokens before it, shifted by intensifiers within three
-    tokens (damped with distance), by capitals when the text mixes cases, and
-    weighted 0.5 before and 1.5 after the first "but".  Exclamation marks add
-    emphasis (at most four).  Everything is array arithmetic on the row.
+    A sentiment word is scaled by negations within three tokens before it,
+    shifted by intensifiers within three tokens (damped with distance) and by
+    capitals when the text mixes cases, and weighted 0.5 before and 1.5 after
+    the first "but".
     """
     lex = lexicon or DEFAULT_LEXICON
     lex_map = F.create_map(*[x for k, v in lex.items() for x in (F.lit(k), F.lit(float(v)))])
@@ -252,21 +251,37 @@ def sentiment_scores(text: Column, lexicon: dict[str, float] | None = None) -> C
              .when((but_at > 0) & (pos1 > but_at), 1.5).otherwise(1.0))
         return F.when(base == 0, F.lit(0.0)).otherwise(v)
 
-    vals = F.transform(raw, valence)
-    total = F.aggregate(vals, F.lit(0.0), lambda a, x: a + x)
-    bangs = F.least(F.length(text) - F.length(F.regexp_replace(text, "!", "")), F.lit(4))
-    emph = F.coalesce(bangs, F.lit(0)) * BANG_BOOST
-    s = F.when(total > 0, total + emph).when(total < 0, total - emph).otherwise(total)
-    compound = F.greatest(F.least(s / F.sqrt(s * s + NORMALISER), F.lit(1.0)), F.lit(-1.0))
-    pos_sum = F.aggregate(F.filter(vals, lambda x: x > 0), F.lit(0.0), lambda a, x: a + x + 1)
-    neg_sum = F.aggregate(F.filter(vals, lambda x: x < 0), F.lit(0.0), lambda a, x: a + x - 1)
-    neu = F.size(F.filter(vals, lambda x: x == 0)).cast("double")
-    pos_e = F.when(pos_sum > F.abs(neg_sum), pos_sum + emph).otherwise(pos_sum)
-    neg_e = F.when(pos_sum < F.abs(neg_sum), neg_sum - emph).otherwise(neg_sum)
-    denom = pos_e + F.abs(neg_e) + neu
+    return F.transform(raw, valence)
+
+
+def score_sentiment(df: DataFrame, text: str, lexicon: dict[str, float] | None = None) -> DataFrame:
+    """Add ``neg``, ``neu``, ``pos`` and ``compound`` scores of column ``text``.
+
+    Exclamation marks add emphasis (at most four); compound is the emphasised
+    sum normalised to [-1, 1].  Each intermediate is its own projection, so
+    the per-token valence array is computed once per row.
+    """
+    t = F.col(text)
+    bangs = F.least(F.length(t) - F.length(F.regexp_replace(t, "!", "")), F.lit(4))
+    step = df.withColumns({"_vals": token_valences(t, lexicon),
+                           "_emph": F.coalesce(bangs, F.lit(0)) * BANG_BOOST})
+    step = step.withColumns({
+        "_total": F.aggregate("_vals", F.lit(0.0), lambda a, x: a + x),
+        "_pos": F.aggregate(F.filter("_vals", lambda x: x > 0), F.lit(0.0), lambda a, x: a + x + 1),
+        "_neg": F.aggregate(F.filter("_vals", lambda x: x < 0), F.lit(0.0), lambda a, x: a + x - 1),
+        "_neu": F.size(F.filter("_vals", lambda x: x == 0)).cast("double")})
+    total, emph, pos_sum, neg_sum = F.col("_total"), F.col("_emph"), F.col("_pos"), F.col("_neg")
+    step = step.withColumns({
+        "_s": F.when(total > 0, total + emph).when(total < 0, total - emph).otherwise(total),
+        "_pe": F.when(pos_sum > F.abs(neg_sum), pos_sum + emph).otherwise(pos_sum),
+        "_ne": F.when(pos_sum < F.abs(neg_sum), neg_sum - emph).otherwise(neg_sum)})
+    step = step.withColumn("_den", F.col("_pe") + F.abs(F.col("_ne")) + F.col("_neu"))
 
     def share(x):
-        return F.when(denom > 0, F.round(F.abs(x / denom), 3)).otherwise(0.0)
+        return F.when(F.col("_den") > 0, F.round(F.abs(F.col(x) / F.col("_den")), 3)).otherwise(0.0)
 
-    return F.struct(share(neg_e).alias("neg"), share(neu).alias("neu"), share(pos_e).alias("pos"),
-                    F.round(compound, 4).alias("compound"))
+    s_ = F.col("_s")
+    compound = F.greatest(F.least(s_ / F.sqrt(s_ * s_ + NORMALISER), F.lit(1.0)), F.lit(-1.0))
+    out = step.withColumns({"neg": share("_ne"), "neu": share("_neu"), "pos": share("_pe"),
+                            "compound": F.round(compound, 4)})
+    return out.drop("_vals", "_emph", "_total", "_pos", "_neg", "_neu", "_s", "_pe", "_ne", "_den")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import sentiment_scores
+from tidewater.functions.text import score_sentiment
 from tidewater.operators.stats import describe
 from tidewater.sources.tables import read_table
 
@@ -22,8 +22,7 @@ def reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_reviews(df: DataFrame, text: str = "review_body") -> DataFrame:
-    return df.withColumn("_s", sentiment_scores(F.col(text))).select(
-        "*", "_s.neg", "_s.neu", "_s.pos", "_s.compound").drop("_s")
+    return score_sentiment(df, text)
 
 
 def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
