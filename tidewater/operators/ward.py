@@ -1,0 +1,197 @@
+"""Ward agglomerative clustering as rounds of Spark jobs.
+
+Ward linkage is reducible, so merging every pair of reciprocal nearest
+neighbours in a round gives exactly the merges of the one-pair-at-a-time
+algorithm (Murtagh 1983).  Each round:
+
+1. finds every cluster's nearest neighbour by Ward distance
+   ``sqrt(2·na·nb/(na+nb))·|ca - cb|``.  Clusters are hashed into blocks; each
+   pair of blocks is one grouped pandas call that computes its distances with
+   NumPy and returns only the best candidate per cluster, so no pair rows are
+   materialised and a task holds at most two blocks;
+2. joins the neighbour table with itself to find reciprocal pairs and merges
+   them (size-weighted centroids);
+3. checkpoints the new cluster set to cut lineage.
+
+Merges carry temporary ids; at the end they are ordered by height (then
+round) with distributed positions, which gives the step numbers and the final
+cluster ids ``n + step``.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidewater.operators.ordering import positions
+from tidewater.session import stable
+
+TEMP_SHIFT = 40
+NN_SCHEMA = "cid long, nn long, d double"
+
+
+def _nearest_in_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    ids = pdf["cid"].to_numpy()
+    sizes = pdf["size"].to_numpy(dtype=float)
+    c = np.stack(pdf["c"].to_numpy()).astype(float)
+    sq = (c * c).sum(axis=1)
+    d2 = np.maximum(sq[:, None] + sq[None, :] - 2 * c @ c.T, 0.0)
+    w = 2 * sizes[:, None] * sizes[None, :] / (sizes[:, None] + sizes[None, :])
+    dist = np.sqrt(w * d2)
+    np.fill_diagonal(dist, np.inf)
+    # ties go to the smallest neighbour id: sort columns by id first
+    order = np.argsort(ids)
+    dist_sorted = dist[:, order]
+    best = np.argmin(dist_sorted, axis=1)
+    nn = ids[order][best]
+    d = dist_sorted[np.arange(len(ids)), best]
+    keep = np.isfinite(d)
+    return pd.DataFrame({"cid": ids[keep], "nn": nn[keep], "d": d[keep]})
+
+
+def nearest_neighbours(clusters: DataFrame, block_size: int) -> DataFrame:
+    m = clusters.count()
+    blocks = max(1, math.ceil(m / block_size))
+    tagged = clusters.withColumn("_b", F.pmod(F.xxhash64("cid"), F.lit(blocks)).cast("int"))
+    partner = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_o")
+    copies = tagged.select("cid", "size", "c", "_b", partner).select(
+        "cid", "size", "c", F.least("_b", "_o").alias("_lo"), F.greatest("_b", "_o").alias("_hi"))
+    cand = copies.groupBy("_lo", "_hi").applyInPandas(
+        lambda pdf: _nearest_in_group(pdf[["cid", "size", "c"]]), NN_SCHEMA)
+    return cand.groupBy("cid").agg(F.min_by(F.struct("nn", "d"), F.struct("d", "nn")).alias("_best")).select(
+        "cid", F.col("_best.nn").alias("nn"), F.col("_best.d").alias("d"))
+
+
+FINISH_SCHEMA = "round long, left long, right long, height double, size long, cid long, leaf_min long"
+
+
+def _finish_group(pdf: pd.DataFrame, first_round: int) -> pd.DataFrame:
+    """Merge the remaining clusters one pair at a time with Lance-Williams
+    updates of the Ward distances (the group size is bounded by the caller)."""
+    ids = pdf["cid"].to_numpy().astype(np.int64)
+    sizes = pdf["size"].to_numpy(dtype=float)
+    leaf_min = pdf["leaf_min"].to_numpy().astype(np.int64)
+    c = np.stack(pdf["c"].to_numpy()).astype(float)
+    m = len(ids)
+    order = np.argsort(ids)
+    ids, sizes, leaf_min, c = ids[order], sizes[order], leaf_min[order], c[order]
+    diff = c[:, None, :] - c[None, :, :]
+    w = 2 * sizes[:, None] * sizes[None, :] / (sizes[:, None] + sizes[None, :])
+    dist = np.sqrt(w * (diff * diff).sum(axis=2))
+    np.fill_diagonal(dist, np.inf)
+    active = np.ones(m, dtype=bool)
+    out = []
+    for step in range(m - 1):
+        masked = np.where(active[:, None] & active[None, :], dist, np.inf)
+        i, j = np.unravel_index(np.argmin(masked), masked.shape)
+        i, j = min(i, j), max(i, j)
+        h = dist[i, j]
+        ni, nj = sizes[i], sizes[j]
+        nk = sizes
+        with np.errstate(invalid="ignore"):
+            new = np.sqrt(np.maximum(((nk + ni) * dist[i] ** 2 + (nk + nj) * dist[j] ** 2 - nk * h ** 2)
+                                     / (nk + ni + nj), 0.0))
+        new_id = (np.int64(1) << np.int64(TEMP_SHIFT + 6)) + np.int64(first_round + step)
+        out.append((first_round + step, int(ids[i]), int(ids[j]), float(h), int(ni + nj), int(new_id),
+                    int(min(leaf_min[i], leaf_min[j]))))
+        # slot i becomes the merged cluster, slot j retires
+        dist[i, :] = new
+        dist[:, i] = new
+        dist[i, i] = np.inf
+        active[j] = False
+        ids[i], sizes[i], leaf_min[i] = new_id, ni + nj, min(leaf_min[i], leaf_min[j])
+    return pd.DataFrame(out, columns=["round", "left", "right", "height", "size", "cid", "leaf_min"])
+
+
+def _dist_expr(a: str, b: str) -> F.Column:
+    diff = F.aggregate(F.zip_with(F.col(f"{a}.c"), F.col(f"{b}.c"), lambda x, y: (x - y) * (x - y)),
+                       F.lit(0.0), lambda acc, v: acc + v)
+    na, nb = F.col(f"{a}.size").cast("double"), F.col(f"{b}.size").cast("double")
+    return F.sqrt(F.lit(2.0) * na * nb / (na + nb) * diff)
+
+
+def ward_merges(points: DataFrame, id_col: str, vec_col: str, block_size: int = 1500,
+                max_rounds: int = 10_000) -> tuple[DataFrame, int]:
+    """All n - 1 merges of the Ward tree of ``points`` as (step, left, right,
+    height, size), with leaves numbered 0..n-1 in ``id_col`` order."""
+    leaves = positions(points.select(id_col, vec_col), [F.col(id_col)], out="leaf")
+    n = leaves.count()
+    clusters = stable(leaves.select(F.col("leaf").alias("cid"), F.lit(1).cast("long").alias("size"),
+                                    F.col(vec_col).cast("array<double>").alias("c"),
+                                    F.col("leaf").alias("leaf_min")))
+    rounds = []
+    remaining = n
+    r = 0
+    while remaining > block_size and r < max_rounds:
+        nn = nearest_neighbours(clusters, block_size)
+        a, b = nn.alias("a"), nn.alias("b")
+        pairs = a.join(b, (F.col("a.nn") == F.col("b.cid")) & (F.col("b.nn") == F.col("a.cid"))
+                       & (F.col("a.cid") < F.col("b.cid"))).select(
+            F.col("a.cid").alias("left"), F.col("b.cid").alias("right"))
+        ca, cb = clusters.alias("ca"), clusters.alias("cb")
+        merged = (pairs.join(ca, F.col("left") == F.col("ca.cid")).join(cb, F.col("right") == F.col("cb.cid"))
+                  .select("left", "right", _dist_expr("ca", "cb").alias("height"),
+                          (F.col("ca.size") + F.col("cb.size")).alias("size"),
+                          F.zip_with("ca.c", "cb.c", lambda x, y: (x * F.col("ca.size") + y * F.col("cb.size"))
+                                     / (F.col("ca.size") + F.col("cb.size"))).alias("c"),
+                          F.least("ca.leaf_min", "cb.leaf_min").alias("leaf_min")))
+        merged = stable(merged.withColumn("cid", F.shiftleft(F.lit(r + 1).cast("long"), TEMP_SHIFT)
+                                          + F.col("leaf_min")).withColumn("round", F.lit(r)))
+        rounds.append(merged.select("round", "left", "right", "height", "size", "cid", "leaf_min"))
+        used = merged.select(F.col("left").alias("cid")).unionByName(merged.select(F.col("right").alias("cid")))
+        clusters = stable(clusters.join(used, "cid", "left_anti").unionByName(
+            merged.select("cid", "size", "c", "leaf_min")))
+        remaining = clusters.count()
+        r += 1
+    if remaining > 1:
+        # at most block_size clusters remain (checked above): one bounded task finishes the tree
+        tail = clusters.groupBy(F.lit(0).alias("_g")).applyInPandas(
+            lambda pdf: _finish_group(pdf, r), FINISH_SCHEMA)
+        rounds.append(stable(tail))
+    all_merges = rounds[0]
+    for m in rounds[1:]:
+        all_merges = all_merges.unionByName(m)
+    ordered = positions(all_merges, [F.col("height"), F.col("round"), F.col("leaf_min")], out="step")
+    ordered = stable(ordered.withColumn("final", F.lit(n) + F.col("step")))
+    ids = ordered.select(F.col("cid").alias("_tmp"), F.col("final").alias("_fin"))
+
+    def final_id(col: str) -> F.Column:
+        # leaves keep their numbers; merged clusters take n + step
+        return F.when(F.col(col) < F.lit(n), F.col(col)).otherwise(F.col(f"_{col}_fin"))
+
+    lj = ordered.join(ids.withColumnRenamed("_fin", "_left_fin"), F.col("left") == F.col("_tmp"), "left").drop("_tmp")
+    rj = lj.join(ids.withColumnRenamed("_fin", "_right_fin"), F.col("right") == F.col("_tmp"), "left").drop("_tmp")
+    out = rj.select(F.col("step").cast("int").alias("step"),
+                    F.least(final_id("left"), final_id("right")).alias("left"),
+                    F.greatest(final_id("left"), final_id("right")).alias("right"),
+                    "height", F.col("size").cast("long").alias("size"))
+    return out, n
+
+
+def cut_tree(merges: DataFrame, n: int, k: int) -> DataFrame:
+    """(leaf, cluster) after the first n - k merges; clusters numbered 1..k by
+    their smallest leaf.  Roots are found by pointer jumping over the parent
+    table (log-depth rounds of self-joins)."""
+    keep = merges.filter(F.col("step") < F.lit(n - k))
+    parent = keep.select(F.col("left").alias("node"), (F.lit(n) + F.col("step")).alias("up")).unionByName(
+        keep.select(F.col("right").alias("node"), (F.lit(n) + F.col("step")).alias("up")))
+    spark = merges.sparkSession
+    leaves = spark.range(n).select(F.col("id").alias("node"))
+    nodes = leaves.unionByName(keep.select((F.lit(n) + F.col("step")).alias("node")))
+    anc = stable(nodes.join(parent, "node", "left").select("node", F.coalesce("up", "node").alias("anc")))
+    while True:
+        nxt = anc.alias("x").join(anc.alias("y"), F.col("x.anc") == F.col("y.node")).select(
+            F.col("x.node").alias("node"), F.col("y.anc").alias("anc"))
+        nxt = stable(nxt)
+        changed = nxt.alias("p").join(anc.alias("q"), "node").filter(F.col("p.anc") != F.col("q.anc")).limit(1).count()
+        anc = nxt
+        if not changed:
+            break
+    leaf_roots = anc.filter(F.col("node") < F.lit(n)).select(F.col("node").alias("leaf"), F.col("anc").alias("root"))
+    firsts = leaf_roots.groupBy("root").agg(F.min("leaf").alias("first"))
+    numbered = firsts.withColumn("cluster", F.row_number().over(Window.orderBy("first")).cast("int"))  # k rows
+    return leaf_roots.join(F.broadcast(numbered.select("root", "cluster")), "root").select("leaf", "cluster")

@@ -58,13 +58,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
-    Used where later steps must see exactly the same rows and partitioning as
-    an earlier step, even if an executor is lost and work is recomputed.
+    Used where later steps must see exactly the same rows as an earlier step
+    (for example partition-relative numbers), even if an executor is lost and
+    work is recomputed.  Unlike ``DataFrame.checkpoint`` on an uncached frame,
+    this computes the input once; the read-back also cuts the lineage.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "stable")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
