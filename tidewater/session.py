@@ -71,6 +71,37 @@ def stable(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local-mode session.
+
+    Grouped and vectorised UDFs refer to functions of this package by module
+    name, so workers must be able to import it.  On a cluster the package is
+    deployed with the application (``--py-files`` or an installed wheel); in
+    local mode the driver's working directory may differ from the workers', so
+    the package is zipped once per SparkContext and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg)
+    target = os.path.join(tempfile.mkdtemp(prefix="tidewater-pkg-"), "tidewater.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the checkpoint folder for intermediate tables."""
     import uuid

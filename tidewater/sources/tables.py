@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.session import ship_package
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -15,6 +17,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Column pruning and filter pushdown reach the Parquet scan because the
     callers select and filter declaratively on the returned frame.
     """
+    ship_package(spark)
     return spark.read.parquet(table_path(root, name))
 
 
