@@ -211,47 +211,53 @@ BANG_BOOST = 0.292
 NORMALISER = 15.0
 
 
-def token_valences(text: Column, lexicon: dict[str, float] | None = None) -> Column:
-    """The adjusted valence of every token of ``text`` (0 for words outside the lexicon).
-
-    A sentiment word is scaled by negations within three tokens before it,
-    shifted by intensifiers within three tokens (damped with distance) and by
-    capitals when the text mixes cases, and weighted 0.5 before and 1.5 after
-    the first "but".
-    """
+def _token_tables(df: DataFrame, text: str, lexicon: dict[str, float] | None) -> DataFrame:
+    """Per-token lookups done once: lower-cased tokens, lexicon valence,
+    intensifier shift and negation flag, each an array aligned with the tokens."""
     lex = lexicon or DEFAULT_LEXICON
     lex_map = F.create_map(*[x for k, v in lex.items() for x in (F.lit(k), F.lit(float(v)))])
     boost_map = F.create_map(*([x for w in BOOST_UP for x in (F.lit(w), F.lit(BOOST))]
                                + [x for w in BOOST_DOWN for x in (F.lit(w), F.lit(-BOOST))]))
     negs = F.array(*[F.lit(w) for w in NEGATIONS])
-    raw = F.coalesce(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
-    low = F.transform(raw, F.lower)
-    mixed = F.coalesce(text.rlike("[a-z]") & text.rlike("[A-Z]"), F.lit(False))
-    but_at = F.array_position(low, "but")  # 1-based; 0 when absent
+    t = F.col(text)
+    step = df.withColumns({
+        "_raw": F.coalesce(F.regexp_extract_all(t, F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>")),
+        "_mixed": F.coalesce(t.rlike("[a-z]") & t.rlike("[A-Z]"), F.lit(False))})
+    step = step.withColumn("_low", F.transform("_raw", F.lower))
+    return step.withColumns({
+        "_base": F.transform("_low", lambda w: F.coalesce(F.element_at(lex_map, w), F.lit(0.0))),
+        "_boost": F.transform("_low", lambda w: F.coalesce(F.element_at(boost_map, w), F.lit(0.0))),
+        "_isneg": F.transform("_low", lambda w: F.array_contains(negs, w) | w.endswith("n't")),
+        "_but": F.array_position("_low", "but")})
 
-    def word(i, j):
-        return F.element_at(low, i - j + 1)
+
+def _valences() -> Column:
+    """The adjusted valence of every token (0 for words outside the lexicon).
+
+    A sentiment word is scaled by negations within three tokens before it,
+    shifted by intensifiers within three tokens (damped with distance) and by
+    capitals when the text mixes cases, and weighted 0.5 before and 1.5 after
+    the first "but".  All neighbour access is by array index.
+    """
+    def at(name, i):
+        return F.element_at(F.col(name), i + 1)
 
     def valence(tok, i):
-        base = F.coalesce(F.element_at(lex_map, F.lower(tok)), F.lit(0.0))
+        base = at("_base", i)
         sign = F.signum(base)
-        caps = F.when(mixed & (tok == F.upper(tok)) & tok.rlike("[A-Z]"), sign * CAPS_BOOST).otherwise(0.0)
+        caps = F.when(F.col("_mixed") & (tok == F.upper(tok)) & tok.rlike("[A-Z]"), sign * CAPS_BOOST).otherwise(0.0)
         v = base + caps
         for j, damp in ((1, 1.0), (2, 0.95), (3, 0.9)):
-            prev = word(i, j)
-            b = F.coalesce(F.element_at(boost_map, prev), F.lit(0.0))
-            ok = (i >= j) & F.element_at(lex_map, prev).isNull()
-            v = v + F.when(ok, sign * b * damp).otherwise(0.0)
+            ok = (i >= j) & (at("_base", i - j) == 0)
+            v = v + F.when(ok, sign * at("_boost", i - j) * damp).otherwise(0.0)
         for j in (1, 2, 3):
-            prev = word(i, j)
-            negated = (i >= j) & (F.array_contains(negs, prev) | prev.endswith("n't"))
-            v = v * F.when(negated, F.lit(NEGATION_SCALE)).otherwise(1.0)
-        pos1 = i + 1
+            v = v * F.when((i >= j) & at("_isneg", i - j), F.lit(NEGATION_SCALE)).otherwise(1.0)
+        but_at, pos1 = F.col("_but"), i + 1
         v = (v * F.when((but_at > 0) & (pos1 < but_at), 0.5)
              .when((but_at > 0) & (pos1 > but_at), 1.5).otherwise(1.0))
         return F.when(base == 0, F.lit(0.0)).otherwise(v)
 
-    return F.transform(raw, valence)
+    return F.transform(F.col("_raw"), valence)
 
 
 def score_sentiment(df: DataFrame, text: str, lexicon: dict[str, float] | None = None) -> DataFrame:
@@ -263,8 +269,8 @@ def score_sentiment(df: DataFrame, text: str, lexicon: dict[str, float] | None =
     """
     t = F.col(text)
     bangs = F.least(F.length(t) - F.length(F.regexp_replace(t, "!", "")), F.lit(4))
-    step = df.withColumns({"_vals": token_valences(t, lexicon),
-                           "_emph": F.coalesce(bangs, F.lit(0)) * BANG_BOOST})
+    step = _token_tables(df, text, lexicon)
+    step = step.withColumns({"_vals": _valences(), "_emph": F.coalesce(bangs, F.lit(0)) * BANG_BOOST})
     step = step.withColumns({
         "_total": F.aggregate("_vals", F.lit(0.0), lambda a, x: a + x),
         "_pos": F.aggregate(F.filter("_vals", lambda x: x > 0), F.lit(0.0), lambda a, x: a + x + 1),
@@ -284,4 +290,5 @@ def score_sentiment(df: DataFrame, text: str, lexicon: dict[str, float] | None =
     compound = F.greatest(F.least(s_ / F.sqrt(s_ * s_ + NORMALISER), F.lit(1.0)), F.lit(-1.0))
     out = step.withColumns({"neg": share("_ne"), "neu": share("_neu"), "pos": share("_pe"),
                             "compound": F.round(compound, 4)})
-    return out.drop("_vals", "_emph", "_total", "_pos", "_neg", "_neu", "_s", "_pe", "_ne", "_den")
+    return out.drop("_raw", "_mixed", "_low", "_base", "_boost", "_isneg", "_but", "_vals", "_emph", "_total",
+                    "_pos", "_neg", "_neu", "_s", "_pe", "_ne", "_den")
