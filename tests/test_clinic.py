@@ -19,6 +19,7 @@ CASES = [
     (C.address_dimension, C.ADDRESS_DIMENSION_SQL),
     (C.column_domains, C.COLUMN_DOMAINS_SQL),
     (C.book_appointments, C.BOOK_APPOINTMENTS_SQL),
+    (C.doctor_status_counts, C.DOCTOR_STATUS_COUNTS_SQL),
 ]
 
 

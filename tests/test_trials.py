@@ -14,6 +14,7 @@ CASES = [
     (T.monthly_completions, T.MONTHLY_COMPLETIONS_SQL),
     (T.parent_companies, T.PARENT_COMPANIES_SQL),
     (T.top_sponsors_by_condition, T.TOP_SPONSORS_BY_CONDITION_SQL),
+    (T.sponsor_completion_rates, T.SPONSOR_COMPLETION_RATES_SQL),
 ]
 
 

@@ -499,3 +499,29 @@ SELECT p.change_id, p.patient_id, p.doctor_id, p.d AS appointment_date, p.reques
 FROM p LEFT JOIN doctors doc ON p.doctor_id = doc.doctor_id
 WHERE p.d IS NOT NULL
 """
+
+
+def doctor_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments per doctor in each status, zero-filled, with the doctor's department.
+
+    Appointments whose doctor is unknown are counted under a NULL department.
+    """
+    appts = _t(spark, root, "appointments")
+    s = F.col("status")
+    counts = appts.groupBy("doctor_id").agg(
+        F.count_if(s == "Scheduled").alias("scheduled"), F.count_if(s == "Completed").alias("completed"),
+        F.count_if(s == "Cancelled").alias("cancelled"), F.count_if(s == "Available").alias("available"),
+        F.count(F.lit(1)).alias("total"))
+    doctors = _t(spark, root, "doctors").select("doctor_id", "department")
+    return counts.join(doctors, "doctor_id", "left").select(
+        "doctor_id", "department", "scheduled", "completed", "cancelled", "available", "total")
+
+
+DOCTOR_STATUS_COUNTS_SQL = """
+SELECT a.doctor_id, d.department,
+       count(*) FILTER (WHERE status = 'Scheduled') AS scheduled,
+       count(*) FILTER (WHERE status = 'Completed') AS completed,
+       count(*) FILTER (WHERE status = 'Cancelled') AS cancelled,
+       count(*) FILTER (WHERE status = 'Available') AS available, count(*) AS total
+FROM appointments a LEFT JOIN doctors d ON a.doctor_id = d.doctor_id GROUP BY a.doctor_id, d.department
+"""

@@ -304,3 +304,22 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE rank <= 3
 """
+
+
+def sponsor_completion_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per sponsor: studies (rows), completed studies and the completed percentage.
+
+    One grouped aggregate with a conditional count; NULL sponsors are left out.
+    """
+    studies = clean_trials(spark, root).filter(F.col("sponsor").isNotNull())
+    g = studies.groupBy("sponsor").agg(F.count(F.lit(1)).alias("n_studies"),
+                                       F.count_if(F.col("status") == "COMPLETED").alias("n_completed"))
+    return g.withColumn("percent_completed", F.round(F.col("n_completed") / F.col("n_studies") * 100, 2))
+
+
+SPONSOR_COMPLETION_RATES_SQL = f"""
+WITH studies AS ({CLEAN_TRIALS_SQL})
+SELECT sponsor, count(*) AS n_studies, count(*) FILTER (WHERE status = 'COMPLETED') AS n_completed,
+       round(count(*) FILTER (WHERE status = 'COMPLETED') / count(*) * 100, 2) AS percent_completed
+FROM studies WHERE sponsor IS NOT NULL GROUP BY sponsor
+"""
