@@ -30,6 +30,20 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Col
     return reduce(lambda a, b: a & b, conds)
 
 
+# Summaries with at most this many rows are broadcast to the tasks that join them.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The row count is measured (one small job), so a broadcast always has a
+    proven size bound; larger inputs fall back to a shuffled join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def _ranged(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str],
             partitions: int | None) -> DataFrame:
     spark = df.sparkSession
@@ -61,6 +75,9 @@ def positions(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str] = ()
         stats = F.broadcast(stats)
         joined = ranged.join(stats, "_p")
     else:
+        # rows per (partition, group): at most partitions + groups; a hot group
+        # spread over many partitions must not meet a shuffled join on its key
+        stats = broadcast_if_small(stable(stats))
         s = stats.select([F.col(c).alias(f"_s_{c}") for c in stats.columns])
         cond = (ranged["_p"] == s["_s__p"])
         for b in by:
@@ -85,12 +102,11 @@ def running_sums(df: DataFrame, order: Sequence[ColumnLike], value_cols: Sequenc
     w = Window.partitionBy(*by).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.select("_p", *by, *[
         F.coalesce(F.sum(f"_t_{v}").over(w), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
+    stats = F.broadcast(stats) if not by else broadcast_if_small(stable(stats))
     s = stats.select([F.col(c).alias(f"_s_{c}") for c in stats.columns])
     cond = ranged["_p"] == s["_s__p"]
     for b in by:
         cond = cond & ranged[b].eqNullSafe(s[f"_s_{b}"])
-    if not by:
-        s = F.broadcast(s)
     joined = ranged.join(s, cond)
     inner = Window.partitionBy("_p", *by).orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
     for v in value_cols:
