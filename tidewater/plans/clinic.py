@@ -382,7 +382,7 @@ def apply_appointment_changes(spark: SparkSession, root: str) -> DataFrame:
     return nxt
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------
+# --- SQL that states each result (DuckDB dialect) ---
 
 APPOINTMENTS_ON_SQL = "SELECT * FROM appointments WHERE appointment_date = DATE '2024-06-15'"
 

@@ -306,7 +306,7 @@ def growth_histogram(spark: SparkSession, root: str, bins: int = 10) -> DataFram
     return histogram(panel(spark, root), "gdp_growth_percent", bins)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- SQL that states each result (DuckDB dialect) ---
 
 def _interp_sql(c: str) -> str:
     prev_v = (f"last_value({c} IGNORE NULLS) OVER (PARTITION BY country_code ORDER BY year "

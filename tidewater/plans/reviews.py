@@ -59,7 +59,7 @@ def not_recommended_rate(spark: SparkSession, root: str) -> DataFrame:
         F.col("percent").desc(), F.col("type_of_traveller").asc_nulls_last())
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- SQL that states each result (DuckDB dialect) ---
 
 REVIEW_RATING_SUMMARY_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, "

@@ -48,7 +48,7 @@ def rmse(spark: SparkSession, root: str) -> DataFrame:
     return E.rmse(scored_orders(spark, root), "label", "score")
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- SQL that states each result (DuckDB dialect) ---
 
 SCORED_ORDERS_SQL = """
 SELECT CAST(o_orderstatus = 'F' AS INTEGER) AS label,

@@ -117,7 +117,7 @@ def top_outside_sponsors(spark: SparkSession, root: str, k: int = 10) -> DataFra
     """The k busiest sponsors that are not a parent company on the penalty list.
 
     Exact equality through an anti join: a NULL sponsor stays (as one group)
-    and NULL parents exclude nothing.  The parent list is a fixed reference
+    and NULL parents exclude nothing.  The parent list is a fixed lookup
     table, so Spark broadcasts it by its size estimate.
     """
     studies = clean_trials(spark, root).select("sponsor")
@@ -186,7 +186,7 @@ def top_sponsors_by_condition(spark: SparkSession, root: str, k_conditions: int
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what each query returns; the tests run
+# SQL (DuckDB dialect) stating what each query returns; the tests run
 # it over the same tables and compare.
 
 CLEAN_TRIALS_SQL = r"""

@@ -272,7 +272,7 @@ def write_clean_workforce(spark: SparkSession, root: str, out_path: str) -> str:
     return write_table(clean_workforce(spark, root), out_path)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- SQL that states each result (DuckDB dialect) ---
 
 _INT_ATTRS = ["workplace_sector", "main_service", "region", "main_job_role", "gender", "eea_born",
               "disabled", "contract_type", "zerohours", "age"]
