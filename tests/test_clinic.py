@@ -120,3 +120,14 @@ def test_apply_changes_small_cases(spark):
     assert sorted(r.change_id for r in applied.collect()) == [1, 4, 5, 6]
     assert {(r.change_id, r.reason) for r in skipped.collect()} == {(2, "appointment_absent"),
                                                                    (3, "impossible_date")}
+
+
+def test_change_feed_job_is_restartable(spark, root, tmp_path):
+    out = str(tmp_path / "feed")
+    first = C.apply_change_feed(spark, root, out)
+    second = C.apply_change_feed(spark, root, out)
+    want = sorted(tuple(r) for r in C.apply_appointment_changes(spark, root).collect())
+    assert sorted(tuple(r) for r in spark.read.parquet(first).collect()) == want
+    # the rerun finds every change already applied and leaves the book as it was
+    assert sorted(tuple(r) for r in spark.read.parquet(second).select(*C.APPOINTMENT_COLUMNS).collect()) == want
+    assert first != second

@@ -382,6 +382,45 @@ def apply_appointment_changes(spark: SparkSession, root: str) -> DataFrame:
     return nxt
 
 
+def apply_change_feed(spark: SparkSession, root: str, out_dir: str) -> str:
+    """Job: apply the change feed to the latest book version and write the next one.
+
+    Under ``out_dir`` each run writes ``book``, ``skipped`` (with reasons) and
+    a state file, then commits ``applied`` (the change ids it applied) last.
+    A run first removes change ids applied by earlier committed runs, so a
+    rerun after a stop applies nothing twice; a run interrupted before its
+    commit is redone and reuses any output it already committed.  Returns the
+    folder of the current book.
+    """
+    import json
+
+    from tidewater.streaming.batches import committed_batches, create_text, read_text, write_batch
+
+    out = out_dir.rstrip("/")
+    done = committed_batches(spark, f"{out}/applied")
+    run = done[-1][0] + 1 if done else 0
+    changes = _t(spark, root, "appointment_changes")
+    doctors = _t(spark, root, "doctors")
+    if done:
+        state = json.loads(read_text(spark, f"{out}/state/{done[-1][0]:012d}.json"))
+        book = spark.read.parquet(state["book"]).select(*APPOINTMENT_COLUMNS)
+        id_base = state["id_base"]
+        applied_ids = spark.read.parquet(*[p for _, p in done]).select("change_id").distinct()
+        changes = changes.join(applied_ids, "change_id", "left_anti")
+    else:
+        book = _t(spark, root, "appointments").select(*APPOINTMENT_COLUMNS)
+        id_base = book.agg(F.max("appointment_id")).first()[0] or 0
+    nxt, applied, skipped = apply_changes(book, changes, doctors, id_base)
+    new_books = changes.dropDuplicates(["change_id"]).filter(
+        (F.col("change_kind") == "book") & F.try_to_date(F.col("requested_date"), "dd-MM-yyyy").isNotNull()).count()
+    book_path = write_batch(nxt, f"{out}/book", run)
+    write_batch(skipped, f"{out}/skipped", run)
+    create_text(spark, f"{out}/state/{run:012d}.json",
+                json.dumps({"book": book_path, "id_base": int(id_base) + new_books}))
+    write_batch(applied, f"{out}/applied", run)
+    return book_path
+
+
 # --- SQL that states each result (DuckDB dialect) ---
 
 APPOINTMENTS_ON_SQL = "SELECT * FROM appointments WHERE appointment_date = DATE '2024-06-15'"
