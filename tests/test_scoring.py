@@ -17,11 +17,16 @@ def test_matches_sql(spark, root, fn, sql):
     assert_same(fn(spark, root), duck(root), sql)
 
 
-def test_roc_auc_matches_pair_count(spark):
-    root = __import__("conftest").data_root("sf0.001")
+def test_roc_auc_matches_rank_sum(spark, root):
     assert_same(S.roc_auc(spark, root), duck(root), S.ROC_AUC_SQL)
 
 
+def test_roc_auc_small_ties(spark):
+    # made-up scores with ties across classes: pairs (pos > neg) = 3, ties = 2 of 6 pairs
+    df = spark.createDataFrame([(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.1), (0, 0.9)], "label int, score double")
+    assert E.roc_auc(df).first().auc == pytest.approx((3 + 0.5 * 2) / 6)
+
+
 def test_report_golden(spark):
     # confusion [[121, 3], [11, 115]]: rows of (label, prediction) made up for this test
     rows = [(0, 0)] * 121 + [(0, 1)] * 3 + [(1, 0)] * 11 + [(1, 1)] * 115

@@ -93,10 +93,10 @@ FROM t, tot
 
 ROC_AUC_SQL = f"""
 WITH s AS ({SCORED_ORDERS_SQL}),
-pos AS (SELECT score FROM s WHERE label = 1), neg AS (SELECT score FROM s WHERE label <> 1)
-SELECT CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0 THEN
-  (SELECT sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0 END)
-   FROM pos p, neg n) / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END AS auc
+r AS (SELECT label, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2.0 AS rk FROM s),
+a AS (SELECT count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label <> 1) AS n,
+             sum(rk) FILTER (WHERE label = 1) AS sr FROM r)
+SELECT CASE WHEN p > 0 AND n > 0 THEN (sr - p * (p + 1) / 2.0) / (p * n) END AS auc FROM a
 """
 
 RMSE_SQL = f"""
