@@ -26,6 +26,18 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def sql_view(df: DataFrame, name: str) -> str:
+    """Register ``df`` as a temporary view for SQL queries."""
+    df.createOrReplaceTempView(name)
+    return name
+
+
+def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
+    """Run SQL over registered views; ``args`` binds named parameters (``:name``)
+    as literals, so values are never pasted into the text."""
+    return spark.sql(sql, args=args) if args else spark.sql(sql)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet to ``path``; the only sink of the batch jobs.
