@@ -109,7 +109,8 @@ def adam_step(net: Network, grad: np.ndarray, rate: float, b1=0.9, b2=0.999, eps
 
 
 def train(data: DataFrame, n_in: int, hidden: int, n_out: int, stages: list[tuple[int, float]],
-          weights: dict[int, float] | None = None, seed: int = 7, train_split: str = "train"):
+          weights: dict[int, float] | None = None, seed: int = 7, train_split: str = "train",
+          rows_per_task: int = 100_000):
     """Full-batch training over ``stages`` of (epochs, learning rate).
 
     Returns the network and one history row per epoch with loss and accuracy
@@ -117,8 +118,12 @@ def train(data: DataFrame, n_in: int, hidden: int, n_out: int, stages: list[tupl
     """
     weights = weights or {}
     net = Network.init(n_in, hidden, n_out, seed)
-    data = data.select(F.col("x").cast("array<double>").alias("x"), F.col("y").cast("int").alias("y"),
-                       "split").persist()
+    data = data.select(F.col("x").cast("array<double>").alias("x"), F.col("y").cast("int").alias("y"), "split")
+    # about one partition per rows_per_task rows: every epoch is one job over these
+    # partitions, so tiny inputs should not pay for many near-empty tasks
+    n_rows = data.count()
+    parts = max(1, -(-n_rows // rows_per_task))
+    data = (data.coalesce(parts) if parts < data.rdd.getNumPartitions() else data).persist()
     history = []
     for stage, (epochs, rate) in enumerate(stages, start=1):
         for epoch in range(1, epochs + 1):
