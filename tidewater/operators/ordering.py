@@ -40,11 +40,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 
 def _ranged(df: DataFrame, order: Sequence[ColumnLike], by: Sequence[str],
             partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(b).asc_nulls_first() for b in by] + [_col(o) for o in order]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_m", F.monotonically_increasing_id()))
+    # without an explicit count, adaptive execution may merge neighbouring
+    # ranges of small inputs; merged partitions stay contiguous, and offsets are
+    # computed from the partition index the rows finally carry
+    exchange = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged = exchange.sortWithinPartitions(*keys).withColumn("_m", F.monotonically_increasing_id())
     ranged = stable(ranged)
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     return ranged.withColumn("_p", F.shiftright("_m", 33))
