@@ -91,6 +91,7 @@ def t(h):
 
 
 def test_apply_changes_small_cases(spark):
+    # an invented two-row book, one doctor and a change feed made up for this test
     book = spark.createDataFrame(
         [(1, 10, 1, dt.date(2024, 6, 20), "09:00:00", "Cardio", "Cancelled", None),
          (2, 11, 1, dt.date(2024, 6, 21), "10:00:00", "Cardio", "Scheduled", None)],

@@ -24,6 +24,7 @@ def test_matches_sql(spark, request, scale, fn, sql):
 
 
 def test_interpolation_small(spark):
+    # invented series with leading, inner and trailing gaps
     rows = [("A", 2010, None), ("A", 2011, 1.0), ("A", 2012, None), ("A", 2013, None), ("A", 2014, 4.0),
             ("A", 2015, None), ("B", 2010, 10.0), ("B", 2011, None)]
     df = spark.createDataFrame(rows, "country_code string, year int, gdp double")

@@ -52,6 +52,7 @@ def test_game_totals_stream(spark, tmp_path):
 
 
 def test_change_stream_matches_batch_with_late_changes(spark, tmp_path):
+    # an invented book, doctor and change feed made up for this test
     book = spark.createDataFrame(
         [(1, 10, 1, dt.date(2024, 6, 20), "09:00:00", "Cardio", "Scheduled", None),
          (2, 11, 1, dt.date(2024, 6, 21), "10:00:00", "Cardio", "Scheduled", None)],
