@@ -4,7 +4,8 @@ A plain ``row_number().over(Window.orderBy(...))`` without ``partitionBy`` moves
 every row into one task.  :func:`positions` numbers rows across the whole table
 instead: rows are range-partitioned on the ordering once, numbered inside each
 partition, and shifted by the row counts of the partitions before them.  The
-range-partitioned frame is checkpointed so the numbering stays the same if an
+range-partitioned, numbered frame is written once and read back
+(:func:`tidewater.session.stable`), so the numbering stays the same if an
 executor is lost and work is recomputed.
 """
 
