@@ -1,0 +1,82 @@
+"""Vector searches and groups against every pair computed at once."""
+
+import numpy as np
+import pytest
+
+from tidewater.llm import prefix_forest, vector_groups
+from tidewater.llm.links import connect
+
+
+def made_up_vectors(spark, size=900, copies=150):
+    """Random vectors, close copies of one of them in a chain, equal vectors and unusable ones."""
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(size, 16))
+    for i in range(copies):
+        vectors[i + 1] = vectors[i] + 0.08 * draw.normal(size=16)
+    vectors[copies + 1:copies + 60] = vectors[copies + 1]
+    rows = [(i, [float(x) for x in v], i % 2 if i > copies + 60 else 1) for i, v in enumerate(vectors)]
+    rows += [(5000, None, 1), (5001, [0.0] * 16, 1), (5002, [None] + [1.0] * 15, 1),
+             (5003, [float("nan")] + [1.0] * 15, 1), (5004, rows[0][1], None), (5005, [1.0], 1)]
+    return rows, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+
+
+def test_groups_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(vector_groups, "BLOCK", 100)
+    rows, table = made_up_vectors(spark)
+    found = {r["vec_id"]: r for r in vector_groups.group_vectors(table.repartition(5)).collect()}
+    assert len(found) == len(rows)
+    usable = [r for r in rows if r[0] < 5000]
+    units = vector_groups.unit_rows(np.array([r[1] for r in usable]))
+    labels = np.array([r[2] for r in usable])
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels[None, :])
+    np.fill_diagonal(linked, False)
+    first = np.arange(len(usable))
+    for _ in usable:
+        first = np.minimum(first, np.where(linked, first[None, :], len(usable)).min(axis=1))
+    for i, links in enumerate(linked.sum(axis=1)):
+        assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (links, first[i], first[i] == i)
+    assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(5000, 5006))
+    assert vector_groups.group_vectors(table.limit(0)).count() == 0
+
+
+def test_visits_reach_every_close_pair():
+    draw = np.random.default_rng(5)
+    units = vector_groups.unit_rows(draw.normal(size=(1500, 5)))
+    centres = vector_groups.spherical_means(units, 12)
+    met = np.zeros((len(units), len(units)), bool)
+    for _, here, lives in vector_groups.cells_of(units, centres, np.sqrt(0.14)):
+        met[np.ix_(here, here)] |= lives[:, None] | lives[None, :]
+    assert met[units @ units.T >= 0.93].all() and met.mean() < 0.8
+
+
+def test_search_finds_the_nearest(spark):
+    rows, table = made_up_vectors(spark)
+    asked = table.where("vec_id % 5 = 0")
+    found = prefix_forest.nearest(table, asked, k=10).toPandas()
+    usable = np.array([r[1] for r in rows if r[0] < 5000] + [rows[0][1]])
+    ids = np.append(np.arange(len(usable) - 1), 5004)
+    hits = total = 0
+    for query, near in found.groupby("query_id"):
+        near = near.sort_values("rank")
+        assert near["rank"].tolist() == list(range(1, 11)) and query not in near["vec_id"].tolist()
+        scores = usable @ usable[np.flatnonzero(ids == query)[0]]
+        assert near["score"].to_numpy() == pytest.approx(scores[np.searchsorted(ids, near["vec_id"])])
+        order = [i for i in np.lexsort((ids, -np.round(scores, 9))) if ids[i] != query][:10]
+        hits += len(set(ids[order]) & set(near["vec_id"]))
+        total += 10
+    assert found["query_id"].nunique() == sum(i % 5 == 0 for i in range(900))
+    assert hits / total >= 0.9
+
+
+def test_search_in_small_and_empty_tables(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [2.0, 0.0])], "vec_id long, embedding array<float>")
+    found = prefix_forest.nearest(table, table.where("vec_id = 1")).collect()
+    assert [tuple(r) for r in found] == [(1, 1, 2, 2.0), (1, 2, 3, 2.0)]
+    assert prefix_forest.nearest(table, table.limit(0)).count() == 0
+    assert prefix_forest.nearest(table.limit(0), table).count() == 0
+
+
+def test_links_connect_chains_and_stars(spark):
+    links = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 400)] + [(500, 500), (399, 401)]
+    found = dict(map(tuple, connect(spark.createDataFrame(links, "a long, b long")).collect()))
+    assert found == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 400)}, 401: 100}
