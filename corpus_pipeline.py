@@ -1 +1,72 @@
-"""Prepare the documents for training, stage by stage."""
+"""Prepare documents for training a language model, stage by stage.
+
+Each stage takes what the one before it kept and returns documents with the same columns; the last
+one returns their piece ids.  Every stage's result is written once and read again, so a lost
+executor costs one stage at most.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tidewater.llm import languages, mixing, near_copies, pieces, secret_scan
+from tidewater.llm.texts import column_from_text
+from tidewater.session import ship_package, stable
+from tidewater.sources.tables import read_table
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Drop documents whose text is null or has no letter, or whose language isn't clear.
+
+    Documents without a stated language get the one that was found.
+    """
+    ship_package(spark)
+    finder = languages.language_finder(spark, *languages.learn_languages(docs))
+    found = column_from_text(finder, languages.FOUND)(F.col("text"))
+    clear = (F.col("found.lang_pred") != languages.UNDETERMINED) & (F.col("found.score") >= 0.5)
+    lang = F.coalesce("lang", "found.lang_pred")
+    return docs.withColumn("found", found).where(clear).withColumn("lang", lang).select(docs.columns)
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep the document with the smallest id of each class of near copies, and one row of each id."""
+    dropped = near_copies.group_near_copies(docs).where("not kept").select("doc_id").distinct()
+    row = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    return (docs.join(dropped, "doc_id", "left_anti").withColumn("row", row)
+            .where("row = 1 or doc_id is null").select(docs.columns))
+
+
+def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Replace credentials in the texts; every document stays."""
+    masked = secret_scan.mask_secrets(docs, secret_scan.learn_secrets(docs))
+    return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Draw documents to the target weights; a document stands as often as the mixture repeats it."""
+    mixed = mixing.mix(docs, mixing.document_tree(), mixing.WEIGHTS)
+    return (mixed.where("mixed.copies > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mixed.copies")))).select(docs.columns))
+
+
+def encode_pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """The piece ids of every document of the mixture."""
+    return pieces.encode_texts(docs, pieces.default_model())
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("near_copies", keep_one_of_near_copies),
+    ("secrets", mask_secrets),
+    ("mixture", mix_sources),
+    ("pieces", encode_pieces),
+]
+
+
+def run(spark: SparkSession, tables: str) -> DataFrame:
+    """Take the documents through all stages."""
+    docs = read_table(spark, tables, "documents")
+    for _, stage in STAGES:
+        docs = stable(stage(spark, docs, tables))
+    return docs

@@ -22,6 +22,7 @@ BITS = 16
 LONGEST = 4
 UNDETERMINED = "und"
 BLANK = 32
+FOUND = "lang_pred string, score double"
 
 
 def letter_table() -> np.ndarray:
@@ -98,28 +99,19 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 4000, smoothin
     return langs, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def identify_languages(docs: DataFrame, langs: list[str], table: np.ndarray,
-                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The likeliest language of every whole text and its probability.
-
-    Null texts and texts without a letter are ``und`` with score 0, as is every text if no
-    language was learned.  Equally likely languages go to the first by name.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+def language_finder(spark: SparkSession, langs: list[str], table: np.ndarray):
+    """What tasks need to tell languages, for ``per_text`` and ``column_from_text``."""
+    shared = spark.sparkContext.broadcast(table)
 
     def make():
         letters, logs = letter_table(), shared.value
 
         def identify(texts):
             totals = np.zeros((len(texts), max(1, len(langs))))
-            lettered = np.zeros(len(texts), bool)
             for bins, owner in grams(texts, letters):
                 for i, row in enumerate(logs):
                     totals[:, i] += np.bincount(owner, row[bins], len(texts))
-                lettered[owner] = True
-            lettered = np.array([known and any(map(str.isalpha, t))
-                                 for known, t in zip(lettered, texts, strict=True)], bool)
-            lettered &= bool(langs)
+            lettered = np.array([bool(langs) and any(map(str.isalpha, t)) for t in texts], bool)
             best = totals.argmax(axis=1)
             odds = np.exp(totals - totals.max(axis=1, keepdims=True))
             return {"lang_pred": [langs[i] if ok else UNDETERMINED
@@ -128,7 +120,17 @@ def identify_languages(docs: DataFrame, langs: list[str], table: np.ndarray,
 
         return identify
 
-    return per_text(docs, make, "lang_pred string, score double", id_column, text_column)
+    return make
+
+
+def identify_languages(docs: DataFrame, langs: list[str], table: np.ndarray,
+                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The likeliest language of every whole text and its probability.
+
+    Null texts and texts without a letter are ``und`` with score 0, as is every text if no
+    language was learned.  Equally likely languages go to the first by name.
+    """
+    return per_text(docs, language_finder(docs.sparkSession, langs, table), FOUND, id_column, text_column)
 
 
 def held_out(id_column: str = "doc_id"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +47,25 @@ def fingerprint(links: DataFrame) -> tuple[int, int]:
     """Number and checksum of the links, to see whether a round changed them."""
     row = links.agg(F.count("*"), F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(1 << 31)))).first()
     return row[0], row[1] or 0
+
+
+def block_links(linked: np.ndarray, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """Links of each row of two blocks, weighted by ``copies``, and its group's smallest id there.
+
+    ``linked`` has a row for each row of ``left`` and a column for each of ``right``; for links
+    within one block both are the same frame.  Rows without links are left out.
+    """
+    ids = [left["id"].to_numpy(), right["id"].to_numpy()]
+    counts = [linked @ right["copies"].to_numpy(np.float64), left["copies"].to_numpy(np.float64) @ linked]
+    groups, top = [ids[0].copy(), ids[1].copy()], np.iinfo(np.int64).max
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    core = linked[np.ix_(rows, columns)]
+    while len(rows):
+        first = np.minimum(groups[0][rows], np.where(core, groups[1][columns][None, :], top).min(axis=1))
+        second = np.minimum(groups[1][columns], np.where(core, first[:, None], top).min(axis=0))
+        if (first == groups[0][rows]).all() and (second == groups[1][columns]).all():
+            break
+        groups[0][rows], groups[1][columns] = first, second
+    found = pd.concat([pd.DataFrame({"id": ids[i], "links": counts[i].astype(np.int64), "first": groups[i]})
+                       for i in ([0] if left is right else [0, 1])])
+    return found[found["links"] > 0]

@@ -154,7 +154,10 @@ def decode_texts(encoded: DataFrame, model: str, id_column: str = "doc_id",
     return encoded.select(id_column, text_of(ids_column).alias("text"))
 
 
+def default_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Piece ids of every document, ready to be packed into training sequences."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return encode_texts(read_table(spark, tables, "documents"), model)
+    return encode_texts(read_table(spark, tables, "documents"), default_model())

@@ -65,3 +65,18 @@ def per_text(docs: DataFrame, make: Callable[[], Callable[[list[str]], dict[str,
     read = docs.select(F.col(id_column).alias("id"),
                        F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     return read.mapInPandas(run, f"id {id_type}, {schema}").withColumnRenamed("id", id_column)
+
+
+def column_from_text(make: Callable[[], Callable[[list[str]], dict[str, Iterable]]], schema: str):
+    """Like ``per_text``, but as a function from a text column to a struct column of ``schema``.
+
+    It serves to add findings to documents whose other columns stay where they are.
+    """
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        find = make()
+        for batch in batches:
+            texts = batch.fillna("").tolist()
+            found = [pd.DataFrame(find(texts[start:end])) for start, end in chunks(texts)]
+            yield pd.concat(found, ignore_index=True)
+
+    return F.pandas_udf(run, schema)

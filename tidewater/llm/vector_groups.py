@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.links import connect
+from tidewater.llm.links import block_links, connect
 from tidewater.llm.vectors import bounded_sample, matrix, usable_vectors
 from tidewater.session import ship_package, stable
 from tidewater.sources.tables import read_table
@@ -57,26 +57,11 @@ def cells_of(units: np.ndarray, centres: np.ndarray, reach: float) -> Iterator[t
 
 def compare_blocks(left: pd.DataFrame, right: pd.DataFrame, least: float) -> pd.DataFrame:
     """Links of each vector between two blocks (or within one), and its group's smallest id there."""
-    same = left is right
     linked = unit_rows(matrix(left["vector"])) @ unit_rows(matrix(right["vector"])).T >= least
     linked &= left["lives"].to_numpy()[:, None] | right["lives"].to_numpy()[None, :]
-    if same:
+    if left is right:
         np.fill_diagonal(linked, False)
-    ids = [left["id"].to_numpy(), right["id"].to_numpy()]
-    counts = [linked @ right["copies"].to_numpy(np.float64), left["copies"].to_numpy(np.float64) @ linked]
-    groups, top = [ids[0].copy(), ids[1].copy()], np.iinfo(np.int64).max
-    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-    core = linked[np.ix_(rows, columns)]
-    while len(rows):
-        first = np.minimum(groups[0][rows], np.where(core, groups[1][columns][None, :], top).min(axis=1))
-        second = np.minimum(groups[1][columns], np.where(core, first[:, None], top).min(axis=0))
-        if (first == groups[0][rows]).all() and (second == groups[1][columns]).all():
-            break
-        groups[0][rows], groups[1][columns] = first, second
-    sides = [0] if same else [0, 1]
-    found = pd.concat([pd.DataFrame({"id": ids[i], "links": counts[i].astype(np.int64), "first": groups[i]})
-                       for i in sides])
-    return found[found["links"] > 0]
+    return block_links(linked, left, right)
 
 
 def group_vectors(table: DataFrame, least: float = 0.93, id_column: str = "vec_id",
