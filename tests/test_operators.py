@@ -1,5 +1,6 @@
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tidewater.operators import clean as C
@@ -75,3 +76,42 @@ def test_dates_and_bands(spark):
                   band(F.lit(25), [18, 25, 30], [1, 2, 3], below=0).alias("bd")).first()
     assert str(r.a) == "2023-02-01" and r.b is None and r.age == 40 and r.bd == 2
     assert r.t == dt.datetime(2024, 6, 15, 9, 30)
+
+
+def test_times_skipped_by_a_clock_change(spark):
+    from tidewater.functions.scalar import combine_date_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        df = spark.createDataFrame([("2024-03-31", "01:30:00"), ("2024-03-31", "25:00:00"), (None, "01:30:00"),
+                                    ("2024-03-31", "1:30")], "d string, t string")
+        got = [r.x for r in df.select(combine_date_time(F.col("d").cast("date"), "t").alias("x")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [dt.datetime(2024, 3, 31, 1, 30), None, None, None]
+
+
+def test_quantiles_of_a_dominant_value(spark, monkeypatch):
+    from tidewater.operators import stats
+
+    sorted_rows = []
+    sums = stats.running_sums
+    monkeypatch.setattr(stats, "running_sums", lambda df, *a, **k: sorted_rows.append(df.count()) or sums(df, *a, **k))
+    values = [3.0] * 5000 + [1.0, 2.0, 8.0, 9.0]
+    df = spark.createDataFrame([("a", v) for v in values] + [(None, 4.0), (None, 5.0), ("b", None)], "g string, v double")
+    got = {r.g: (r.q_0_5, r.q_0_9999) for r in stats.exact_quantiles(df, "v", [0.5, 0.9999], ["g"]).collect()}
+    want = {g: tuple(np.quantile(v, [0.5, 0.9999])) for g, v in (("a", values), (None, [4.0, 5.0]))}
+    assert got.keys() == want.keys() and all(np.allclose(got[g], want[g]) for g in want)
+    assert sorted_rows == [7]  # distinct values, not rows
+
+
+def test_density_without_spread(spark):
+    from tidewater.operators.stats import kernel_density
+
+    df = spark.createDataFrame([(1, 2.0), (1, 2.0), (2, 5.0), (3, 1.0), (3, 4.0), (3, 4.0)], "g int, v double")
+    rows = kernel_density(df, "v", ["g"], 4).collect()
+    assert len(rows) == 12 and all((r.density is None) == (r.g != 3) for r in rows)
+    h = np.std([1, 4, 4], ddof=1) * 3 ** -0.2
+    first = next(r.density for r in rows if r.g == 3 and r.point == 1)
+    assert abs(first - np.mean([np.exp(-((1 - v) / h) ** 2 / 2) for v in (1, 4, 4)]) / h / np.sqrt(2 * np.pi)) < 1e-12

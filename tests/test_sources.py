@@ -1,9 +1,10 @@
+import io
 import zipfile
 
 from oracle import duck
 
 from tidewater.plans.catalog import RAW_TABLES, table_profile
-from tidewater.sources.archives import read_zipped_lines
+from tidewater.sources.archives import read_zipped_lines, unzip_lines
 from tidewater.sources.files import read_csv, read_lines
 
 
@@ -19,6 +20,16 @@ def test_zipped_lines(spark, tmp_path):
                     ("a.zip", "y.tsv", 1, "h"), ("a.zip", "y.tsv", 2, "3"), ("b.zip", "z.tsv", 1, "h")]
 
 
+def test_zipped_lines_end_at_line_feeds_only(spark):
+    # made-up text with other separators inside a line
+    text, packed = "a\u2028b\x0cc\x85d\n\nlast", io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as zf:
+        zf.writestr("m.txt", text)
+    rows = spark.createDataFrame([("x/one.zip", bytearray(packed.getvalue()))], "path string, content binary")
+    assert [tuple(r) for r in unzip_lines(rows).collect()] == [
+        ("one.zip", "m.txt", i, line) for i, line in enumerate(text.split("\n"), start=1)]
+
+
 def test_read_lines_drops_repeated_headers(spark, tmp_path):
     (tmp_path / "f1.txt").write_text("head\nr1\nhead\nr2\n")
     (tmp_path / "f2.txt").write_text("head\nr3\n")

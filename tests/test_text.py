@@ -1,3 +1,4 @@
+import math
 import re
 
 import pytest
@@ -42,7 +43,7 @@ def test_text_goldens(spark):
     ("adjustment", "adjust"), ("dependent", "depend"), ("adoption", "adopt"), ("homologou", "homolog"),
     ("communism", "commun"), ("activate", "activ"), ("angulariti", "angular"), ("homologous", "homolog"),
     ("effective", "effect"), ("bowdlerize", "bowdler"), ("probate", "probat"), ("rate", "rate"),
-    ("cease", "ceas"), ("controll", "control"), ("roll", "roll")])
+    ("cease", "ceas"), ("controll", "control"), ("roll", "roll"), ("us", "u"), ("go", "go"), ("x", "x")])
 def test_porter_paper_examples(word, stem):
     assert porter_stem(word) == stem
 
@@ -105,6 +106,18 @@ def test_classify_messages_report(spark, root):
             assert v is None or 0 <= v <= 1
 
 
+def test_naive_bayes_by_hand(spark):
+    # made-up training terms: "win" stands twice in class 1, "hi" twice in class 0
+    train = spark.createDataFrame([(0, ["hi", "hi", "you"]), (1, ["win", "win", "you"])], "label int, terms array<string>")
+    by_term, labels = M.term_model(train)
+    assert by_term.count() == 3
+    assert labels == {0: (math.log(0.5), math.log(6)), 1: (math.log(0.5), math.log(6))}
+    test = spark.createDataFrame([(1, ["win"]), (2, ["hi", "you", "new"]), (3, ["new"]), (4, []), (5, ["win", "hi", "win"])],
+                                 "message_id int, terms array<string>")
+    got = {r.message_id: r.prediction for r in M.score_terms(test, by_term, labels).collect()}
+    assert got == {1: 1, 2: 0, 3: 0, 4: 0, 5: 1}
+
+
 def test_review_queries(spark, root):
     con = duck(root)
     assert_same(R.review_rating_summary(spark, root), con, R.REVIEW_RATING_SUMMARY_SQL)

@@ -67,41 +67,18 @@ def test_training_history(spark, root):
     assert all(0 <= r.train_accuracy <= 1 and 0 <= r.val_accuracy <= 1 and r.train_loss >= 0 for r in rows)
 
 
-def _brute_ward(x):
-    n = len(x)
-    size = {i: 1 for i in range(n)}
-    cent = {i: x[i].copy() for i in range(n)}
-    active = list(range(n))
-    out = []
-    for step in range(n - 1):
-        ids = np.array(active)
-        c = np.stack([cent[i] for i in ids])
-        s = np.array([size[i] for i in ids], float)
-        w = 2 * s[:, None] * s[None, :] / (s[:, None] + s[None, :])
-        d = np.sqrt(w * ((c[:, None, :] - c[None, :, :]) ** 2).sum(axis=2))
-        np.fill_diagonal(d, np.inf)
-        i, j = np.unravel_index(np.argmin(d), d.shape)
-        a, b = sorted((int(ids[i]), int(ids[j])))
-        size[n + step] = size[a] + size[b]
-        cent[n + step] = (size[a] * cent[a] + size[b] * cent[b]) / size[n + step]
-        active = [v for v in active if v not in (a, b)] + [n + step]
-        out.append((step, a, b, float(d[i, j]), size[n + step]))
-    return out
-
-
-@pytest.mark.parametrize("block_size", [8, 1000])
-def test_ward_matches_sequential(spark, block_size):
-    from tidewater.operators.ward import cut_tree, ward_merges
-
-    rng = np.random.default_rng(3)
-    # invented points: three loose blobs in 5 dimensions
-    x = np.concatenate([rng.normal(loc, 1.0, size=(10, 5)) for loc in (0.0, 6.0, 12.0)])
-    df = spark.createDataFrame([(int(100 + i), x[i].tolist()) for i in range(len(x))], "vec_id long, v array<double>")
-    merges, n = ward_merges(df, "vec_id", "v", block_size=block_size)
-    got = sorted(merges.collect(), key=lambda r: r.step)
-    want = _brute_ward(x)
-    assert [(r.left, r.right, r.size) for r in got] == [(w[1], w[2], w[4]) for w in want]
-    assert np.allclose([r.height for r in got], [w[3] for w in want], rtol=1e-9)
-    labels = {r.leaf: r.cluster for r in cut_tree(merges, n, 3).collect()}
-    assert sorted(set(labels.values())) == [1, 2, 3]
-    assert labels[0] == 1 and len({labels[i] for i in range(10)}) == 1
+def test_hierarchy_laws(spark, root):
+    paths = {r.vec_id: r.path for r in V.vector_hierarchy(spark, root).collect()}
+    x = {p[0]: p[1] for p in _points(root)}
+    assert set(paths) == set(x) and len(set(paths.values())) == 5
+    for inner in {p[:i] for p in paths.values() for i in range(len(p))}:
+        assert inner not in paths.values()
+        halves = [np.stack([x[i] for i, p in paths.items() if p.startswith(inner + h)]) for h in "01"]
+        means = [h.mean(axis=0) for h in halves]
+        for own, other, points in ((means[0], means[1], halves[0]), (means[1], means[0], halves[1])):
+            assert (((points - own) ** 2).sum(axis=1) <= ((points - other) ** 2).sum(axis=1) + 1e-9).all()
+
+
+def test_equal_vectors_are_not_split(spark):
+    same = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(4)], "vec_id long, embedding array<double>")
+    assert V.split_in_two(same, "embedding") is None and V.split_in_two(same.limit(0), "embedding") is None

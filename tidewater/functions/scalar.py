@@ -61,9 +61,14 @@ def date_parts(c: ColumnLike) -> dict[str, Column]:
 
 
 def combine_date_time(date: ColumnLike, time: ColumnLike) -> Column:
-    """A date and an ``HH:mm:ss`` time of day as a timestamp without zone."""
-    return F.try_to_timestamp(F.concat_ws(" ", _c(date).cast("string"), _c(time)),
-                              F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    """A date and an ``HH:mm:ss`` time of day as a timestamp without zone.
+
+    No session time zone is involved, so times that a clock change skips stay as
+    written.  Other forms of time give NULL.
+    """
+    time = _c(time)
+    whole = F.concat(_c(date).cast("date").cast("string"), F.lit(" "), time)
+    return F.when(time.rlike(r"^\d{2}:\d{2}:\d{2}$"), whole.try_cast("timestamp_ntz"))
 
 
 def years_crossed(start: ColumnLike, end: ColumnLike) -> Column:

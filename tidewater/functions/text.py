@@ -116,8 +116,6 @@ def _replace_longest(w: str, rules, min_m: int) -> str:
 def porter_stem(word: str) -> str:
     """Stem one lower-case word with the 1980 algorithm."""
     w = word
-    if len(w) <= 2:
-        return w
     # step 1a
     if w.endswith("sses"):
         w = w[:-2]
