@@ -123,6 +123,58 @@ def test_apply_changes_small_cases(spark):
                                                                    (3, "impossible_date")}
 
 
+def _feed_tables(spark, folder, rows):
+    """A made-up book, doctor and change feed as table files."""
+    spark.createDataFrame(
+        [(1, 10, 1, dt.date(2024, 6, 20), "09:00:00", "Cardio", "Scheduled", None)],
+        "appointment_id long, patient_id long, doctor_id long, appointment_date date, appointment_time string, "
+        "department string, status string, feedback string").write.parquet(f"{folder}/appointments.parquet")
+    spark.createDataFrame([(1, "a", "b", "Cardio", None)], "doctor_id long, first_name string, last_name string, "
+                          "department string, specialty string").write.parquet(f"{folder}/doctors.parquet")
+    schema = ("change_id long, change_kind string, appointment_id long, patient_id long, doctor_id long, "
+              "requested_date string, requested_time string, department string, new_status string, "
+              "new_feedback string, changed_at timestamp_ntz, received_at timestamp_ntz")
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/appointment_changes.parquet")
+    return str(folder)
+
+
+def _change(i, kind, target, hour, **more):
+    names = ("patient_id", "doctor_id", "requested_date", "requested_time", "department", "new_status", "new_feedback")
+    return (i, kind, target, *[more.get(n) for n in names], t(hour), t(hour))
+
+
+def test_rerun_leaves_skipped_changes_alone(spark, tmp_path):
+    # change 1 concerns an appointment that is booked only afterwards
+    rows = [_change(1, "feedback", 2, 1, new_feedback="too early"),
+            _change(2, "book", None, 2, patient_id=12, doctor_id=1, requested_date="01-07-2024", requested_time="08:00:00")]
+    root = _feed_tables(spark, tmp_path / "a", rows)
+    books = [sorted(map(tuple, spark.read.parquet(C.apply_change_feed(spark, root, str(tmp_path / "out"))).collect()))
+             for _ in range(2)]
+    assert books[0] == books[1] and [b[0] for b in books[0]] == [1, 2] and books[0][1][-1] is None
+
+
+def test_stopped_run_keeps_to_its_changes(spark, tmp_path, monkeypatch):
+    from tidewater.streaming import batches
+
+    first = [_change(1, "status", 1, 1, new_status="Completed")]
+    more = [*first, _change(2, "feedback", 1, 2, new_feedback="fine")]
+    early, late = _feed_tables(spark, tmp_path / "a", first), _feed_tables(spark, tmp_path / "b", more)
+    out, write = str(tmp_path / "out"), batches.write_batch
+
+    def stop_before_commit(df, root, batch_id):
+        if root.endswith("/decided"):
+            raise RuntimeError("stopped")
+        return write(df, root, batch_id)
+
+    monkeypatch.setattr(batches, "write_batch", stop_before_commit)
+    with pytest.raises(RuntimeError):
+        C.apply_change_feed(spark, early, out)
+    monkeypatch.setattr(batches, "write_batch", write)
+    assert spark.read.parquet(C.apply_change_feed(spark, late, out)).first().feedback is None
+    row = spark.read.parquet(C.apply_change_feed(spark, late, out)).first()
+    assert (row.status, row.feedback) == ("Completed", "fine")
+
+
 def test_change_feed_job_is_restartable(spark, root, tmp_path):
     out = str(tmp_path / "feed")
     first = C.apply_change_feed(spark, root, out)

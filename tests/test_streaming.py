@@ -76,6 +76,9 @@ def test_change_stream_matches_batch_with_late_changes(spark, tmp_path):
          (2, "book", None, 12, 1, "01-07-2024", "08:00:00", None, None, None, ts(2), ts(2)),
          (4, "delete", 2, None, None, None, None, None, None, None, ts(5), ts(5))],
         [(5, "status", 3, None, None, None, None, None, "CANCELLED", None, ts(12), ts(12))],
+        # a copy of change 2 long after it was made final
+        [(2, "book", None, 12, 1, "01-07-2024", "08:00:00", None, None, None, ts(2), ts(20)),
+         (6, "feedback", 3, None, None, None, None, None, None, "last", ts(20), ts(20))],
     ]
     landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
     for batch in arrivals:

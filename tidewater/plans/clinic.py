@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.scalar import combine_date_time, years_crossed
-from tidewater.operators.ordering import dense_ids, positions
+from tidewater.operators.ordering import positions
+from tidewater.session import stable
 from tidewater.sources.tables import read_table, write_table
 
 AS_OF = "2024-06-15"
@@ -219,15 +220,15 @@ def address_tables(patients: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
 
     Addresses are equal when all four parts are equal, NULL equal to NULL.
     Ids count from 1 in ascending order of the parts, NULL first; the
-    numbering runs over range partitions (:func:`dense_ids`).
+    numbering runs over range partitions (:func:`positions`).
     """
     own = patients.select("patient_id", *ADDRESS_PARTS)
     contact = patients.select("patient_id", *[F.col(f"ec_{p}").alias(p) for p in ADDRESS_PARTS])
     uses = (own.select(*ADDRESS_PARTS).unionByName(contact.select(*ADDRESS_PARTS))
             .groupBy(*ADDRESS_PARTS).agg(F.count(F.lit(1)).alias("n_uses")))
-    ids = dense_ids(uses, ADDRESS_PARTS, "address_id", start=1)
-    addresses = ids.join(uses, [ids[p].eqNullSafe(uses[p]) for p in ADDRESS_PARTS]).select(
-        "address_id", *[ids[p] for p in ADDRESS_PARTS], "n_uses")
+    numbered = positions(uses, [F.col(p).asc_nulls_first() for p in ADDRESS_PARTS], out="address_id")
+    addresses = numbered.select((F.col("address_id") + 1).alias("address_id"), *ADDRESS_PARTS, "n_uses")
+    ids = addresses.drop("n_uses")
 
     def link(side: DataFrame) -> DataFrame:
         cond = [side[p].eqNullSafe(ids[p]) for p in ADDRESS_PARTS]
@@ -310,7 +311,7 @@ def apply_changes(book: DataFrame, changes: DataFrame, doctors: DataFrame,
     Every step is a join or a grouped aggregate keyed by appointment id, so
     the feed is applied in one pass whatever its size; no per-change loop.
     """
-    ch = changes.dropDuplicates(["change_id"])
+    ch = stable(changes.dropDuplicates(["change_id"]))  # each kind of change reads it
     if id_base is None:
         id_base = book.agg(F.max("appointment_id")).first()[0] or 0
 
@@ -385,19 +386,19 @@ def apply_appointment_changes(spark: SparkSession, root: str) -> DataFrame:
 def apply_change_feed(spark: SparkSession, root: str, out_dir: str) -> str:
     """Job: apply the change feed to the latest book version and write the next one.
 
-    Under ``out_dir`` each run writes ``book``, ``skipped`` (with reasons) and
-    a state file, then commits ``applied`` (the change ids it applied) last.
-    A run first removes change ids applied by earlier committed runs, so a
-    rerun after a stop applies nothing twice; a run interrupted before its
-    commit is redone and reuses any output it already committed.  Returns the
-    folder of the current book.
+    Under ``out_dir`` each run first fixes its ``changes``: those that no earlier
+    run has decided, whether by applying or by skipping them.  From these it
+    writes ``book``, ``skipped`` (with reasons) and a state file, and commits
+    ``decided`` (their ids) last.  A run that was stopped goes on with the
+    changes it had fixed; later ones wait for the next run.  Returns the folder
+    of the current book.
     """
     import json
 
     from tidewater.streaming.batches import committed_batches, create_text, read_text, write_batch
 
     out = out_dir.rstrip("/")
-    done = committed_batches(spark, f"{out}/applied")
+    done = committed_batches(spark, f"{out}/decided")
     run = done[-1][0] + 1 if done else 0
     changes = _t(spark, root, "appointment_changes")
     doctors = _t(spark, root, "doctors")
@@ -405,19 +406,20 @@ def apply_change_feed(spark: SparkSession, root: str, out_dir: str) -> str:
         state = json.loads(read_text(spark, f"{out}/state/{done[-1][0]:012d}.json"))
         book = spark.read.parquet(state["book"]).select(*APPOINTMENT_COLUMNS)
         id_base = state["id_base"]
-        applied_ids = spark.read.parquet(*[p for _, p in done]).select("change_id").distinct()
-        changes = changes.join(applied_ids, "change_id", "left_anti")
+        decided = spark.read.parquet(*[p for _, p in done]).select("change_id").distinct()
+        changes = changes.join(decided, "change_id", "left_anti")
     else:
         book = _t(spark, root, "appointments").select(*APPOINTMENT_COLUMNS)
         id_base = book.agg(F.max("appointment_id")).first()[0] or 0
-    nxt, applied, skipped = apply_changes(book, changes, doctors, id_base)
-    new_books = changes.dropDuplicates(["change_id"]).filter(
+    changes = spark.read.parquet(write_batch(changes.dropDuplicates(["change_id"]), f"{out}/changes", run))
+    nxt, _, skipped = apply_changes(book, changes, doctors, id_base)
+    new_books = changes.filter(
         (F.col("change_kind") == "book") & F.try_to_date(F.col("requested_date"), "dd-MM-yyyy").isNotNull()).count()
     book_path = write_batch(nxt, f"{out}/book", run)
     write_batch(skipped, f"{out}/skipped", run)
     create_text(spark, f"{out}/state/{run:012d}.json",
                 json.dumps({"book": book_path, "id_base": int(id_base) + new_books}))
-    write_batch(applied, f"{out}/applied", run)
+    write_batch(changes.select("change_id"), f"{out}/decided", run)
     return book_path
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.scalar import (empty_to_null, parse_flexible_date, strip_quotes,
                                         strip_trailing)
 from tidewater.operators.ordering import top_k, top_k_per_group
+from tidewater.session import stable
 from tidewater.sources.tables import read_table, write_table
 
 # Field names of a trial export line, in file order.
@@ -116,17 +117,14 @@ def top_conditions(spark: SparkSession, root: str, k: int = 5, exclude: str = HE
 def top_outside_sponsors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k busiest sponsors that are not a parent company on the penalty list.
 
-    Exact equality through an anti join: a NULL sponsor stays (as one group)
-    and NULL parents exclude nothing.  The parent list is a fixed lookup
-    table, so Spark broadcasts it by its size estimate.
+    Studies are counted by sponsor first, so the anti join sees each sponsor
+    once: a NULL sponsor stays (as one group) and NULL parents exclude nothing.
     """
-    studies = clean_trials(spark, root).select("sponsor")
+    counts = clean_trials(spark, root).groupBy("sponsor").agg(F.count(F.lit(1)).alias("n"))
     parents = (read_table(spark, root, "company_penalties")
                .select(F.col("parent_company").alias("sponsor"))
                .filter(F.col("sponsor").isNotNull()).distinct())
-    kept = studies.join(parents, "sponsor", "left_anti")
-    counts = kept.groupBy("sponsor").agg(F.count(F.lit(1)).alias("n"))
-    ranked = top_k(counts, k, [F.col("n").desc(), F.col("sponsor").asc_nulls_last()])
+    ranked = top_k(counts.join(parents, "sponsor", "left_anti"), k, [F.col("n").desc(), F.col("sponsor").asc_nulls_last()])
     return ranked.select("rank", "sponsor", "n")
 
 
@@ -138,14 +136,11 @@ def exclude_in(df: DataFrame, col: str, other: DataFrame, other_col: str,
     row, and NULL values of ``col`` never pass.
     """
     values = other.select(F.col(other_col).alias("_v"))
-    if not null_aware:
-        return df.join(values.filter(F.col("_v").isNotNull()).distinct(),
-                       df[col] == F.col("_v"), "left_anti")
-    view_a, view_b = f"_ex_{id(df)}", f"_ex_{id(values)}"
-    df.createOrReplaceTempView(view_a)
-    values.createOrReplaceTempView(view_b)
-    return df.sparkSession.sql(
-        f"SELECT * FROM {view_a} WHERE `{col}` NOT IN (SELECT _v FROM {view_b})")
+    if null_aware and not values.isEmpty():
+        if not values.filter(F.col("_v").isNull()).isEmpty():
+            return df.filter(F.lit(False))
+        df = df.filter(F.col(col).isNotNull())
+    return df.join(values.filter(F.col("_v").isNotNull()).distinct(), df[col] == F.col("_v"), "left_anti")
 
 
 def monthly_completions(spark: SparkSession, root: str, year: int = 2023) -> DataFrame:
@@ -170,12 +165,12 @@ def top_sponsors_by_condition(spark: SparkSession, root: str, k_conditions: int
                               k_sponsors: int = 3) -> DataFrame:
     """For each of the most mentioned conditions, its busiest sponsors.
 
-    Mentions are counted once per (condition, sponsor); the top conditions are
-    derived from that same aggregate, so the lines are scanned once.
+    Mentions are counted once per (condition, sponsor) and stored; the top
+    conditions come from that same table, so the lines are scanned once.
     """
     mentions = (condition_mentions(clean_trials(spark, root), ["sponsor"])
                 .filter(F.col("condition") != HEALTHY))
-    pair_counts = mentions.groupBy("condition", "sponsor").agg(F.count(F.lit(1)).alias("n"))
+    pair_counts = stable(mentions.groupBy("condition", "sponsor").agg(F.count(F.lit(1)).alias("n")))
     per_condition = pair_counts.groupBy("condition").agg(F.sum("n").alias("n"))
     top = top_k(per_condition, k_conditions, [F.col("n").desc(), F.col("condition").asc()])
     chosen = F.broadcast(top.select("condition"))  # at most k_conditions rows

@@ -3,12 +3,13 @@
 Changes arrive in ``received_at`` order but apply in ``changed_at`` order and
 may be up to ``lateness`` late.  Each micro-batch:
 
-* adds the new changes to the pending set (replays of a change id collapse);
+* adds the new changes to the pending set (replays of a change id collapse,
+  also when they come after the change was made final);
 * moves pending changes older than ``max(received_at) - lateness`` into the
   base book with the batch applier — no later change can precede them;
 * recomputes the visible book as base plus the remaining pending changes.
 
-Base, pending set, visible book, applied ids and skipped changes are written
+Base, pending set, visible book, final change ids and skipped changes are written
 once per batch id; a new JSON state version, committed after those writes,
 names them.  A batch replayed after a failure starts from the last committed
 state and reuses any output it already committed, so nothing applies twice.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.plans.clinic import APPOINTMENT_COLUMNS, apply_changes
-from tidewater.streaming.batches import create_text, list_names, read_text, write_batch
+from tidewater.streaming.batches import create_text, list_names, read_batches, read_text, write_batch
 
 CHANGE_SCHEMA = ("change_id bigint, change_kind string, appointment_id bigint, patient_id bigint, "
                  "doctor_id bigint, requested_date string, requested_time string, department string, "
@@ -71,6 +72,12 @@ def start_change_stream(spark: SparkSession, book: DataFrame, doctors: DataFrame
         if batch_id <= state["last_batch"]:
             return
         incoming = batch.select(*[c.split()[0] for c in CHANGE_SCHEMA.split(", ")])
+        if state["max_received"] is not None:
+            # only a change from before the last bound can be a copy of a final one
+            late = F.col("changed_at") < (F.lit(state["max_received"]).cast("timestamp_ntz")
+                                          - F.expr(f"INTERVAL {lateness_days} DAYS"))
+            final_ids = read_batches(spark, f"{root}/final", "change_id bigint")
+            incoming = incoming.filter(~late).unionByName(incoming.filter(late).join(final_ids, "change_id", "left_anti"))
         pending = incoming if state["pending"] is None else spark.read.parquet(state["pending"]).unionByName(incoming)
         pending = pending.dropDuplicates(["change_id"])
         top = incoming.agg(F.max("received_at")).first()[0]
@@ -81,7 +88,7 @@ def start_change_stream(spark: SparkSession, book: DataFrame, doctors: DataFrame
         cutoff = F.lit(seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness_days} DAYS")
         final = pending.filter(F.col("changed_at") < cutoff)
         rest = pending.filter(F.col("changed_at") >= cutoff)
-        new_base, applied, skipped = apply_changes(base, final, doctors, state["id_base"])
+        new_base, _, skipped = apply_changes(base, final, doctors, state["id_base"])
         bookings = (final.dropDuplicates(["change_id"]).filter(
             (F.col("change_kind") == "book") & F.try_to_date(F.col("requested_date"), "dd-MM-yyyy").isNotNull())
             .count())
@@ -91,7 +98,7 @@ def start_change_stream(spark: SparkSession, book: DataFrame, doctors: DataFrame
         visible, _, _ = apply_changes(spark.read.parquet(base_path), spark.read.parquet(pending_path), doctors,
                                       id_base)
         book_path = write_batch(visible, f"{root}/book", batch_id)
-        write_batch(applied, f"{root}/applied", batch_id)
+        write_batch(final.select("change_id"), f"{root}/final", batch_id)
         write_batch(skipped, f"{root}/skipped", batch_id)
         _write_state(spark, state_dir, {"last_batch": batch_id, "base": base_path, "pending": pending_path,
                                         "book": book_path, "id_base": id_base, "max_received": seen})
