@@ -184,3 +184,13 @@ def test_change_feed_job_is_restartable(spark, root, tmp_path):
     # the rerun finds every change already applied and leaves the book as it was
     assert sorted(tuple(r) for r in spark.read.parquet(second).select(*C.APPOINTMENT_COLUMNS).collect()) == want
     assert first != second
+
+
+def test_no_show_rate(spark, root):
+    book = C.apply_appointment_changes(spark, root).toPandas()
+    due = book[(book["appointment_date"] < dt.date(2024, 7, 1)) & book["status"].isin(["Scheduled", "Completed"])]
+    want = due.groupby(["doctor_id", "department"], dropna=False)["status"].agg(["size", lambda s: (s == "Scheduled").sum()])
+    got = C.appointment_no_show_rate(spark, root).collect()
+    assert len(got) == len(want) and sum(r.n_due for r in got) == len(due)
+    assert sum(r.n_no_show for r in got) == want.iloc[:, 1].sum()
+    assert all(abs(r.percent - 100 * r.n_no_show / r.n_due) <= 0.005 + 1e-9 for r in got)

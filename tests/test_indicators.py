@@ -74,3 +74,30 @@ def test_normality_and_forecast_shapes(spark, root):
     fc = I.forecast_indicators(spark, root).collect()
     assert fc and all(r.lo95 <= r.lo80 <= r.forecast <= r.hi80 <= r.hi95 for r in fc)
     assert not any(math.isnan(r.forecast) for r in fc)
+
+
+def test_residuals_match_numpy(spark, root):
+    data = I.growth_transforms(spark, root).toPandas()
+    for r in I.regression_residuals(spark, root).collect():
+        y, xs = I.REGRESSIONS[r.model]
+        use = data[[y, *xs]].dropna().to_numpy(float)
+        design = np.column_stack([np.ones(len(use)), use[:, 1:]])
+        left = use[:, 0] - design @ np.linalg.lstsq(design, use[:, 0], rcond=None)[0]
+        assert r.n == len(use)
+        assert np.allclose([r.min, r.q1, r.median, r.q3, r.max], np.quantile(left, [0, .25, .5, .75, 1]), atol=1e-7)
+        assert np.isclose(r.residual_std_error, np.sqrt(left @ left / (len(use) - design.shape[1])))
+
+
+def test_dependent_predictors_have_no_estimates(spark):
+    df = spark.createDataFrame([(float(i), 4.7, i % 3 * 1.0) for i in range(20)], "y double, a double, b double")
+    assert {row[1] for row in I.ols_summary(df, "y", ["a", "b"])} == {None}
+
+
+def test_grid_adds_up(spark, root):
+    rows = I.schooling_growth_grid(spark, root).collect()
+    data = I.growth_transforms(spark, root).toPandas()[["cbrt_second", "cbrt_gdp_growth"]].dropna().to_numpy(float)
+    want, x, y = np.histogram2d(data[:, 0], data[:, 1], bins=10)
+    assert len(rows) == 100 and sum(r.n for r in rows) == len(data)
+    assert sum(abs(r.n - want[r.x_bin - 1, r.y_bin - 1]) for r in rows) <= 2  # rounding at inner bounds
+    assert all(np.allclose([r.x_lo, r.x_hi, r.y_lo, r.y_hi], [*x[r.x_bin - 1:r.x_bin + 1], *y[r.y_bin - 1:r.y_bin + 1]])
+               for r in rows)

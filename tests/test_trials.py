@@ -55,3 +55,11 @@ def test_exclude_in_null_aware(spark):
     plain = sorted(r.s or "" for r in T.exclude_in(df, "s", other, "v").collect())
     assert plain == ["", "b"]
     assert T.exclude_in(df, "s", other, "v", null_aware=True).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["root", "odd_root"])
+@pytest.mark.parametrize("fn,sql", [(T.current_studies, T.CURRENT_STUDIES_SQL),
+                                    (T.condition_sponsor_trends, T.CONDITION_SPONSOR_TRENDS_SQL)])
+def test_study_history_matches_sql(spark, request, scale, fn, sql):
+    folder = request.getfixturevalue(scale)
+    assert_same(fn(spark, folder), duck(folder), sql)

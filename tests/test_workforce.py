@@ -86,6 +86,32 @@ def test_density_matches_numpy(spark, root):
             assert abs(r.density - dens[i]) < 1e-9
 
 
+@pytest.mark.parametrize("scale", ["root", "odd_root"])
+def test_labels_match_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_same(W.workforce_labels(spark, folder), duck(folder), W.WORKFORCE_LABELS_SQL)
+
+
+def test_cleaning_rules(spark, root):
+    # made-up workers on top of the table's columns
+    merged = W.merge_snapshots(spark, root).limit(0)
+    base = {f.name: None for f in merged.schema.fields}
+    rows = [{**base, "worker_id": i, "employment_status": 1, "hourly_rate": 10.0 + i % 7, "avghrs": 20.0, "age": 30,
+             "gender": 2, "region": 3, "workplace_sector": 2, "source_of_recruitment": "1"} for i in range(100)]
+    rows[0] |= {"avghrs": -2.0, "disabled": -2, "apprentice": 3, "zerohours": 1, "contract_type": 1}
+    rows[1] |= {"hourly_rate": None}
+    rows[2] |= {"hourly_rate": 900.0}
+    rows[3] |= {"avghrs": None, "gender": None, "region": 99, "workplace_sector": None, "age": None}
+    out = {r.worker_id: r for r in W.clean_workers(spark.createDataFrame(
+        [tuple(r.values()) for r in rows], merged.schema)).collect()}
+    assert 1 not in out and 2 not in out
+    first, filled = out[0], out[3]
+    assert (first.avghrs, first.disabled, first.apprentice, first.contract_type) == (20.0, "Not Disclosed", 2, "Zero Hour")
+    assert (filled.avghrs, filled.gender, filled.region, filled.age) == (20.0, "Unknown", None, 30)
+    assert filled.workplace_sector == "Independent" and filled.disabled == "No"
+    assert all(r.avghrs_gr is not None for r in out.values())
+
+
 def test_clean_workforce_has_no_gaps_in_filled_columns(spark, root):
     df = W.clean_workforce(spark, root)
     row = df.selectExpr("count_if(age IS NULL) a", "count_if(workplace_sector IS NULL) w",

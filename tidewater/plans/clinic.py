@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.scalar import combine_date_time, years_crossed
+from tidewater.functions.scalar import combine_date_time, percentage, years_crossed
 from tidewater.operators.ordering import positions
 from tidewater.session import stable
 from tidewater.sources.tables import read_table, write_table
@@ -383,6 +383,20 @@ def apply_appointment_changes(spark: SparkSession, root: str) -> DataFrame:
     return nxt
 
 
+def no_show_rate(book: DataFrame, as_of: str) -> DataFrame:
+    """Per doctor and department: appointments due before ``as_of`` and the share never completed."""
+    due = book.filter((F.col("appointment_date") < F.lit(as_of).cast("date"))
+                      & F.col("status").isin("Scheduled", "Completed"))
+    counts = due.groupBy("doctor_id", "department").agg(
+        F.count(F.lit(1)).alias("n_due"), F.count_if(F.col("status") == "Scheduled").alias("n_no_show"))
+    return counts.withColumn("percent", percentage("n_no_show", "n_due"))
+
+
+def appointment_no_show_rate(spark: SparkSession, root: str, as_of: str = "2024-07-01") -> DataFrame:
+    """No-shows by doctor and department in the book after the whole change feed."""
+    return no_show_rate(apply_appointment_changes(spark, root), as_of)
+
+
 def apply_change_feed(spark: SparkSession, root: str, out_dir: str) -> str:
     """Job: apply the change feed to the latest book version and write the next one.
 

@@ -12,13 +12,14 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.distributions import shapiro_wilk, t_two_sided_p
 from tidewater.functions.scalar import cube_root, safe_log, safe_sqrt
 from tidewater.operators.ordering import running_sums
-from tidewater.operators.stats import histogram, pearson_expr, unpivot
+from tidewater.operators.stats import exact_quantiles, histogram, pearson_expr, unpivot
+from tidewater.session import stable
 from tidewater.sources.tables import read_table
 
 VALUE_COLUMNS = ["gdp", "gni", "gdp_per_capita", "gdp_growth_percent", "cpi_from_2010",
@@ -163,6 +164,8 @@ def ols_summary(df: DataFrame, y: str, xs: list[str]) -> list[tuple]:
         for j in range(i, k):
             xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"]
     xty = np.array([row[f"xy_{i}"] for i in range(k)])
+    if np.linalg.matrix_rank(xtx, tol=1e-12 * np.trace(xtx)) < k:  # linearly dependent predictors
+        return [(t, None, None, None, None, n, None, None, None) for t in ["intercept", *xs]]
     inv = np.linalg.inv(xtx)
     beta = inv @ xty
     rss = float(row["yy"] - beta @ xty)
@@ -191,6 +194,68 @@ def growth_regression(spark: SparkSession, root: str) -> DataFrame:
                                        "f_statistic double")
 
 
+# Target and predictors of the growth, schooling and education-spending regressions.
+REGRESSIONS = {"growth": ("cbrt_gdp_growth", ["cbrt_second", "cbrt_labor", "cbrt_gdp_pc"]),
+               "schooling": ("cbrt_second", ["cbrt_gdp_growth"]),
+               "expenditure": ("cbrt_expenditure", ["cbrt_unemployment"])}
+
+
+def regression_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Quartiles of the residuals and fit quality of each regression.
+
+    The coefficients come from one aggregation; residuals are computed where the
+    rows are.  Models that can't be fitted keep only their number of rows.
+    """
+    data = stable(growth_transforms(spark, root))
+    rows = []
+    for name, (y, xs) in REGRESSIONS.items():
+        complete = data.select(y, *xs).dropna()
+        summary = ols_summary(complete, y, xs)
+        n, r_squared = summary[0][5], summary[0][6]
+        if summary[0][1] is None:
+            rows.append((name, n, *[None] * 7))
+            continue
+        estimates = [s[1] for s in summary]
+        fitted = sum((F.col(x) * b for x, b in zip(xs, estimates[1:])), F.lit(estimates[0]))
+        residuals = complete.select((F.col(y) - fitted).alias("r"))
+        low, high, rss = residuals.agg(F.min("r"), F.max("r"), F.sum(F.col("r") * F.col("r"))).first()
+        quartiles = exact_quantiles(residuals, "r", [0.25, 0.5, 0.75]).first()
+        rows.append((name, n, low, *quartiles, high, math.sqrt(rss / (n - len(summary))),
+                     None if r_squared is None else float(r_squared)))
+    return spark.createDataFrame(rows, "model string, n bigint, min double, q1 double, median double, q3 double, "
+                                       "max double, residual_std_error double, r_squared double")
+
+
+def histogram_grid(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
+    """Counts on a grid of equal-width bins of two columns; empty cells are listed with n = 0."""
+    both = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).dropna()
+    ends = both.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    low, width = {"x": ends[0], "y": ends[2]}, {}
+    spark = df.sparkSession
+    schema = "x_bin int, y_bin int, x_lo double, x_hi double, y_lo double, y_hi double, n bigint"
+    if ends[0] is None:
+        return spark.createDataFrame([], schema)
+    width = {"x": (ends[1] - ends[0]) / bins, "y": (ends[3] - ends[2]) / bins}
+
+    def place(c: str) -> Column:
+        if not width[c]:
+            return F.lit(1)
+        return F.least(F.floor((F.col(c) - low[c]) / width[c]).cast("int") + 1, F.lit(bins))
+
+    counts = both.groupBy(place("x").alias("x_bin"), place("y").alias("y_bin")).agg(F.count(F.lit(1)).alias("n"))
+    cells = spark.range(bins * bins).select((F.floor(F.col("id") / bins) + 1).cast("int").alias("x_bin"),
+                                            (F.col("id") % bins + 1).cast("int").alias("y_bin"))
+    bounds = [(F.lit(low[c]) + (F.col(f"{c}_bin") - 1 + up) * width[c]).alias(f"{c}_{end}")
+              for c in "xy" for up, end in ((0, "lo"), (1, "hi"))]
+    return cells.join(counts, ["x_bin", "y_bin"], "left").select(
+        "x_bin", "y_bin", *bounds, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+def schooling_growth_grid(spark: SparkSession, root: str) -> DataFrame:
+    """The figures behind a scatter plot of schooling against growth."""
+    return histogram_grid(growth_transforms(spark, root), "cbrt_second", "cbrt_gdp_growth")
+
+
 def _normality(pdf: pd.DataFrame) -> pd.DataFrame:
     vals = pdf["value"].dropna().to_numpy()
     w, p = shapiro_wilk(vals)

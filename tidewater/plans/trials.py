@@ -8,7 +8,7 @@ header line.  :func:`parse_trial_lines` splits and types the lines natively
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.scalar import (empty_to_null, parse_flexible_date, strip_quotes,
@@ -318,3 +318,47 @@ SELECT sponsor, count(*) AS n_studies, count(*) FILTER (WHERE status = 'COMPLETE
        round(count(*) FILTER (WHERE status = 'COMPLETED') / count(*) * 100, 2) AS percent_completed
 FROM studies WHERE sponsor IS NOT NULL GROUP BY sponsor
 """
+
+
+def current_studies(spark: SparkSession, root: str) -> DataFrame:
+    """The latest row of every study id, with its number of lines and of distinct contents.
+
+    One grouped aggregate: the row with the largest line id wins as a whole.
+    """
+    studies = clean_trials(spark, root).filter(F.col("id").isNotNull())
+    content = [c for c in studies.columns if c not in ("id", "line_id")]
+    versions = studies.groupBy("id", *content).agg(F.max("line_id").alias("line_id"), F.count(F.lit(1)).alias("n"))
+    return versions.groupBy("id").agg(
+        F.max_by(F.struct("line_id", *content), "line_id").alias("row"), F.sum("n").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_versions")).select("id", "row.*", "n_lines", "n_versions")
+
+
+CURRENT_STUDIES_SQL = f"""
+WITH studies AS ({CLEAN_TRIALS_SQL}),
+versions AS (SELECT id, count(*) AS n_versions FROM (SELECT DISTINCT * EXCLUDE (line_id) FROM studies) GROUP BY id)
+SELECT s.id, line_id, s.* EXCLUDE (id, line_id), count(*) OVER (PARTITION BY s.id) AS n_lines, n_versions
+FROM studies s JOIN versions USING (id)
+QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY line_id DESC) = 1
+"""
+
+
+def condition_sponsor_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Studies and sponsors per condition and start year, and the change from the year before."""
+    mentions = condition_mentions(clean_trials(spark, root), ["id", "sponsor", F.year("start").alias("start_year")])
+    counts = mentions.groupBy("condition", "start_year").agg(
+        F.count_distinct("id").alias("n_studies"), F.count_distinct("sponsor").alias("n_sponsors"))
+    by_year = Window.partitionBy("condition").orderBy("start_year")
+    before = F.when(F.lag("start_year").over(by_year) == F.col("start_year") - 1, F.lag("n_studies").over(by_year))
+    change = F.when(F.col("start_year").isNotNull(), F.col("n_studies") - F.coalesce(before, F.lit(0)))
+    return counts.withColumn("change", change)
+
+
+CONDITION_SPONSOR_TRENDS_SQL = f"""
+WITH studies AS ({CLEAN_TRIALS_SQL}),
+mentions AS (SELECT id, sponsor, CAST(year(start) AS INTEGER) AS start_year, unnest(string_split(conditions, '|')) AS condition
+             FROM studies WHERE conditions IS NOT NULL),
+counts AS (SELECT condition, start_year, count(DISTINCT id) AS n_studies, count(DISTINCT sponsor) AS n_sponsors
+           FROM mentions GROUP BY ALL)
+SELECT a.*, CASE WHEN a.start_year IS NOT NULL THEN a.n_studies - coalesce(b.n_studies, 0) END AS change
+FROM counts a LEFT JOIN counts b ON a.condition = b.condition AND a.start_year = b.start_year + 1
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tidewater.functions.scalar import band, blank_to_null
+from tidewater.functions.scalar import band, blank_to_null, decode
 from tidewater.operators.ordering import modal_values as _modal_rows
 from tidewater.operators.stats import (approx_quantiles, describe, exact_quantiles,
                                        kernel_density, unpivot)
@@ -22,6 +22,22 @@ from tidewater.sources.tables import read_table, write_table
 OLD_YEAR, NEW_YEAR = 2022, 2023
 # employment_status codes and their labels
 STATUS_LABELS = {0: "Left", 1: "Employed", 2: "New"}
+# readable labels of the coded attributes
+CODE_LABELS = {
+    "workplace_sector": {1: "Local authority", 2: "Independent", 3: "Voluntary / Charity", 4: "Other"},
+    "main_service": {8: "Domiciliary Care", 10: "Domestic Services and Home Help",
+                     12: "Other Domiciliary Care Services", 54: "Extra Care Housing", 55: "Supported Living"},
+    "region": {1: "Eastern", 2: "East Midlands", 3: "London", 4: "North East", 5: "North West", 6: "South East",
+               7: "South West", 8: "West Midlands", 9: "Yorkshire and the Humber"},
+    "main_job_role": {7: "Senior Care Worker", 8: "Care Worker"},
+    "gender": {1: "Male", 2: "Female", 3: "Unknown", 4: "Other"},
+    "eea_born": {0: "Non-EEA", 1: "EEA (non_UK)", 2: "UK", 3: "Not recorded", 4: "Non-UK (Not known)"},
+    "disabled": {0: "No", 1: "Yes", 2: "Not Disclosed"},
+    "contract_type": {1: "Full-Time", 2: "Part-Time", 3: "Zero Hour"},
+}
+# codes that stand for another one, and codes for missing values
+SAME_CODES = {"apprentice": (3, 2), "holds_scq": (3, 2), "disabled": (-2, 2)}
+DEFAULT_CODES = {"disabled": 0, "contract_type": 3, "gender": 3, "apprentice": 2, "holds_scq": 2}
 # age band codes: below 18, then left-closed bands starting at each edge
 AGE_EDGES = [18, 20, 25, 30, 35, 40, 45, 50, 55, 60, 65, 70]
 AGE_CODES = list(range(271, 283))
@@ -247,20 +263,44 @@ def hourly_rate_density(spark: SparkSession, root: str, points: int = 50) -> Dat
     return kernel_density(merged, "hourly_rate", ["employment_status"], points)
 
 
-def clean_workers(merged: DataFrame, rel_err: float = 0.0001) -> DataFrame:
-    """The modelling table from merged workers: zero-hours recode, mode fills,
-    median age and bands, hour bands, mean fills of measures, status labels and
-    hourly-rate outlier trimming."""
+def recode_attributes(merged: DataFrame) -> DataFrame:
+    """Zero-hours rules, codes with the same meaning made one, and missing codes filled:
+    sector and recruitment source with the most frequent value, others with their default."""
     df = recode_zero_hours(merged)
+    df = df.withColumns({c: F.when(F.col(c) == old, F.lit(new)).otherwise(F.col(c)).cast("int")
+                         for c, (old, new) in SAME_CODES.items()})
     df = fill_mode(df, ["workplace_sector", "source_of_recruitment"])
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(code)).cast("int") for c, code in DEFAULT_CODES.items()})
+
+
+def label_codes(df: DataFrame) -> DataFrame:
+    """Coded attributes as readable labels; codes without a label become NULL."""
+    return df.withColumns({c: decode(F.col(c).cast("int"), labels) for c, labels in CODE_LABELS.items()})
+
+
+def workforce_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Readable attributes of every merged worker, for reports and charts."""
+    return label_codes(recode_attributes(merge_snapshots(spark, root))).select(
+        "worker_id", *CODE_LABELS, "apprentice", "holds_scq")
+
+
+def clean_workers(merged: DataFrame, rel_err: float = 0.0001) -> DataFrame:
+    """The modelling table from merged workers.
+
+    Codes are recoded, filled and labelled.  The measures' unknown code -2
+    becomes NULL.  Workers outside the middle of the hourly rates drop out, as do
+    those without one, before any measure is filled with its mean; bands are
+    taken last, so every worker with hours has a band.
+    """
+    df = label_codes(recode_attributes(merged))
+    df = df.withColumns({c: F.when(F.col(c) != -2, F.col(c)) for c in NUMERIC_MEASURES})
+    df = trim_outliers(df, "hourly_rate", rel_err=rel_err)
     df = fill_median_age(df, rel_err)
-    df = df.withColumns({"age_gr": age_band("age"), "avghrs_gr": hours_band("avghrs"),
-                         "contrhrs_gr": hours_band("contrhrs")})
     means = df.agg(*[F.avg(c).alias(c) for c in NUMERIC_MEASURES if c != "age"]).first()
     df = df.withColumns({c: F.coalesce(F.col(c), F.lit(means[c])) for c in means.asDict()})
-    labels = F.create_map(*[x for k, v in STATUS_LABELS.items() for x in (F.lit(k), F.lit(v))])
-    df = df.withColumn("employment_label", F.element_at(labels, F.col("employment_status")))
-    return trim_outliers(df, "hourly_rate", rel_err=rel_err)
+    return df.withColumns({"age_gr": age_band("age"), "avghrs_gr": hours_band("avghrs"),
+                           "contrhrs_gr": hours_band("contrhrs"),
+                           "employment_label": decode("employment_status", STATUS_LABELS)})
 
 
 def clean_workforce(spark: SparkSession, root: str) -> DataFrame:
@@ -319,6 +359,26 @@ SELECT worker_id, CAST(zerohours AS INTEGER) AS zerohours,
        CAST(CASE WHEN zerohours = 1 THEN 3 ELSE contract_type END AS INTEGER) AS contract_type FROM z
 """
 
+def _label_sql(c: str) -> str:
+    cases = " ".join(f"WHEN {code} THEN '{label}'" for code, label in CODE_LABELS[c].items())
+    return f"CASE {c} {cases} END AS {c}"
+
+
+WORKFORCE_LABELS_SQL = f"""
+WITH m AS ({MERGE_SNAPSHOTS_SQL}),
+ws AS (SELECT workplace_sector AS v FROM m WHERE workplace_sector IS NOT NULL
+       GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1),
+coded AS (
+  SELECT worker_id, coalesce(workplace_sector, (SELECT v FROM ws)) AS workplace_sector, main_service, region,
+         main_job_role, coalesce(gender, 3) AS gender, eea_born,
+         coalesce(CASE WHEN disabled = -2 THEN 2 ELSE disabled END, 0) AS disabled,
+         coalesce(CASE WHEN zerohours = 1 THEN 3 ELSE contract_type END, 3) AS contract_type,
+         CAST(coalesce(CASE WHEN apprentice = 3 THEN 2 ELSE apprentice END, 2) AS INTEGER) AS apprentice,
+         CAST(coalesce(CASE WHEN holds_scq = 3 THEN 2 ELSE holds_scq END, 2) AS INTEGER) AS holds_scq
+  FROM m)
+SELECT worker_id, {", ".join(map(_label_sql, CODE_LABELS))}, apprentice, holds_scq FROM coded
+"""
+
 FILL_MODES_SQL = f"""
 WITH m AS ({MERGE_SNAPSHOTS_SQL}),
 ws AS (SELECT workplace_sector AS v FROM m WHERE workplace_sector IS NOT NULL
