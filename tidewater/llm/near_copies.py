@@ -28,6 +28,8 @@ BIN_BITS = 18
 #: A unique run weighs so much more than one that all documents have.  More would let a few
 #: changed words outweigh the text that copies share.
 SPREAD = 0.05
+#: Texts in clusters are marked in a bitmap of 2**26 bits (8 MB), so that few others are moved.
+MARK_BITS = 26
 #: Loose clusters are compared in blocks of so many texts or words at most.
 BLOCK_TEXTS, BLOCK_WORDS = 2048, 4_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -56,10 +58,14 @@ def word_runs(texts: list[list[str]], known: Remembered) -> tuple[np.ndarray, np
     whole = owner[:len(runs)] == owner[RUN - 1:]
     runs = ((runs ^ (runs >> np.uint64(29))) * ODD) >> np.uint64(32)
     keys = np.sort((owner[:len(runs)] << np.uint64(32) | runs)[whole])
+    return (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32), times_before(keys)
+
+
+def times_before(keys: np.ndarray) -> np.ndarray:
+    """How often each of the sorted keys stands before its place."""
     places = np.arange(len(keys))
-    new = np.append(True, keys[1:] != keys[:-1])
-    seen = places - np.maximum.accumulate(np.where(new, places, 0))
-    return (keys >> np.uint64(32)).astype(np.int64), keys.astype(np.uint32), seen
+    new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    return places - np.maximum.accumulate(np.where(new, places, 0))
 
 
 def split_words(text: str) -> list[str]:
@@ -128,7 +134,7 @@ class Sampler:
 
 
 def sign_documents(docs: DataFrame, weights) -> DataFrame:
-    """For each document with words: a key of its words, its draws and a hash of each band."""
+    """For each document with words: a key of its words, a byte of each draw and a hash of each band."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, sampler = word_hashes(), Sampler(weights.value)
         band = np.arange(1, BANDS + 1, dtype=np.uint64) * ODD
@@ -144,9 +150,9 @@ def sign_documents(docs: DataFrame, weights) -> DataFrame:
                 yield pd.DataFrame({
                     "id": batch["id"].iloc[start:end].to_numpy(), "words": [len(w) for w in words],
                     "key": [words_key(w) for w in words],
-                    "draws": list(draws.view(np.int32)), "bands": list(hashes.view(np.int64))})
+                    "draws": [row.tobytes() for row in draws.astype(np.uint8)], "bands": list(hashes.view(np.int64))})
 
-    return docs.mapInPandas(sign, "id long, words int, key binary, draws array<int>, bands array<long>").where("words > 0")
+    return docs.mapInPandas(sign, "id long, words int, key binary, draws binary, bands array<long>").where("words > 0")
 
 
 def loose_clusters(texts: DataFrame, alike: float = 0.5) -> DataFrame:
@@ -159,19 +165,25 @@ def loose_clusters(texts: DataFrame, alike: float = 0.5) -> DataFrame:
     groups = (banded.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("held"))
               .where("held > 1").drop("held"))
     ties = banded.join(groups, "band").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
-    mine, theirs = texts.select(F.col("id").alias("a"), F.col("draws").alias("x")), texts.select(
-        F.col("id").alias("b"), F.col("draws").alias("y"))
-    equal = F.aggregate(F.zip_with("x", "y", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    ties = ties.join(mine, "a").join(theirs, "b").where(equal >= int(alike * BANDS * ROWS))
+
+    @F.pandas_udf("double")
+    def agreement(one: pd.Series, two: pd.Series) -> pd.Series:
+        return pd.Series([np.mean(np.frombuffer(x, np.uint8) == np.frombuffer(y, np.uint8))
+                          for x, y in zip(one, two, strict=True)], dtype="float64")
+
+    mine = texts.select(F.col("id").alias("a"), F.col("draws").alias("x"))
+    theirs = texts.select(F.col("id").alias("b"), F.col("draws").alias("y"))
+    ties = ties.join(mine, "a").join(theirs, "b").where(agreement("x", "y") >= alike)
     return connect(ties.select("a", "b"))
 
 
 def similar(left: pd.DataFrame, right: pd.DataFrame, weights: np.ndarray, least: float) -> np.ndarray:
     """Which texts of two blocks have a weighted Jaccard similarity of at least ``least``."""
     def bags(block: pd.DataFrame):
-        items = np.concatenate(block["items"].to_list()).astype(np.uint64)
-        owner = np.repeat(np.arange(len(block)), block["items"].map(len))
-        own = weights[(items & np.uint64(0xFFFFFFFF)) >> np.uint64(32 - BIN_BITS)]
+        runs = np.concatenate(block["runs"].to_list()).view(np.uint32).astype(np.int64)
+        owner = np.repeat(np.arange(len(block)), block["runs"].map(len))
+        items = runs | times_before(owner << 32 | runs) << 32
+        own = weights[runs >> (32 - BIN_BITS)]
         return items, owner, own, np.bincount(owner, own, len(block))
 
     one = bags(left)
@@ -201,29 +213,49 @@ def similar(left: pd.DataFrame, right: pd.DataFrame, weights: np.ndarray, least:
     return linked
 
 
-def compare_clusters(docs: DataFrame, clusters: DataFrame, weights, least: float) -> DataFrame:
-    """Links and groups within clusters, from ``id``, ``key``, ``cluster``, ``copies`` and ``words``."""
+def place_mark() -> F.Column:
+    return F.pmod(F.xxhash64("id"), F.lit(1 << MARK_BITS))
+
+
+def marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap of hashed ids: of fixed size, so more ids make it less selective, never wrong."""
+    number = place_mark() + 1  # the bitmap functions count from 1
+    parts = ids.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).collect()
+    out = np.zeros((1 << (MARK_BITS - 15), 4096), np.uint8)
+    for row in parts:
+        out[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def bags_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Key and sorted runs of the documents in ``ids`` and a few others, worked out where the texts are."""
+    bitmap = docs.sparkSession.sparkContext.broadcast(marked(ids))
+
     def bag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = word_hashes()
         for batch in batches:
+            place = batch["place"].to_numpy()
+            batch = batch[bitmap.value[place >> 3] >> (place & 7) & 1 == 1]
             texts = batch["text"].tolist()
             for start, end in chunks(texts):
                 words = [split_words(t) for t in texts[start:end]]
-                owner, runs, seen = word_runs(words, known)
-                meant = [words_key(w) == key for w, key in zip(words, batch["key"].iloc[start:end], strict=True)]
-                items = runs.astype(np.int64) + (seen << 32)
+                owner, runs, _ = word_runs(words, known)
                 ends = np.searchsorted(owner, np.arange(end - start + 1))
-                bags = batch.iloc[start:end].drop(columns=["text", "key"]).assign(
-                    items=[items[a:b] for a, b in zip(ends, ends[1:], strict=False)])
-                yield bags[meant]
+                yield pd.DataFrame({"id": batch["id"].iloc[start:end].to_numpy(), "key": [words_key(w) for w in words],
+                                    "runs": [runs[a:b].view(np.int32) for a, b in zip(ends, ends[1:], strict=False)]})
+
+    return docs.withColumn("place", place_mark()).mapInPandas(bag, "id long, key binary, runs array<int>")
 
+
+def compare_clusters(docs: DataFrame, clusters: DataFrame, weights, least: float) -> DataFrame:
+    """Links and groups within clusters, from ``id``, ``key``, ``cluster``, ``copies`` and ``words``."""
     size = clusters.groupBy("cluster").agg(F.count("*").alias("held"), F.sum("words").alias("all_words"))
     blocks = F.ceil(F.greatest(F.col("held") / BLOCK_TEXTS, F.col("all_words") / BLOCK_WORDS)).cast("int")
     packs = max(1, clusters.count() // BLOCK_TEXTS)
     placed = clusters.join(size.select("cluster", blocks.alias("blocks")), "cluster").select(
         "id", "key", "copies", "cluster", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
-    members = docs.join(placed, "id").mapInPandas(
-        bag, "id long, copies long, cluster long, blocks int, block int, items array<long>")
+    members = bags_of(docs, clusters).join(placed, ["id", "key"]).drop("key")
     tiled = (members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other"),
                            "pack": F.when(F.col("blocks") > 1, F.col("cluster"))
