@@ -15,7 +15,8 @@ def data_root(scale: str = "sf0.01") -> str:
 def spark():
     ckpt = tempfile.mkdtemp(prefix="tidewater-test-ckpt-")
     session = build_session("local[*]", 8, "tidewater-tests",
-                            {"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g"})
+                            {"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g",
+                             "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tidewater-test-tables-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -115,3 +115,39 @@ def test_density_without_spread(spark):
     h = np.std([1, 4, 4], ddof=1) * 3 ** -0.2
     first = next(r.density for r in rows if r.g == 3 and r.point == 1)
     assert abs(first - np.mean([np.exp(-((1 - v) / h) ** 2 / 2) for v in (1, 4, 4)]) / h / np.sqrt(2 * np.pi)) < 1e-12
+
+
+def test_orders_and_unions(spark):
+    from tidewater.operators import ordering as O
+
+    df = spark.createDataFrame([(2, "b"), (1, "a"), (3, "b"), (1, "a")], "n int, c string")
+    assert [r.n for r in O.sort_rows(df, [F.desc("n"), "c"]).collect()] == [3, 2, 1, 1]
+    assert [r.n for r in O.first_n(df, 2, ["n"]).collect()] == [1, 1]
+    assert O.union_distinct(df, df).count() == 3 and O.union_all(df, df).count() == 8
+    numbered = O.assign_ids(df, "c", "id", start=5)
+    assert {(r.c, r.id) for r in numbered.collect()} == {("a", 5), ("b", 6)}
+    assert O.assign_ids(numbered, "c", "id") is numbered
+    days = spark.createDataFrame([(dt.date(2024, 6, d),) for d in (1, 14, 16, 30)], "d date")
+    assert [r.d.day for r in O.sort_by_proximity(days, "d", "2024-06-15").collect()] == [16, 14, 1, 30]
+
+
+def test_date_and_vector_helpers(spark):
+    from tidewater.functions import scalar as S
+
+    df = spark.createDataFrame([("29-02-2024", "30-02-2024", [0.1, 0.7, 0.2])], "a string, b string, v array<double>")
+    day = S.parse_date("a", "dd-MM-yyyy")
+    r = df.select(day.alias("a"), S.parse_date("b", "dd-MM-yyyy").alias("b"), S.vector_argmax("v").alias("top"),
+                  S.completed_years(F.lit("2000-03-01").cast("date"), day).alias("age"),
+                  *[c.alias(name) for name, c in S.date_parts(day).items()]).first()
+    assert (r.a, r.b, r.top, r.age) == (dt.date(2024, 2, 29), None, 1, 23)
+    assert (r.year, r.month, r.month_name) == (2024, 2, "February")
+
+
+def test_catalog_tables_and_views(spark):
+    from tidewater.sources import tables as S
+
+    df = spark.createDataFrame([(1,), (2,)], "n int")
+    name = S.save_as_table(df, "kept_rows", database="tidewater_test")
+    assert S.scan_table(spark, name).count() == 2
+    S.sql_view(df, "listed_rows")
+    assert "listed_rows" in S.list_views(spark) and "kept_rows" not in S.list_views(spark)

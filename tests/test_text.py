@@ -131,3 +131,32 @@ def test_review_queries(spark, root):
 def test_terms_expression(spark):
     df = spark.createDataFrame([(["isn't", "a", "bb", "c_d"],)], "t array<string>")
     assert df.select(terms(F.col("t")).alias("x")).first().x == ["isn", "bb", "c_d"]
+
+
+def test_aspects_by_hand(spark, root):
+    con = duck(root)
+    lexicon = dict(con.execute("SELECT lower(word), avg(valence) FROM sentiment_lexicon GROUP BY 1 HAVING avg(valence) IS NOT NULL").fetchall())
+    want = {}
+    for i, body, *ratings in con.execute("SELECT review_id, review_body, seat_comfort, cabin_staff_service, food_beverages, "
+                                         "wifi_connectivity FROM reviews").fetchall():
+        words = [w.lower() for w in re.findall("[a-zA-Z0-9']+", body or "")]
+        values = {p: lexicon[w] * (-0.74 if {"not", "no", "never"} & set(words[max(0, p - 3):p]) else 1)
+                  for p, w in enumerate(words) if w in lexicon}
+        for aspect, rating in zip(["seat", "staff", "food", "wifi"], ratings):
+            spots = [p for p, w in enumerate(words) if w == aspect or (aspect, w) == ("seat", "seats")]
+            near = [v for p, v in values.items() if any(abs(p - s) <= 5 for s in spots)]
+            if spots:
+                want[i, aspect] = (len(spots), len(near), sum(near) / len(near) if near else None, rating)
+    got = {(r.review_id, r.aspect): tuple(r)[2:] for r in R.review_aspect_sentiment(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for key, row in got.items():
+        assert row == pytest.approx(want[key])
+
+
+def test_sentiment_with_a_lexicon_table(spark):
+    # made-up reviews and ratings; "Good" is entered twice
+    df = spark.createDataFrame([(1, "This is good food"), (2, "plain"), (3, None)], "review_id int, review_body string")
+    lexicon = spark.createDataFrame([("Good", 1.0), ("good", 2.8), ("bad", None)], "word string, valence double")
+    rows = score_sentiment(R.with_valences(df, lexicon), "review_body", F.col("valences")).orderBy("review_id").collect()
+    by_map = score_sentiment(df, "review_body", {"good": 1.9}).orderBy("review_id").collect()
+    assert [r.compound for r in rows] == [r.compound for r in by_map] and rows[0].compound > 0

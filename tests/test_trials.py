@@ -59,6 +59,7 @@ def test_exclude_in_null_aware(spark):
 
 @pytest.mark.parametrize("scale", ["root", "odd_root"])
 @pytest.mark.parametrize("fn,sql", [(T.current_studies, T.CURRENT_STUDIES_SQL),
+                                    (T.sponsor_penalties, T.SPONSOR_PENALTIES_SQL),
                                     (T.condition_sponsor_trends, T.CONDITION_SPONSOR_TRENDS_SQL)])
 def test_study_history_matches_sql(spark, request, scale, fn, sql):
     folder = request.getfixturevalue(scale)

@@ -82,3 +82,18 @@ def test_hierarchy_laws(spark, root):
 def test_equal_vectors_are_not_split(spark):
     same = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(4)], "vec_id long, embedding array<double>")
     assert V.split_in_two(same, "embedding") is None and V.split_in_two(same.limit(0), "embedding") is None
+
+
+def test_network_learns_separable_classes(spark):
+    from tidewater.operators import network
+
+    draw = np.random.default_rng(6)
+    # invented points; 70% belong to class 0
+    y = (np.arange(400) % 10 >= 7).astype(int)
+    x = draw.normal(size=(400, 4)) + 4 * y[:, None]
+    rows = [(a.tolist(), int(b), "validation" if i % 4 == 0 else "train") for i, (a, b) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "x array<double>, y int, split string")
+    net, history = network.train(df, 4, 9, 2, [(60, 0.05)])
+    assert len(history) == 60 and history[-1][3]["validation"][0] > 0.95
+    last = network.epoch_sums(df, net, {}, 2)["train"]
+    assert history[-1][3]["train"][1] == pytest.approx(last["loss"] / last["n"])

@@ -100,13 +100,6 @@ def t_two_sided_p(t: float, df: float) -> float:
     return betainc(df / 2.0, 0.5, df / (df + t * t))
 
 
-def f_sf(f: float, d1: float, d2: float) -> float:
-    """Upper tail of the F distribution."""
-    if f <= 0:
-        return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
-
-
 # Shapiro-Wilk coefficients and p-value, after Royston's 1992 approximation
 # (polynomial coefficients as published in the AS R94 algorithm).
 _SW_C1 = [0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056]

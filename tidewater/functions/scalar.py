@@ -135,10 +135,3 @@ def vector_argmax(arr: ColumnLike) -> Column:
     """Index of the largest element of an array column (0-based)."""
     a = _c(arr)
     return (F.array_position(a, F.array_max(a)) - 1).cast("int")
-
-
-def split_explode(df: DataFrame, col: str, sep: str, out: str) -> DataFrame:
-    """One row per list item; a NULL list gives no row; empty items are kept."""
-    import re
-
-    return df.withColumn(out, F.explode(F.split(F.col(col), re.escape(sep), -1)))

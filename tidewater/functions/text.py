@@ -209,11 +209,11 @@ BANG_BOOST = 0.292
 NORMALISER = 15.0
 
 
-def _token_tables(df: DataFrame, text: str, lexicon: dict[str, float] | None) -> DataFrame:
+def _token_tables(df: DataFrame, text: str, lexicon: dict[str, float] | Column | None) -> DataFrame:
     """Per-token lookups done once: lower-cased tokens, lexicon valence,
     intensifier shift and negation flag, each an array aligned with the tokens."""
-    lex = lexicon or DEFAULT_LEXICON
-    lex_map = F.create_map(*[x for k, v in lex.items() for x in (F.lit(k), F.lit(float(v)))])
+    lex_map = lexicon if isinstance(lexicon, Column) else F.create_map(
+        *[x for k, v in (lexicon or DEFAULT_LEXICON).items() for x in (F.lit(k), F.lit(float(v)))])
     boost_map = F.create_map(*([x for w in BOOST_UP for x in (F.lit(w), F.lit(BOOST))]
                                + [x for w in BOOST_DOWN for x in (F.lit(w), F.lit(-BOOST))]))
     negs = F.array(*[F.lit(w) for w in NEGATIONS])
@@ -223,7 +223,7 @@ def _token_tables(df: DataFrame, text: str, lexicon: dict[str, float] | None) ->
         "_mixed": F.coalesce(t.rlike("[a-z]") & t.rlike("[A-Z]"), F.lit(False))})
     step = step.withColumn("_low", F.transform("_raw", F.lower))
     return step.withColumns({
-        "_base": F.transform("_low", lambda w: F.coalesce(F.element_at(lex_map, w), F.lit(0.0))),
+        "_base": F.transform("_low", lambda w: F.coalesce(F.try_element_at(lex_map, w), F.lit(0.0))),
         "_boost": F.transform("_low", lambda w: F.coalesce(F.element_at(boost_map, w), F.lit(0.0))),
         "_isneg": F.transform("_low", lambda w: F.array_contains(negs, w) | w.endswith("n't")),
         "_but": F.array_position("_low", "but")})
@@ -258,9 +258,12 @@ def _valences() -> Column:
     return F.transform(F.col("_raw"), valence)
 
 
-def score_sentiment(df: DataFrame, text: str, lexicon: dict[str, float] | None = None) -> DataFrame:
+def score_sentiment(df: DataFrame, text: str, lexicon: dict[str, float] | Column | None = None) -> DataFrame:
     """Add ``neg``, ``neu``, ``pos`` and ``compound`` scores of column ``text``.
 
+    ``lexicon`` gives words their valence: a dictionary, or a map column that needs
+    to hold only the words of its own row, so a lexicon table can be of any size.
+
     Exclamation marks add emphasis (at most four); compound is the emphasised
     sum normalised to [-1, 1].  Each intermediate is its own projection, so
     the per-token valence array is computed once per row.

@@ -114,7 +114,8 @@ def train(data: DataFrame, n_in: int, hidden: int, n_out: int, stages: list[tupl
     """Full-batch training over ``stages`` of (epochs, learning rate).
 
     Returns the network and one history row per epoch with loss and accuracy
-    of every split, measured at the weights the epoch started from.
+    of every split, measured at the weights that the epoch ended with: the pass
+    that gives one epoch's gradient also measures the epoch before.
     """
     weights = weights or {}
     net = Network.init(n_in, hidden, n_out, seed)
@@ -125,15 +126,16 @@ def train(data: DataFrame, n_in: int, hidden: int, n_out: int, stages: list[tupl
     parts = max(1, -(-n_rows // rows_per_task))
     data = (data.coalesce(parts) if parts < data.rdd.getNumPartitions() else data).persist()
     history = []
+    sums = epoch_sums(data, net, weights, n_out)
     for stage, (epochs, rate) in enumerate(stages, start=1):
         for epoch in range(1, epochs + 1):
-            sums = epoch_sums(data, net, weights, n_out)
             tr = sums.get(train_split)
             if tr is None or tr["wsum"] == 0:
                 break
+            adam_step(net, tr["grad"] / tr["wsum"], rate)
+            sums = epoch_sums(data, net, weights, n_out)
             history.append((stage, epoch, rate, {k: (v["correct"] / v["n"], v["loss"] / v["n"])
                                                  for k, v in sums.items()}))
-            adam_step(net, tr["grad"] / tr["wsum"], rate)
     data.unpersist()
     return net, history
 

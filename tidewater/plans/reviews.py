@@ -1,7 +1,7 @@
 """Airline passenger reviews: sentiment scores and rating summaries.
 
-Sentiment is computed per review as array arithmetic inside one projection
-(no shuffle); per-reviewer rates are a single grouped aggregate.
+The lexicon is a table: its valences are joined to the words that reviews use.
+The rules then run per review as array arithmetic inside one projection.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import score_sentiment
+from tidewater.functions.text import score_sentiment, tokenize
 from tidewater.operators.stats import describe
 from tidewater.sources.tables import read_table
 
@@ -21,17 +21,74 @@ def reviews(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "reviews")
 
 
-def score_reviews(df: DataFrame, text: str = "review_body") -> DataFrame:
-    return score_sentiment(df, text)
+def word_valences(lexicon: DataFrame) -> DataFrame:
+    """One valence for each lower-case ``word``: the mean of its rated entries."""
+    return (lexicon.filter(F.col("word").isNotNull()).groupBy(F.lower("word").alias("word"))
+            .agg(F.avg("valence").alias("valence")).filter(F.col("valence").isNotNull()))
+
+
+def with_valences(df: DataFrame, lexicon: DataFrame, text: str = "review_body") -> DataFrame:
+    """Add the map ``valences``: each review's own words that the lexicon rates."""
+    words = df.select("review_id", F.explode(F.transform(tokenize(F.col(text)), F.lower)).alias("word")).distinct()
+    rated = words.join(word_valences(lexicon), "word").groupBy("review_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "valence"))).alias("valences"))
+    return df.join(rated, "review_id", "left")
+
+
+def scored_reviews(spark: SparkSession, root: str) -> DataFrame:
+    rated = with_valences(reviews(spark, root), read_table(spark, root, "sentiment_lexicon"))
+    return score_sentiment(rated, "review_body", F.col("valences")).drop("valences")
 
 
 def review_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    return score_reviews(reviews(spark, root)).select("review_id", "neg", "neu", "pos", "compound")
+    return scored_reviews(spark, root).select("review_id", "neg", "neu", "pos", "compound")
+
+
+# Aspects, other words for them, and the rating that belongs to each.
+ASPECTS = {"seat": (["seat", "seats"], "seat_comfort"), "staff": (["staff"], "cabin_staff_service"),
+           "food": (["food"], "food_beverages"), "wifi": (["wifi"], "wifi_connectivity")}
+ASPECT_REACH = 5
+
+
+def aspect_sentiment(rated: DataFrame, text: str = "review_body") -> DataFrame:
+    """Mean valence of the words around each aspect that a review mentions.
+
+    A word counts once however many mentions are near; a negation among the
+    three words before it turns its valence round.
+    """
+    words = rated.withColumn("words", F.transform(tokenize(F.col(text)), F.lower))
+
+    def valence(word, i):
+        before = F.slice("words", F.greatest(i - 3, F.lit(0)) + 1, F.least(i, F.lit(3)))
+        turned = F.exists(before, lambda w: w.isin("not", "no", "never"))
+        return F.try_element_at("valences", word) * F.when(turned, F.lit(-0.74)).otherwise(F.lit(1.0))
+
+    values = words.withColumn("scored", F.filter(
+        F.transform("words", lambda w, i: F.struct(i.alias("i"), valence(w, i).alias("v"))), lambda x: x["v"].isNotNull()))
+
+    def spots(names: list[str]):
+        return F.filter(F.transform("words", lambda w, i: F.when(w.isin(names), i)), lambda i: i.isNotNull())
+
+    aspects = F.explode(F.array(*[F.struct(
+        F.lit(name).alias("aspect"), F.col(rating).cast("double").alias("rating"), spots(names).alias("spots"))
+        for name, (names, rating) in ASPECTS.items()])).alias("a")
+    near = F.filter("scored", lambda x: F.exists("spots", lambda s: F.abs(s - x["i"]) <= ASPECT_REACH))
+    total = F.aggregate("near", F.lit(0.0), lambda a, x: a + x["v"])
+    return (values.select("review_id", "scored", aspects).select("review_id", "scored", "a.*")
+            .filter(F.size("spots") > 0).withColumn("near", near)
+            .select("review_id", "aspect", F.size("spots").cast("bigint").alias("n_mentions"),
+                    F.size("near").cast("bigint").alias("n_scored"),
+                    F.when(F.size("near") > 0, total / F.size("near")).alias("sentiment"), "rating"))
+
+
+def review_aspect_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """What reviews say about seats, staff, food and wifi, beside their ratings."""
+    return aspect_sentiment(with_valences(reviews(spark, root), read_table(spark, root, "sentiment_lexicon")))
 
 
 def negative_review_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per reviewer: reviews, reviews with compound at most zero, and their percent."""
-    scored = score_reviews(reviews(spark, root))
+    scored = scored_reviews(spark, root)
     g = scored.groupBy("reviewer_name").agg(F.count(F.lit(1)).alias("n_reviews"),
                                             F.count_if(F.col("compound") <= 0).alias("n_negative"))
     return g.withColumn("percent", F.round(F.col("n_negative") / F.col("n_reviews") * 100, 2)).orderBy(
@@ -40,7 +97,7 @@ def negative_review_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def split_reviews_by_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Reviews with a non-empty header, marked positive (compound > 0) or negative."""
-    scored = score_reviews(reviews(spark, root)).filter(
+    scored = scored_reviews(spark, root).filter(
         F.col("review_header").isNotNull() & (F.trim(F.col("review_header")) != ""))
     return scored.select("review_id", "review_header", "compound",
                          F.when(F.col("compound") > 0, F.lit("positive")).otherwise(F.lit("negative"))

@@ -15,7 +15,7 @@ from tidewater.functions.scalar import (empty_to_null, parse_flexible_date, stri
                                         strip_trailing)
 from tidewater.operators.ordering import top_k, top_k_per_group
 from tidewater.session import stable
-from tidewater.sources.tables import read_table, write_table
+from tidewater.sources.tables import list_views, read_table, run_sql, sql_view, write_table
 
 # Field names of a trial export line, in file order.
 TRIAL_FIELDS = ["id", "study_title", "acronym", "status", "conditions", "interventions", "sponsor",
@@ -362,3 +362,54 @@ counts AS (SELECT condition, start_year, count(DISTINCT id) AS n_studies, count(
 SELECT a.*, CASE WHEN a.start_year IS NOT NULL THEN a.n_studies - coalesce(b.n_studies, 0) END AS change
 FROM counts a LEFT JOIN counts b ON a.condition = b.condition AND a.start_year = b.start_year + 1
 """
+
+
+SPONSOR_PENALTIES = r"""
+WITH named AS (
+  SELECT sponsor, explode(transform(sequence(1, size(split(sponsor, ' ', -1))),
+                                    n -> array_join(slice(split(sponsor, ' ', -1), 1, n), ' '))) AS parent_company
+  FROM (SELECT DISTINCT sponsor FROM {studies} WHERE sponsor IS NOT NULL)),
+parents AS (
+  SELECT parent_company, count(*) AS n_penalties,
+         sum(CAST(replace(regexp_extract(penalty_amount, '^[$]([0-9,]+([.][0-9]+)?)$', 1), ',', '') AS DECIMAL(20, 2))
+             ) FILTER (WHERE penalty_amount RLIKE '^[$][0-9,]*[0-9][0-9,]*([.][0-9]+)?$') AS total_penalty
+  FROM (SELECT DISTINCT * FROM {penalties}) WHERE parent_company <> '' GROUP BY parent_company),
+owned AS (
+  SELECT sponsor, max_by(parent_company, length(parent_company)) AS parent_company
+  FROM named JOIN parents USING (parent_company) GROUP BY sponsor),
+sponsored AS (
+  SELECT parent_company, count(DISTINCT sponsor) AS n_sponsors, count(DISTINCT id) AS n_studies
+  FROM {studies} JOIN owned USING (sponsor) GROUP BY parent_company)
+SELECT parent_company, n_sponsors, n_studies, n_penalties, CAST(total_penalty AS DECIMAL(20, 2)) AS total_penalty
+FROM sponsored JOIN parents USING (parent_company)
+"""
+
+
+def sponsor_penalties(spark: SparkSession, root: str) -> DataFrame:
+    """Penalised parent companies that sponsor trials themselves or through a unit named after them.
+
+    A sponsor's leading words are its possible parents, so the names meet in an
+    equality join; the longest name wins.
+    """
+    views = {"studies": sql_view(clean_trials(spark, root).select("id", "sponsor"), "trial_studies"),
+             "penalties": sql_view(read_table(spark, root, "company_penalties"), "trial_penalties")}
+    missing = set(views.values()) - set(list_views(spark))
+    if missing:
+        raise RuntimeError(f"views not registered: {missing}")
+    return run_sql(spark, SPONSOR_PENALTIES.format(**views))
+
+
+SPONSOR_PENALTIES_SQL = f"""
+WITH studies AS ({CLEAN_TRIALS_SQL}),
+parents AS (
+  SELECT parent_company, count(*) AS n_penalties,
+         sum(TRY_CAST(replace(substr(penalty_amount, 2), ',', '') AS DECIMAL(20, 2))) FILTER (penalty_amount LIKE '$%') AS total
+  FROM (SELECT DISTINCT * FROM company_penalties) WHERE parent_company <> '' GROUP BY parent_company),
+owned AS (
+  SELECT sponsor, arg_max(parent_company, length(parent_company)) AS parent_company
+  FROM (SELECT DISTINCT sponsor FROM studies WHERE sponsor IS NOT NULL)
+  JOIN parents ON sponsor = parent_company OR starts_with(sponsor, parent_company || ' ') GROUP BY sponsor)
+SELECT parent_company, count(DISTINCT sponsor) AS n_sponsors, count(DISTINCT id) AS n_studies,
+       any_value(n_penalties) AS n_penalties, CAST(any_value(total) AS DECIMAL(20, 2)) AS total_penalty
+FROM studies JOIN owned USING (sponsor) JOIN parents USING (parent_company) GROUP BY parent_company
+"""

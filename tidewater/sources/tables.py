@@ -32,6 +32,11 @@ def sql_view(df: DataFrame, name: str) -> str:
     return name
 
 
+def list_views(spark: SparkSession) -> list[str]:
+    """Names of the temporary views registered in this session."""
+    return sorted(t.name for t in spark.catalog.listTables() if t.isTemporary)
+
+
 def run_sql(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
     """Run SQL over registered views; ``args`` binds named parameters (``:name``)
     as literals, so values are never pasted into the text."""
