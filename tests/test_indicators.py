@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from oracle import assert_same, duck
 
+from tidewater.functions.arima import Arima, fit_arima
 from tidewater.functions.distributions import norm_ppf, shapiro_wilk, t_two_sided_p
 from tidewater.plans import indicators as I
 
@@ -71,7 +72,10 @@ def test_distribution_helpers():
 def test_normality_and_forecast_shapes(spark, root):
     norm = I.indicator_normality(spark, root).collect()
     assert all(r.w is None or 0 < r.w <= 1 + 1e-12 for r in norm)
-    fc = I.forecast_indicators(spark, root).collect()
+    every = I.forecast_indicators(spark, root).collect()
+    assert {r.country_code for r in every} == {r.country_code for r in I.panel(spark, root).collect()}
+    assert all((r.forecast is None) == (r.reason is not None) for r in every)
+    fc = [r for r in every if r.reason is None]
     assert fc and all(r.lo95 <= r.lo80 <= r.forecast <= r.hi80 <= r.hi95 for r in fc)
     assert not any(math.isnan(r.forecast) for r in fc)
 
@@ -101,3 +105,40 @@ def test_grid_adds_up(spark, root):
     assert sum(abs(r.n - want[r.x_bin - 1, r.y_bin - 1]) for r in rows) <= 2  # rounding at inner bounds
     assert all(np.allclose([r.x_lo, r.x_hi, r.y_lo, r.y_hi], [*x[r.x_bin - 1:r.x_bin + 1], *y[r.y_bin - 1:r.y_bin + 1]])
                for r in rows)
+
+
+@pytest.mark.parametrize("ar,ma,d", [([0.8], [], 0), ([], [0.8], 0), ([0.7], [], 1)])
+def test_simulated_series_are_recognised(ar, ma, d):
+    draw, hits = np.random.default_rng(9), 0
+    for _ in range(10):
+        e, z = draw.normal(size=400), np.zeros(400)
+        for t in range(1, 400):
+            z[t] = e[t] + sum(a * z[t - 1] for a in ar) + sum(b * e[t - 1] for b in ma)
+        model = fit_arima(np.cumsum(z[100:]) if d else z[100:])
+        near = [*ar, *ma][0]
+        hits += (model.p, model.d, model.q) == (len(ar), d, len(ma)) and abs(model.values[1] - near) < 0.15
+    assert hits >= 5
+
+
+def test_forecasts_of_known_models():
+    walk = Arima(np.array([1.0, 3.0, 2.0, 4.0]), 0, 1, 0, np.array([1.0]), 4.0)
+    level, sd = walk.forecast(3)
+    assert np.allclose(level, [5, 6, 7]) and np.allclose(sd, 2 * np.sqrt([1, 2, 3]))
+    fading = Arima(np.array([0.0, 0.0, 8.0]), 1, 0, 0, np.array([0.0, 0.5]), 1.0)
+    level, sd = fading.forecast(2)
+    assert np.allclose(level, [4, 2]) and np.allclose(sd, np.sqrt([1, 1.25]))
+    assert fit_arima(np.arange(4.0)) is None
+
+
+def test_backtest_covers_every_country(spark, odd_root):
+    rows = I.backtest_forecasts(spark, odd_root).collect()
+    data = I.panel(spark, odd_root).toPandas()
+    assert len(rows) == 2 * data["country_code"].nunique()
+    for r in rows:
+        known = data[(data["country_code"] == r.country_code) & data["gdp_growth_percent"].notna()].sort_values("year")
+        if len(known) < 3:
+            assert r.year is None and r.reason
+            continue
+        assert (r.year, r.actual) == tuple(known.iloc[r.step - 3][["year", "gdp_growth_percent"]])
+        assert r.naive == known["gdp_growth_percent"].iloc[-3]
+        assert (r.reason is None) == (r.forecast is not None) and (r.reason or r.lower <= r.forecast <= r.upper)

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.arima import fit_arima
 from tidewater.functions.distributions import shapiro_wilk, t_two_sided_p
 from tidewater.functions.scalar import cube_root, safe_log, safe_sqrt
 from tidewater.operators.ordering import running_sums
@@ -281,92 +282,67 @@ def indicator_normality(spark: SparkSession, root: str) -> DataFrame:
 Z80, Z95 = 1.2815515655446004, 1.959963984540054
 
 
-def _fit_ar(y: np.ndarray, p: int):
-    """Conditional least squares AR(p) with intercept: (coefs, sigma2, n_eff)."""
-    n = len(y)
-    if n - p < p + 2:
-        return None
-    X = np.column_stack([np.ones(n - p)] + [y[p - i - 1:n - i - 1] for i in range(p)]) if p else np.ones((n, 1))
-    target = y[p:]
-    coef, *_ = np.linalg.lstsq(X, target, rcond=None)
-    resid = target - X @ coef
-    sigma2 = float(resid @ resid / len(target))
-    return coef, max(sigma2, 1e-12), len(target)
-
-
-def _forecast_series(y: np.ndarray, h: int):
-    """Pick d in {0, 1} and p in {0, 1, 2} by AICc; a random walk when too short."""
-    best = None
-    for d in (0, 1):
-        z = np.diff(y, d) if d else y
-        for p in (0, 1, 2):
-            fit = _fit_ar(z, p)
-            if fit is None:
-                continue
-            coef, s2, m = fit
-            k = p + 2
-            if m - k - 1 <= 0:
-                continue
-            aicc = m * math.log(s2) + 2 * k + 2 * k * (k + 1) / (m - k - 1)
-            if best is None or aicc < best[0]:
-                best = (aicc, d, p, coef, s2)
-    if best is None:
-        d, p, coef = 1, 0, np.array([0.0])
-        steps = np.diff(y) if len(y) > 1 else np.array([0.0])
-        s2 = float(np.mean(steps ** 2)) if len(steps) else 0.0
-    else:
-        _, d, p, coef, s2 = best
-    z = list(np.diff(y, d) if d else y)
-    preds = []
-    for _ in range(h):
-        nxt = coef[0] + sum(coef[i + 1] * z[-i - 1] for i in range(p))
-        z.append(nxt)
-        preds.append(nxt)
-    # psi weights of the ARMA part, integrated once when d = 1
-    psi = [1.0]
-    for j in range(1, h):
-        psi.append(sum(coef[i + 1] * psi[j - i - 1] for i in range(p) if j - i - 1 >= 0))
-    if d:
-        psi = list(np.cumsum(psi))
-        level = y[-1] + np.cumsum(preds)
-    else:
-        level = np.array(preds)
-    var = s2 * np.cumsum(np.square(psi))
-    return level, np.sqrt(var), f"ARIMA({p},{d},0)"
+TOO_SHORT = "fewer than five values"
 
 
 def _forecast_group(pdf: pd.DataFrame, h: int = 5) -> pd.DataFrame:
-    pdf = pdf.sort_values("year")
-    known = pdf.dropna(subset=["value"])
-    code = pdf["country_code"].iloc[0]
-    if len(known) < 2:
-        return pd.DataFrame(columns=["country_code", "step", "year", "model", "forecast", "lo80", "hi80",
-                                     "lo95", "hi95"])
-    y = known["value"].to_numpy(dtype=float)
-    level, sd, model = _forecast_series(y, h)
-    last_year = int(known["year"].iloc[-1])
-    return pd.DataFrame({"country_code": code, "step": np.arange(1, h + 1), "year": last_year + np.arange(1, h + 1),
-                         "model": model, "forecast": level, "lo80": level - Z80 * sd, "hi80": level + Z80 * sd,
-                         "lo95": level - Z95 * sd, "hi95": level + Z95 * sd})
+    known = pdf.dropna(subset=["value"]).sort_values("year")
+    steps = np.arange(1, h + 1)
+    rows = pd.DataFrame({"country_code": pdf["country_code"].iloc[0], "step": steps})
+    rows["year"] = known["year"].iloc[-1] + steps if len(known) else None
+    model = fit_arima(known["value"].to_numpy(dtype=float))
+    if model is None:
+        return rows.assign(model=None, forecast=None, lo80=None, hi80=None, lo95=None, hi95=None, reason=TOO_SHORT)
+    level, sd = model.forecast(h)
+    return rows.assign(model=f"ARIMA({model.p},{model.d},{model.q})", forecast=level, lo80=level - Z80 * sd,
+                       hi80=level + Z80 * sd, lo95=level - Z95 * sd, hi95=level + Z95 * sd, reason=None)
 
 
 def forecast_arima(df: DataFrame, by: str, t: str, y: str, h: int = 5) -> DataFrame:
     """Automatic non-seasonal ARIMA per series with 80% and 95% bounds.
 
     Each country's series is one grouped pandas call; the panel is spread
-    over tasks by country.
+    over tasks by country.  Series that are too short say so in ``reason``.
     """
     data = df.select(F.col(by).alias("country_code"), F.col(t).alias("year"), F.col(y).cast("double").alias("value"))
     return data.groupBy("country_code").applyInPandas(
         lambda pdf: _forecast_group(pdf, h),
         "country_code string, step int, year int, model string, forecast double, lo80 double, hi80 double, "
-        "lo95 double, hi95 double")
+        "lo95 double, hi95 double, reason string")
 
 
 def forecast_indicators(spark: SparkSession, root: str, h: int = 5) -> DataFrame:
     return forecast_arima(interpolate_indicators(spark, root), "country_code", "year", "gdp_growth_percent", h)
 
 
+def _backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    known = pdf.dropna(subset=["value"]).sort_values("year")
+    rows = pd.DataFrame({"country_code": [pdf["country_code"].iloc[0]] * 2, "step": [1, 2]})
+    none = dict.fromkeys(["forecast", "lower", "upper", "p", "d", "q"])
+    if len(known) < 3:
+        return rows.assign(year=None, actual=None, naive=None, **none, reason=TOO_SHORT)
+    early, held = known.iloc[:-2], known.iloc[-2:]
+    rows = rows.assign(year=held["year"].to_numpy(), actual=held["value"].to_numpy(), naive=early["value"].iloc[-1])
+    # gaps between earlier known years lie on the line between them
+    between = pdf["year"][(pdf["year"] >= early["year"].min()) & (pdf["year"] <= early["year"].max())].sort_values()
+    model = fit_arima(np.interp(between, early["year"], early["value"]))
+    if model is None:
+        return rows.assign(**none, reason=TOO_SHORT)
+    ahead = (held["year"] - early["year"].iloc[-1]).to_numpy(dtype=int)
+    level, sd = (x[ahead - 1] for x in model.forecast(ahead.max()))
+    return rows.assign(forecast=level, lower=level - Z95 * sd, upper=level + Z95 * sd, p=model.p, d=model.d, q=model.q,
+                       reason=None)
+
+
+def backtest_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of each country's last two known years from the years before, beside the truth."""
+    data = panel(spark, root).select("country_code", "year", F.col("gdp_growth_percent").cast("double").alias("value"))
+    return data.groupBy("country_code").applyInPandas(
+        _backtest_group, "country_code string, step int, year int, actual double, naive double, forecast double, "
+                         "lower double, upper double, p int, d int, q int, reason string").select(
+        "country_code", "step", "year", "actual", "naive", "forecast", "lower", "upper", "p", "d", "q", "reason")
+
+
 def growth_histogram(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     return histogram(panel(spark, root), "gdp_growth_percent", bins)
 
