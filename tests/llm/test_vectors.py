@@ -68,6 +68,14 @@ def test_search_finds_the_nearest(spark):
     assert hits / total >= 0.9
 
 
+def test_every_search_returns_enough():
+    vectors = np.random.default_rng(4).normal(size=(60, 8))
+    forest = prefix_forest.PrefixForest(np.arange(60), vectors, 10.0)
+    found = forest.search(np.arange(60), vectors, 20, prefix_forest.EFFORTS[0])
+    assert (found.groupby("query_id").size() == 20).all()
+    assert (forest.search(np.arange(60), vectors, 80, 0.05).groupby("query_id").size() == 59).all()
+
+
 def test_search_in_small_and_empty_tables(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [2.0, 0.0])], "vec_id long, embedding array<float>")
     found = prefix_forest.nearest(table, table.where("vec_id = 1")).collect()

@@ -73,8 +73,8 @@ class PrefixForest:
                 high[bits, tree] = np.searchsorted(self.strings[tree], asked[tree] | rest, "right")
         return low, high
 
-    def candidates(self, queries: np.ndarray, effort: float):
-        """For each query the places of the vectors that its search meets."""
+    def candidates(self, queries: np.ndarray, effort: float, least: int = 1):
+        """For each query the places of the vectors that its search meets, ``least`` of them or all."""
         low, high = self.ranges(queries)
         wanted = effort * len(self.ids)
         met = (high - low).sum(axis=1)  # by prefix length and query
@@ -88,12 +88,16 @@ class PrefixForest:
                 if depth == bits and bits < BITS:
                     total += end - start - (high[bits + 1, tree, query] - low[bits + 1, tree, query])
                 seen[self.order[tree, start:end]] = True
+            while bits and np.count_nonzero(seen) < least:
+                bits -= 1
+                for tree in range(TREES):
+                    seen[self.order[tree, low[bits, tree, query]:high[bits, tree, query]]] = True
             yield np.flatnonzero(seen)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, effort: float) -> pd.DataFrame:
         """The ``k`` best of each query's candidates, equals by smaller id, without the query itself."""
         found = []
-        for own, query, places in zip(ids, queries, self.candidates(queries, effort), strict=True):
+        for own, query, places in zip(ids, queries, self.candidates(queries, effort, k + 1), strict=True):
             places = places[self.ids[places] != own]
             scores = self.vectors[places] @ query
             if len(places) > k:  # all that may still be equal to the k-th go on
