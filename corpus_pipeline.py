@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import languages, mixing, near_copies, pieces, secret_scan
-from tidewater.llm.texts import column_from_text
-from tidewater.session import ship_package, stable
+from tidewater.llm.texts import column_from_text, prepare_session
+from tidewater.session import stable
 from tidewater.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
     Documents without a stated language get the one that was found.
     """
-    ship_package(spark)
+    prepare_session(spark)
     finder = languages.language_finder(spark, *languages.learn_languages(docs))
     found = column_from_text(finder, languages.FOUND)(F.col("text"))
     clear = (F.col("found.lang_pred") != languages.UNDETERMINED) & (F.col("found.score") >= 0.5)

@@ -14,8 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import chunks, per_text
-from tidewater.session import ship_package
+from tidewater.llm.texts import chunks, per_text, prepare_session
 from tidewater.sources.tables import read_table
 
 BITS = 16
@@ -84,7 +83,7 @@ def learn_languages(labelled: DataFrame, rows_per_language: int = 4000, smoothin
     picked by a hash of id and text; this bounds the work of learning, whatever the corpus holds.
     The table is gathered on the driver: 2**16 counts for each language.
     """
-    ship_package(labelled.sparkSession)
+    prepare_session(labelled.sparkSession)
     known = labelled.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:

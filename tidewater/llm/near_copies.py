@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.links import block_links, connect
-from tidewater.llm.texts import Remembered, chunks
-from tidewater.session import ship_package, stable
+from tidewater.llm.texts import Remembered, chunks, prepare_session
+from tidewater.session import stable
 from tidewater.sources.tables import read_table
 
 RUN = 5
@@ -36,7 +36,7 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_hashes() -> Remembered:
-    return Remembered(lambda word: xxhash.xxh64_intdigest(word) | 1)
+    return Remembered(lambda word: xxhash.xxh64_intdigest(word) | 1, 200_000)
 
 
 def word_runs(texts: list[list[str]], known: Remembered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -285,7 +285,7 @@ def group_near_copies(docs: DataFrame, least: float = 0.8, id_column: str = "doc
     all get the class of the smallest text's.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     read = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     counts = count_documents(read).toPandas()

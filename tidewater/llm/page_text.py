@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import Remembered
-from tidewater.session import ship_package, stable
+from tidewater.llm.texts import Remembered, prepare_session
+from tidewater.session import stable
 from tidewater.sources.tables import read_table
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)
@@ -183,7 +183,7 @@ def extract_articles(pages: DataFrame, id_column: str = "page_id", url_column: s
     Hosts may be of any size: only sums by token are gathered, and the small templates go to where
     the pages are.
     """
-    ship_package(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^[A-Za-z]+://([^/?#]+)", 1))
     read = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"),
                         F.coalesce(F.col(html_column), F.lit("")).alias("html"))

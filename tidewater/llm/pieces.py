@@ -42,8 +42,8 @@ class PieceCoder:
         # Words can be encoded apart as long as no piece goes on after its first word.
         apart = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"[\s\S]+").findall
-        self.known = Remembered(self._word)
-        self.kept_apart = lru_cache(1_000_000)(self._kept_apart)
+        self.known = Remembered(self._word, 200_000)
+        self.kept_apart = lru_cache(100_000)(self._kept_apart)
 
     @classmethod
     def from_file(cls, path: str, merges: bool = True) -> PieceCoder:

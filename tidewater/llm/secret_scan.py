@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.secret_network import SecretNetwork, invented_findings, train_network, windows
-from tidewater.llm.texts import per_text
-from tidewater.session import ship_package
+from tidewater.llm.texts import column_from_text, per_text, prepare_session
 from tidewater.sources.tables import read_table
 
 #: Kinds of findings in the order in which equal starts are listed.
@@ -75,7 +74,7 @@ def learn_secrets(docs: DataFrame, rows: int = 2000, findings: int = 3000, id_co
     secret.  The others, ``findings`` in number, are made up from the documents' words.  Both bounds
     hold for any corpus; the learned network then judges every candidate in it.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     total = docs.count()
     share = min(1.0, rows / max(1, total))
     draw = F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(share * (1 << 30))
@@ -121,22 +120,24 @@ def scan_secrets(docs: DataFrame, net: SecretNetwork, id_column: str = "doc_id",
 def mask_secrets(docs: DataFrame, net: SecretNetwork, text_column: str = "text",
                  mask: str = "[secret]") -> DataFrame:
     """The documents with every finding in their texts replaced by ``mask``; null texts stay null."""
-    ship_package(docs.sparkSession)
-
-    @F.pandas_udf("string")
-    def masked(column):
-        texts = column.fillna("").tolist()
-        out = []
-        for text, (stated, learned, _) in zip(texts, find_secrets(texts, net), strict=True):
-            parts, at = [], 0
-            for start, _, end in sorted(stated + learned):
-                if end > at:
-                    parts += [text[at:start], mask] if start >= at else []
-                    at = end
-            out.append("".join([*parts, text[at:]]))
-        return column.where(column.isna(), out)
-
-    return docs.withColumn(text_column, masked(F.col(text_column)))
+    prepare_session(docs.sparkSession)
+
+    def hide(texts):
+        return {"text": [masked_text(text, stated + learned, mask)
+                         for text, (stated, learned, _) in zip(texts, find_secrets(texts, net), strict=True)]}
+
+    masked = column_from_text(lambda: hide, "text string")(F.col(text_column))["text"]
+    return docs.withColumn(text_column, F.when(F.col(text_column).isNotNull(), masked))
+
+
+def masked_text(text: str, spans: list[Span], mask: str) -> str:
+    """The text with ``mask`` in place of each span; spans that overlap share one."""
+    parts, at = [], 0
+    for start, _, end in sorted(spans):
+        if end > at:
+            parts += [text[at:start], mask] if start >= at else []
+            at = end
+    return "".join([*parts, text[at:]]) if parts else text
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,13 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import ship_package
 
 #: Characters that one call of a scoring function receives together; a longer text comes alone.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
+#: Rows that Spark hands to Python together; its own default of 10,000 suits numbers, not whole texts.
+BATCH_ROWS = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Let workers import this package, and keep batches of texts small in this session."""
+    ship_package(spark)
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
 class Remembered(dict):
@@ -51,7 +61,7 @@ def per_text(docs: DataFrame, make: Callable[[], Callable[[list[str]], dict[str,
     ``schema``.  A null text counts as empty.  Only the id and the text are read, so other
     columns of ``docs`` cannot clash with the result's.
     """
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     id_type = docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,13 +80,14 @@ def per_text(docs: DataFrame, make: Callable[[], Callable[[list[str]], dict[str,
 def column_from_text(make: Callable[[], Callable[[list[str]], dict[str, Iterable]]], schema: str):
     """Like ``per_text``, but as a function from a text column to a struct column of ``schema``.
 
-    It serves to add findings to documents whose other columns stay where they are.
+    It serves to add findings to documents whose other columns stay where they are.  Each chunk's
+    findings are handed on before the next chunk is read.
     """
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         find = make()
         for batch in batches:
             texts = batch.fillna("").tolist()
-            found = [pd.DataFrame(find(texts[start:end])) for start, end in chunks(texts)]
-            yield pd.concat(found, ignore_index=True)
+            for start, end in chunks(texts):
+                yield pd.DataFrame(find(texts[start:end]))
 
     return F.pandas_udf(run, schema)
