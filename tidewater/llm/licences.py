@@ -1,7 +1,7 @@
 """Find licence statements in whole texts and name their families.
 
 A multinomial logistic regression over word n-grams reads each paragraph that holds a word of
-licence language; without such a word a paragraph has no features and is no licence.  One class is
+licence language or enough word pairs of a usual wording to be accepted as one.  One class is
 "unknown": text that mentions licences without granting one.  Its odds are scaled on held-out
 paragraphs.  A predicted family counts only if the paragraph also shares enough of the wording of
 one of that family's templates.
@@ -44,9 +44,23 @@ TEMPLATES = {
                       "Dedicated to the public domain under CC0 1.0 license"],
     "Proprietary": ["Copyright. All rights reserved", "may not be reproduced without written permission"],
 }
+#: Short names, which state a licence if the paragraph says little else.
+NAMES = {
+    "Apache": ["Apache License 2.0", "Apache 2.0"],
+    "BSD": ["BSD License", "BSD 3-Clause", "BSD 2-Clause"],
+    "CC-BY": ["CC BY 4.0", "CC BY 3.0"],
+    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC-SA 4.0"],
+    "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA 3.0"],
+    "GPL": ["GPL v3", "GPL v2", "GNU GPL", "GNU General Public License"],
+    "LGPL": ["LGPL v3", "GNU LGPL", "GNU Lesser General Public License"],
+    "MIT": ["MIT License"],
+    "MPL": ["MPL 2.0", "Mozilla Public License 2.0"],
+    "Public domain": ["CC0 1.0", "Public domain"],
+    "Proprietary": ["All rights reserved"],
+}
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *TEMPLATES]
-#: Every template has one of these; a paragraph without any has no features.
+#: Licence language: a paragraph with one of these that states no licence counts as unclear.
 STEMS = ("licen", "copyright", "permission", "permitted", "public domain")
 WORD = re.compile(r"[^\W_]+")
 BITS = 15
@@ -59,14 +73,34 @@ def paragraph_grams(paragraph: str) -> list[int]:
                    for n in (1, 2, 3) for i in range(len(words) - n + 1)})
 
 
+def word_pairs(text: str) -> set[tuple[str, str]]:
+    words = WORD.findall(text.lower().replace("licence", "license"))
+    return {*zip(words, words[1:], strict=False)}
+
+
+#: The word pairs of each family's templates and names.
+TEMPLATE_PAIRS = {family: [word_pairs(t) for t in texts] for family, texts in TEMPLATES.items()}
+NAME_PAIRS = {family: [word_pairs(t) for t in texts] for family, texts in NAMES.items()}
+ALL_PAIRS = frozenset().union(*(p for known in (TEMPLATE_PAIRS, NAME_PAIRS) for ps in known.values() for p in ps))
+
+
+def wording_share(own: set[tuple[str, str]], family: str) -> float:
+    """The largest share of a template's word pairs among ``own``; a name must also fill its paragraph."""
+    return max(*(len(own & wanted) / len(wanted) for wanted in TEMPLATE_PAIRS[family]),
+               *(len(own & wanted) / max(len(own), len(wanted)) for wanted in NAME_PAIRS[family]))
+
+
 def shared_wording(paragraph: str, family: str) -> float:
-    """The largest share of a template's word pairs that the paragraph has too."""
-    def pairs(text: str) -> set[tuple[str, str]]:
-        words = WORD.findall(text.lower().replace("licence", "license"))
-        return {*zip(words, words[1:], strict=False)}
+    return wording_share(word_pairs(paragraph), family)
+
 
-    own = pairs(paragraph)
-    return max(len(own & (wanted := pairs(t))) / len(wanted) for t in TEMPLATES[family])
+def may_state_licence(paragraph: str, wording: float = 0.5) -> bool:
+    """Whether the paragraph has licence language or shares enough wording with any family."""
+    lowered = paragraph.lower()
+    if any(stem in lowered for stem in STEMS):
+        return True
+    own = word_pairs(lowered)
+    return not own.isdisjoint(ALL_PAIRS) and any(wording_share(own, family) >= wording for family in TEMPLATES)
 
 
 @dataclass
@@ -99,14 +133,16 @@ def invented_paragraphs(size: int, seed: int = 11) -> tuple[list[str], np.ndarra
              "letter number people system company report member driver office city market").split()
     talk = ("license licensed licence permission copyright permitted public general terms version "
             "free software source work use under released").split()
+    wordings = {family: TEMPLATES[family] + NAMES[family] for family in TEMPLATES}
     paragraphs, labels = [], []
     for i in range(size):
         label = i % (2 * len(TEMPLATES)) + 1
         if label < len(FAMILIES):
-            words = draw.choice(TEMPLATES[FAMILIES[label]]).split()
+            words = draw.choice(wordings[FAMILIES[label]]).split()
             words = [w for w in words if len(words) < 6 or draw.random() > 0.06]
-            before, after = (draw.choices(plain, k=draw.choice([0, 0, 2, 8])) for _ in range(2))
-            words = [*before, *words, *after]
+            if " ".join(words) not in NAMES[FAMILIES[label]]:
+                before, after = (draw.choices(plain, k=draw.choice([0, 0, 2, 8])) for _ in range(2))
+                words = [*before, *words, *after]
         else:
             label = 0
             words = draw.choices(plain, k=draw.randint(4, 30)) + draw.choices(talk, k=draw.randint(1, 5))
@@ -169,11 +205,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
 
 
 def licence_paragraphs(text: str, model: LicenceModel) -> list[tuple[str, float]]:
-    """Family and probability of every paragraph that uses licence language."""
-    lowered = text.lower()
-    if not any(stem in lowered for stem in STEMS):
-        return []
-    return [model.family(line) for line in text.splitlines() if any(s in line.lower() for s in STEMS)]
+    """Family and probability of every paragraph that may state a licence."""
+    return [model.family(line) for line in text.splitlines() if may_state_licence(line)]
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
