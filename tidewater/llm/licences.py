@@ -5,13 +5,20 @@ licence language or enough word pairs of a usual wording to be accepted as one.
 "unknown": text that mentions licences without granting one.  Its odds are scaled on held-out
 paragraphs.  A predicted family counts only if the paragraph also shares enough of the wording of
 one of that family's templates.
+
+Notices are often wrapped over several lines, with comment marks between.  So the templates are first
+laid over the joined words of the whole text, and the stretches they fit are read as paragraphs.
+Lines outside of these are read one by one.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -185,8 +192,8 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
                   text_column: str = "text") -> DataFrame:
     """The licence families that each whole text states, in alphabetical order, without repeats.
 
-    ``n_licences`` counts paragraphs (lines) that state one, ``n_unclear`` those that only use
-    licence language, ``surest`` is the highest probability among the statements.  A null or empty
+    ``n_licences`` counts the notices that state one, ``n_unclear`` the lines that only use licence
+    language, ``surest`` is the highest probability among the statements.  A null or empty
     text has none.
     """
     def make():
@@ -204,9 +211,78 @@ def scan_licences(docs: DataFrame, model: LicenceModel, id_column: str = "doc_id
                     id_column, text_column)
 
 
+def template_places() -> dict[tuple[str, str], list[tuple[int, int]]]:
+    """For each word pair the templates that have it, by number, and where."""
+    places = defaultdict(list)
+    for number, words in enumerate(TEMPLATE_WORDS):
+        for at, pair in enumerate(zip(words, words[1:], strict=False)):
+            places[pair].append((number, at))
+    return dict(places)
+
+
+TEMPLATE_WORDS = [WORD.findall(t.lower()) for texts in TEMPLATES.values() for t in texts]
+PLACES = template_places()
+
+
+def notices(words: list[str], wording: float = 0.5) -> list[tuple[int, int]]:
+    """Stretches of the words that templates fit, the best fit where several overlap.
+
+    A template fits if enough of its word pairs stand in their order, give or take a few words.
+    """
+    met = defaultdict(list)
+    for at, pair in enumerate(zip(words, words[1:], strict=False)):
+        if pair in PLACES:
+            for number, place in PLACES[pair]:
+                met[number].append((at - place, place))
+    fits = []
+    for number, spots in met.items():
+        size = len(TEMPLATE_WORDS[number])
+        if len(spots) < wording * (size - 1):
+            continue
+        spots.sort()
+        end = 0
+        for i, (start, _) in enumerate(spots):
+            while end < len(spots) and spots[end][0] <= start + max(2, size // 4):
+                end += 1
+            share = len({place for _, place in spots[i:end]}) / (size - 1)
+            if share >= wording:
+                fits.append((-share, -size, max(0, start), min(len(words), spots[end - 1][0] + size)))
+    chosen: list[tuple[int, int]] = []
+    for *_, start, end in sorted(fits):
+        at = bisect_right(chosen, (start, end))
+        if (at == 0 or chosen[at - 1][1] <= start) and (at == len(chosen) or end <= chosen[at][0]):
+            chosen.insert(at, (start, end))
+    return chosen
+
+
+def enough_pairs(words: list[str], wording: float = 0.5) -> bool:
+    """Whether the words hold enough pairs of any template or name; else no part of them does."""
+    own = ALL_PAIRS.intersection(zip(words, words[1:], strict=False))
+    return bool(own) and any(len(own & wanted) >= wording * len(wanted) for known in (TEMPLATE_PAIRS, NAME_PAIRS)
+                             for texts in known.values() for wanted in texts)
+
+
 def licence_paragraphs(text: str, model: LicenceModel) -> list[tuple[str, float]]:
-    """Family and probability of every paragraph that may state a licence."""
-    return [model.family(line) for line in text.splitlines() if may_state_licence(line)]
+    """Family and probability of every notice, and of every other line that may state a licence.
+
+    Notices of one family that start on the same line count once.
+    """
+    lowered = text.lower().replace("licence", "license")
+    words = WORD.findall(lowered)
+    if not any(stem in lowered for stem in STEMS) and not enough_pairs(words):
+        return []
+    found: dict[tuple[int, str], float] = {}
+    lines = lowered.splitlines()
+    ends = list(accumulate(len(WORD.findall(line)) for line in lines))
+    read = set()
+    for start, end in notices(words):
+        family, chance = model.family(" ".join(words[start:end]))
+        if family != UNKNOWN:
+            first, last = bisect_right(ends, start), bisect_right(ends, end - 1)
+            read.update(range(first, last + 1))
+            found[first, family] = max(chance, found.get((first, family), 0))
+    return [*((family, chance) for (_, family), chance in found.items()),
+            *(model.family(line) for i, line in enumerate(lines) if i not in read and may_state_licence(line))]
 
 
 def document_licences(spark: SparkSession, tables: str) -> DataFrame:
