@@ -67,6 +67,16 @@ def test_classes_of_made_up_texts(spark, monkeypatch):
     assert found[size - 5]["class_id"] == size - 6 and found[size - 1]["class_id"] == size - 2
 
 
+@pytest.mark.parametrize("block", [2, 2048])
+def test_clusters_beside_a_smaller_id(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
+    draws = {1: [0] * 56, 2: [0] * 30 + [1] * 26, 3: [0] * 25 + [1] * 31, 5: [2] * 56, 6: [2] * 50 + [3] * 6, 7: [4] * 56}
+    texts = spark.createDataFrame([(i, bytearray(d), [9, i]) for i, d in draws.items()],
+                                  "id long, draws binary, bands array<long>")
+    found = {r["member"]: r["first"] for r in near_copies.loose_clusters(texts).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 5: 5, 6: 5}
+
+
 def test_classes_of_documents(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     found = {r["doc_id"]: r for r in near_copies.document_classes(spark, root).collect()}

@@ -158,12 +158,11 @@ def sign_documents(docs: DataFrame, weights) -> DataFrame:
 def loose_clusters(texts: DataFrame, alike: float = 0.5) -> DataFrame:
     """Clusters (``member``, ``first``) of texts that share a band with a text of ``alike`` draws.
 
-    In each band's group every text is tied to the smallest id, so a group of any size gives one tie
-    for each text.
+    In each band's group every text is tied to the smallest id, so a group of near copies gives one
+    tie for each text.  A text that differs from the smallest id is compared with the whole group.
     """
     banded = texts.select("id", F.explode("bands").alias("band"))
-    groups = (banded.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("held"))
-              .where("held > 1").drop("held"))
+    groups = stable(banded.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("held")).where("held > 1"))
     ties = banded.join(groups, "band").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
 
     @F.pandas_udf("double")
@@ -173,8 +172,49 @@ def loose_clusters(texts: DataFrame, alike: float = 0.5) -> DataFrame:
 
     mine = texts.select(F.col("id").alias("a"), F.col("draws").alias("x"))
     theirs = texts.select(F.col("id").alias("b"), F.col("draws").alias("y"))
-    ties = ties.join(mine, "a").join(theirs, "b").where(agreement("x", "y") >= alike)
-    return connect(ties.select("a", "b"))
+    ties = stable(ties.join(mine, "a").join(theirs, "b").select("a", "b", (agreement("x", "y") >= alike).alias("tied")))
+    # In a group of two there is no other text to try.
+    untied = (banded.join(groups.where("held > 2"), "band").withColumnRenamed("id", "a")
+              .join(ties.where("not tied"), ["a", "b"]).select("band", F.col("a").alias("id")))
+    return connect(ties.where("tied").select("a", "b").unionByName(group_ties(texts, banded, stable(untied), alike)))
+
+
+def group_ties(texts: DataFrame, banded: DataFrame, untied: DataFrame, alike: float) -> DataFrame:
+    """Ties (``a``, ``b``) of the ``untied`` texts of each band's group to all that they resemble there.
+
+    Large groups are compared in blocks, small ones many at a time.
+    """
+    sizes = (banded.join(untied.groupBy("band").agg(F.count("*").alias("untied")), "band")
+             .groupBy("band", "untied").agg(F.count("*").alias("held")))
+    sizes = stable(sizes.select("band", F.ceil(F.col("untied") / BLOCK_TEXTS).cast("int").alias("rows"),
+                                F.ceil(F.col("held") / BLOCK_TEXTS).cast("int").alias("columns")))
+    packs = max(1, untied.count() // BLOCK_TEXTS)
+
+    def dealt(members: DataFrame, own: str, other: str) -> DataFrame:
+        return (members.join(sizes, "band").withColumns({
+            own[:-1]: F.pmod(F.xxhash64("id"), own).cast("int"),
+            other[:-1]: F.explode(F.sequence(F.lit(0), F.col(other) - 1)),
+            "pack": F.when(F.col("rows") * F.col("columns") > 1, F.col("band"))
+            .otherwise(F.pmod(F.xxhash64("band"), F.lit(packs))), "left": F.lit(own == "rows")})
+            .select("pack", "row", "column", "band", "left", "id"))
+
+    def compare(pack: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"id": [], "links": [], "first": []}).astype("int64")]
+        for _, tile in pack.assign(copies=1).groupby("band"):
+            left, right = tile[tile["left"]], tile[~tile["left"]]
+            if len(left) and len(right):
+                one, two = (np.frombuffer(b"".join(side["draws"]), np.uint8).reshape(len(side), -1).T.copy()
+                            for side in (left, right))
+                same = np.zeros((len(left), len(right)), np.uint8)
+                for x, y in zip(one, two, strict=True):
+                    same += x[:, None] == y[None, :]
+                found.append(block_links(same >= alike * len(one), left, right))
+        return pd.concat(found)
+
+    dealt_out = dealt(untied, "rows", "columns").unionByName(dealt(banded, "columns", "rows"))
+    return (dealt_out.join(texts.select("id", "draws"), "id").groupBy("pack", "row", "column")
+            .applyInPandas(compare, "id long, links long, first long")
+            .where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
 
 
 def similar(left: pd.DataFrame, right: pd.DataFrame, weights: np.ndarray, least: float) -> np.ndarray:
