@@ -33,3 +33,12 @@ def test_fixed_texts_of_a_host_without_articles(spark):
     assert (found[101]["text"], found[102]["text"], found[101]["n_chars"]) == ("", "", 0)
     assert found[3]["n_chars"] == len(found[3]["text"])
     assert extract_articles(pages.limit(0)).count() == 0
+
+
+def test_copied_articles_of_a_host_stay(spark):
+    story = "".join(f"<p>Paragraph {i} of a story that two pages tell</p>" for i in range(6))
+    rows = [(i, f"http://{host}.example/{i}", f"<html><body><div>{story}<p>{end}</p></div></body></html>")
+            for i, (host, end) in enumerate([("same", "End"), ("same", "End"), ("edited", "End"), ("edited", "New end")])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"].split("\n") for r in extract_articles(pages).collect()}
+    assert [len(found[i]) for i in range(4)] == [7, 7, 7, 7] and found[3][-1] == "New end"

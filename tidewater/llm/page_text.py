@@ -105,25 +105,34 @@ def page_marks(pages: DataFrame) -> DataFrame:
     """Tokens by host with the number of pages that have them and two sums that stand for their
     occurrence vectors: equal vectors have equal sums, others differ but by a rare accident.
 
-    ``pages`` has the columns ``host``, ``page`` (a hash of the page) and ``html``.
+    ``chars`` sums the token's own text over these pages and ``around`` all their text that may
+    belong to an article.  ``pages`` has the columns ``host``, ``page`` (a hash of the page) and
+    ``html``.
     """
+    sums = ["pages", "vector1", "vector2", "chars", "around"]
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        eligible = Remembered(holds_text, 100_000)
         for batch in batches:
             totals: dict[tuple[str, str], list[int]] = {}
             for host, page, html in zip(batch["host"], batch["page"], batch["html"], strict=True):
                 places, blocks = page_blocks(html)
                 marks = Counter(places)
-                marks.update({text_mark(b) for b in blocks if not ARTICLE.search(b[0])})
+                texts = {text_mark(b): len(b[1]) for b in blocks if eligible[b[0]] and not ARTICLE.search(b[0])}
+                marks.update(texts.keys())
+                around = sum(len(text) for place, text in blocks if eligible[place])
                 for mark, times in marks.items():
-                    total = totals.setdefault((host, mark), [0, 0, 0])
+                    total = totals.setdefault((host, mark), [0] * 5)
                     total[0] += 1
                     total[1] += crc32(b"%d:%d" % (page, times))
                     total[2] += crc32(b"%d;%d" % (times, page))
+                    total[3] += texts.get(mark, 0)
+                    total[4] += around
             yield pd.DataFrame([(*key, *total) for key, total in totals.items()],
-                               columns=["host", "mark", "pages", "vector1", "vector2"])
+                               columns=["host", "mark", *sums])
 
-    counted = pages.mapInPandas(count, "host string, mark string, pages long, vector1 long, vector2 long")
-    return counted.groupBy("host", "mark").agg(*[F.sum(c).alias(c) for c in ("pages", "vector1", "vector2")])
+    counted = pages.mapInPandas(count, "host string, mark string, " + ", ".join(f"{c} long" for c in sums))
+    return counted.groupBy("host", "mark").agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def deduce_templates(pages: DataFrame, support: float = 0.05) -> DataFrame:
@@ -131,13 +140,15 @@ def deduce_templates(pages: DataFrame, support: float = 0.05) -> DataFrame:
 
     A class counts if at least two pages and ``support`` of the host's pages have it.  Texts count
     if their class also has a container: a sentence that merely recurs belongs to the pages.
+    Texts that make up half of their pages or more are no template: these pages are copies.
     """
     marks = page_marks(pages)
     sizes = pages.groupBy("host").agg(F.count("*").alias("total"))
     classes = (marks.where("pages > 1").join(sizes, "host").where(F.col("pages") >= support * F.col("total"))
                .groupBy("host", "vector1", "vector2")
-               .agg(F.collect_list("mark").alias("marks"))
-               .where(F.exists("marks", lambda m: ~m.contains("#"))))
+               .agg(F.collect_list("mark").alias("marks"), (2 * F.sum("chars") >= F.max("around")).alias("copies"))
+               .where(F.exists("marks", lambda m: ~m.contains("#")))
+               .withColumn("marks", F.filter("marks", lambda m: ~F.col("copies") | ~m.contains("#"))))
     return classes.groupBy("host").agg(
         F.array_join(F.sort_array(F.flatten(F.collect_list("marks"))), "\n").alias("template"))
 
