@@ -42,3 +42,11 @@ def test_copied_articles_of_a_host_stay(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r["page_id"]: r["text"].split("\n") for r in extract_articles(pages).collect()}
     assert [len(found[i]) for i in range(4)] == [7, 7, 7, 7] and found[3][-1] == "New end"
+
+
+def test_notices_that_a_host_repeats_inside_main(spark):
+    rows = [(i, f"http://main.example/{i}", f"<html><body><main><p>Join our readers</p><p>Story number {i} of the week"
+             "</p></main></body></html>") for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_articles(pages).collect()} == {
+        i: f"Story number {i} of the week" for i in range(6)}

@@ -118,7 +118,7 @@ def page_marks(pages: DataFrame) -> DataFrame:
             for host, page, html in zip(batch["host"], batch["page"], batch["html"], strict=True):
                 places, blocks = page_blocks(html)
                 marks = Counter(places)
-                texts = {text_mark(b): len(b[1]) for b in blocks if eligible[b[0]] and not ARTICLE.search(b[0])}
+                texts = {text_mark(b): len(b[1]) for b in blocks if eligible[b[0]]}
                 marks.update(texts.keys())
                 around = sum(len(text) for place, text in blocks if eligible[place])
                 for mark, times in marks.items():
