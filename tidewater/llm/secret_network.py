@@ -48,6 +48,7 @@ class SecretNetwork:
     threshold: float = 0.5
     slope: float = 1.0
     shift: float = 0.0
+    precision: float | None = None  # share of secrets among the held-out windows at the threshold or above
 
     def inputs(self, found: list[str]) -> np.ndarray:
         codes = np.full((len(found), WIDTH), ord(" "), np.uint32)
@@ -107,9 +108,11 @@ def train_network(texts: list[str], labels: np.ndarray, recall: float = 0.98, ro
         p = 1 / (1 + np.exp(-np.clip(net.slope * logits + net.shift, -30, 30)))
         net.slope -= 0.1 * float(np.mean((p - truth) * logits) + 0.01 * (net.slope - 1))
         net.shift -= 0.1 * float(np.mean(p - truth) + 0.01 * net.shift)
-    secrets = np.sort(net.probabilities([texts[i] for i in judged])[truth == 1])
+    chances = net.probabilities([texts[i] for i in judged])
+    secrets = np.sort(chances[truth == 1])
     if len(secrets):
-        net.threshold = float(max(0.5, secrets[int((1 - recall) * len(secrets))]))
+        net.threshold = float(secrets[int((1 - recall) * len(secrets))])
+        net.precision = float(truth[chances >= net.threshold].mean())
     return net
 
 
