@@ -16,13 +16,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.ordering import BROADCAST_ROWS, broadcast_if_small, positions
+from tidewater.operators.ordering import broadcast_if_small, positions
 from tidewater.session import stable
 
 #: Nodes that share a parent, and their digests' length in bytes.
 RUN, DIGEST = 3, 32
 #: More levels than all trees have together, and the level on which the sources' own tree begins.
 LEVELS, SOURCES = 64, 40
+#: Nodes that are broadcast together; each step of the climb does so anew.
+UPPER = 20_000
 
 #: One row for each document and step: the digest so far, and the siblings that the step added.
 CLIMB = f"""
@@ -157,7 +159,7 @@ def climb(leaves: DataFrame, nodes: DataFrame, most: int) -> DataFrame:
     return below.where(~ended).union(spark.sql(CLIMB, leaves=below.where(ended), nodes=upper))
 
 
-def prove(manifest: Manifest, most: int = BROADCAST_ROWS) -> DataFrame:
+def prove(manifest: Manifest, most: int = UPPER) -> DataFrame:
     """One row per document: digests, siblings on the way to the root, and what its values now fold to.
 
     ``proof`` lists the siblings' digests from the leaf upwards, those of one level from left to right.
