@@ -28,6 +28,14 @@ def test_stages_on_made_up_rows(spark):
         assert stage(spark, docs.limit(0), "").count() == 0
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    rows = [(1, EN, "en", "a"), (1, OTHER, "en", "a"), (1, OTHER, "en", "b"), (2, EN, "en", "a"), (3, DE, "de", "a")]
+    docs = spark.createDataFrame([(*r, 5, 1, 1) for r in rows], COLUMNS)
+    kept = pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == sorted([EN, OTHER, DE])
+
+
 def test_whole_pipeline(spark, root):
     ids = pipeline.run(spark, root)
     docs = spark.read.parquet(f"{root}/documents.parquet")

@@ -13,14 +13,16 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import Remembered, per_text
+from tidewater.llm.texts import Recent, per_text
 from tidewater.sources.tables import read_table
 
 SPACE = "▁"
@@ -33,17 +35,22 @@ class PieceCoder:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], merges: bool):
         self.pieces, self.byte_ids, self.merges = pieces, byte_ids, merges
+        self.ranks = {piece: -score for piece, (_, score) in pieces.items()}
+        #: The two parts that merging joins last in each piece; pieces that merging can't make have none.
+        self.parts = {piece: parts for piece in pieces if len(parts := self.merged(piece)) == 2} if merges else {}
         self.automaton = ahocorasick.Automaton()
         for piece, (number, score) in pieces.items():
-            self.automaton.add_word(piece, (len(piece), piece, number, score))
+            if not merges or len(piece) == 1 or piece in self.parts:
+                self.automaton.add_word(piece, (len(piece), piece, number, score))
         self.automaton.make_automaton()
         self.raw = {number: piece.encode() for piece, (number, _) in pieces.items()}
         self.raw |= {number: bytes([b]) for b, number in enumerate(byte_ids)}
         # Words can be encoded apart as long as no piece goes on after its first word.
         apart = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"[\s\S]+").findall
-        self.known = Remembered(self._word, 200_000)
-        self.kept_apart = lru_cache(100_000)(self._kept_apart)
+        self.known = Recent(self._merged_word if merges else self._scored_word, 150_000)
+        #: Whether two pieces, by their numbers, stay apart when merged; met again far more often than found out.
+        self.borders: dict[int, bool] = {}
 
     @classmethod
     def from_file(cls, path: str, merges: bool = True) -> PieceCoder:
@@ -58,58 +65,96 @@ class PieceCoder:
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text; a space is put before it, as the models expect."""
-        if not text:
-            return []
-        words = self.words(SPACE + text.replace(" ", SPACE))
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+        return self.numbers(text).tolist()
+
+    def numbers(self, text: str) -> np.ndarray:
+        words = self.words(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids.  Only U+2581 itself comes back as a space."""
         joined = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", errors="replace")
         return joined.replace(SPACE, " ")[1:]
 
-    def _word(self, word: str) -> tuple[int, ...]:
+    def _scored_word(self, word: str) -> bytes:
+        """The ids with the highest sum of scores."""
         size = len(word)
         score = [0.0] + [float("-inf")] * size
-        back: list[tuple[int, str, int] | None] = [None] * (size + 1)
-        ends: list[list] = [[] for _ in range(size + 1)]
+        back: list[tuple | None] = [None] * (size + 1)
+        done = 0
+        for last, match in chain(self.automaton.iter(word), [(size, None)]):
+            while done < last:  # all pieces that end before this one are known
+                done += 1
+                if back[done] is None:
+                    score[done] = score[done - 1] + UNCOVERED
+            if match and score[last + 1 - match[0]] + match[3] > score[last + 1]:
+                score[last + 1], back[last + 1] = score[last + 1 - match[0]] + match[3], match
+        return self._ids(word, back)
+
+    def _merged_word(self, word: str) -> bytes:
+        """The ids that merging by rank leaves."""
+        back: list[tuple | None] = [None] * (len(word) + 1)
+        borders = self.borders
+        if len(borders) > 200_000:
+            borders.clear()
         for last, match in self.automaton.iter(word):
-            ends[last + 1].append(match)
-        for end in range(1, size + 1):
-            for length, piece, number, gain in ends[end]:
-                start = end - length
-                if self.merges:
-                    if start == 0 or self.kept_apart(back[start][1], piece):
-                        if self.survives(piece):
-                            back[end] = (start, piece, number)
-                            break
-                elif score[start] + gain > score[end]:
-                    score[end], back[end] = score[start] + gain, (start, piece, number)
-            if back[end] is None:  # no piece ends here: the character's bytes
-                score[end] = score[end - 1] + UNCOVERED
-                back[end] = (end - 1, word[end - 1], -1)
-        ids: list[int] = []
-        while size:
-            start, piece, number = back[size]
-            ids.extend([number] if number >= 0 else
-                       [self.byte_ids[b] for b in reversed(piece.encode())])
-            size = start
-        return tuple(reversed(ids))
-
-    def survives(self, piece: str) -> bool:
-        """Whether merging the piece's own characters arrives at the whole piece."""
-        return len(piece) == 1 or self.kept_apart(piece, "")
-
-    def _kept_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both stops at just these two pieces."""
-        symbols = [*left, *right]
-        while True:
-            found = [(-self.pieces[pair][1], i) for i in range(len(symbols) - 1)
-                     if (pair := symbols[i] + symbols[i + 1]) in self.pieces]
+            end = last + 1
+            if back[end] is None:
+                before = back[end - match[0]]
+                if before:
+                    border = before[2] << 32 | match[2]
+                    apart = borders.get(border)
+                    if apart is None:
+                        apart = borders[border] = self.kept_apart(before[1], match[1])
+                    if not apart:
+                        continue
+                back[end] = match
+        return self._ids(word, back)
+
+    def _ids(self, word: str, back: list[tuple | None]) -> bytes:
+        """Follow the last piece of every position from the end; a character without one gives its bytes."""
+        ids, end = array("i"), len(word)
+        while end:
+            match = back[end]
+            if match:
+                ids.append(match[2])
+                end -= match[0]
+            else:
+                end -= 1
+                ids.extend(self.byte_ids[b] for b in reversed(word[end].encode()))
+        ids.reverse()
+        return ids.tobytes()
+
+    def merged(self, piece: str) -> list[str]:
+        """What merging a piece's own characters arrives at before the whole piece."""
+        symbols = list(piece)
+        while len(symbols) > 2:
+            found = [(self.ranks[pair], i) for i in range(len(symbols) - 1)
+                     if (pair := symbols[i] + symbols[i + 1]) in self.ranks]
             if not found:
-                return symbols == ([left, right] if right else [left])
+                break
             _, i = min(found)
             symbols[i:i + 2] = [symbols[i] + symbols[i + 1]]
+        return symbols
+
+    def kept_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both pieces never joins any across their border.
+
+        Merges are undone, the latest first, so that every two symbols that once stood at the border
+        are met.  They would have been joined if their rank came before the merges that took them.
+        """
+        ranks, parts = self.ranks, self.parts
+        left_taken = right_taken = float("inf")
+        while True:
+            rank = ranks.get(left + right)
+            if rank is not None and rank < left_taken and rank <= right_taken:
+                return False
+            if left in parts and (right not in parts or ranks[left] > ranks[right]):
+                left_taken, left = ranks[left], parts[left][1]
+            elif right in parts:
+                right_taken, right = ranks[right], parts[right][0]
+            else:
+                return True
 
 
 @lru_cache(2)
@@ -129,9 +174,9 @@ def encode_texts(docs: DataFrame, model: str, merges: bool = True,
         coder = coder_for(model, merges)
 
         def code(texts):
-            ids = [coder.encode(t) for t in texts]
+            ids = [coder.numbers(t) for t in texts]
             return {"ids": ids, "n_pieces": [len(x) for x in ids],
-                    "restored": [coder.decode(x) == t for x, t in zip(ids, texts, strict=True)]}
+                    "restored": [coder.decode(x.tolist()) == t for x, t in zip(ids, texts, strict=True)]}
 
         return code
 

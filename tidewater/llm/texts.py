@@ -41,6 +41,26 @@ class Remembered(dict):
         return value
 
 
+class Recent(dict):
+    """A dictionary that computes missing values and keeps those used lately.
+
+    Once it holds ``most`` values, they become the older half; what is asked for again comes back from
+    there, and the rest is forgotten when the dictionary is full the next time.
+    """
+
+    def __init__(self, compute: Callable, most: int):
+        super().__init__()
+        self.compute, self.most, self.older = compute, most, {}
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.older = self.copy()
+            self.clear()
+        value = self.older.get(key)
+        self[key] = value = self.compute(key) if value is None else value
+        return value
+
+
 def chunks(texts: list[str], most: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of texts that hold ``most`` characters together at most, or one longer text."""
     start = held = 0
