@@ -7,11 +7,12 @@ executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import languages, mixing, near_copies, pieces, secret_scan
 from tidewater.llm.texts import column_from_text, prepare_session
+from tidewater.operators.ordering import broadcast_if_small
 from tidewater.session import stable
 from tidewater.sources.tables import read_table
 
@@ -30,11 +31,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies, and one row of each id."""
-    dropped = near_copies.group_near_copies(docs).where("not kept").select("doc_id").distinct()
-    row = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return (docs.join(dropped, "doc_id", "left_anti").withColumn("row", row)
-            .where("row = 1 or doc_id is null").select(docs.columns))
+    """Keep one document of each class of near copies, the one with the smallest id where ids are unique.
+
+    Rows that share an id are judged by their own texts, so different ones all stay; of rows with equal
+    id and text one stays.  Documents without an id stay.
+    """
+    shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("doc")).join(
+        broadcast_if_small(shared), "doc_id", "left")
+    own = F.when(F.col("count").isNull(), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    rows = rows.select(own.alias("row_id"), "text", "doc", F.col("count").isNotNull().alias("shared"))
+    dropped = near_copies.group_near_copies(rows, id_column="row_id").where("not kept").select("row_id").distinct()
+    kept = rows.join(dropped, "row_id", "left_anti")
+    return (kept.where("not shared").select("doc.*")
+            .union(kept.where("shared").dropDuplicates(["row_id"]).select("doc.*")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
