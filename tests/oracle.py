@@ -26,6 +26,8 @@ def _norm(v, digits):
         return float(f"{round(v, digits):.{max(digits, 10)}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v

@@ -20,6 +20,7 @@ CASES = [
     (C.column_domains, C.COLUMN_DOMAINS_SQL),
     (C.book_appointments, C.BOOK_APPOINTMENTS_SQL),
     (C.doctor_status_counts, C.DOCTOR_STATUS_COUNTS_SQL),
+    (C.patient_files, C.PATIENT_FILES_SQL),
 ]
 
 
@@ -38,7 +39,10 @@ def _parse(s):
 
 
 def brute_force_apply(root):
-    """Apply the change feed one change at a time in plain Python."""
+    """Apply the change feed one change at a time in plain Python.
+
+    Returns the final book and every version that an appointment had.
+    """
     con = duck(root)
     cols = C.APPOINTMENT_COLUMNS
     book = {r[0]: dict(zip(cols, r)) for r in con.execute(f"SELECT {', '.join(cols)} FROM appointments").fetchall()}
@@ -46,6 +50,7 @@ def brute_force_apply(root):
     ch = con.execute("SELECT DISTINCT ON (change_id) * FROM appointment_changes").df()
     ch = ch.sort_values(["changed_at", "change_id"])
     next_id = max(book)
+    versions = {aid: [[None, None, None, *row.values()]] for aid, row in book.items()}
     for r in ch.itertuples():
         kind = r.change_kind
         aid = None if pd.isna(r.appointment_id) else int(r.appointment_id)
@@ -62,6 +67,7 @@ def brute_force_apply(root):
             book[next_id] = dict(appointment_id=next_id, patient_id=pid, doctor_id=did,
                                  appointment_date=d, appointment_time=r.requested_time, department=dept,
                                  status="Scheduled" if when is not None and when > r.changed_at else "Completed", feedback=None)
+            versions[next_id] = [[r.change_id, r.changed_at, None, *book[next_id].values()]]
         elif aid in book:
             row = book[aid]
             if kind == "status":
@@ -70,20 +76,32 @@ def brute_force_apply(root):
                 row["feedback"] = r.new_feedback
             elif kind == "reschedule":
                 d = _parse(r.requested_date)
-                if d is not None:
-                    row["appointment_date"], row["appointment_time"] = d, r.requested_time
+                if d is None:
+                    continue
+                row["appointment_date"], row["appointment_time"] = d, r.requested_time
             elif kind == "delete":
                 del book[aid]
-    return sorted(tuple(v[c] for c in cols) for v in book.values())
+            else:
+                continue
+            versions[aid][-1][2] = r.changed_at
+            if aid in book:
+                versions[aid].append([r.change_id, r.changed_at, None, *row.values()])
+    return (sorted(tuple(v[c] for c in cols) for v in book.values()),
+            {(aid, i): tuple(v) for aid, found in versions.items() for i, v in enumerate(found, 1)})
 
 
 @pytest.mark.parametrize("scale", ["root", "odd_root"])
 def test_apply_changes_matches_sequential(spark, request, scale):
     root = request.getfixturevalue(scale)
     got = sorted(tuple(r) for r in C.apply_appointment_changes(spark, root).collect())
-    want = brute_force_apply(root)
+    want, versions = brute_force_apply(root)
     assert len(got) == len(want)
     assert got == want
+    history = C.appointment_history(spark, root)
+    found = {(r.appointment_id, r.version): (r.change_id, r.valid_from, r.valid_to,
+                                             *[r[c] for c in C.APPOINTMENT_COLUMNS]) for r in history.collect()}
+    assert found == versions
+    assert sorted(v[3:] for v in found.values() if v[2] is None) == want
 
 
 def t(h):
@@ -194,3 +212,14 @@ def test_no_show_rate(spark, root):
     assert len(got) == len(want) and sum(r.n_due for r in got) == len(due)
     assert sum(r.n_no_show for r in got) == want.iloc[:, 1].sum()
     assert all(abs(r.percent - 100 * r.n_no_show / r.n_due) <= 0.005 + 1e-9 for r in got)
+
+
+def test_visit_gaps_by_hand(spark):
+    # made-up visits; the first two of patient 1 lie on one day, and an unknown department is one of its own
+    rows = [(1, "Cardio", 1, "Completed"), (1, "Cardio", 1, "Completed"), (1, "Cardio", 11, "Completed"),
+            (1, None, 5, "Completed"), (2, "Cardio", 3, "Completed"), (2, "Cardio", 9, "Scheduled"),
+            (None, "Cardio", 9, "Completed"), (2, None, 1, "Completed"), (2, None, 4, "Completed")]
+    book = spark.createDataFrame([(p, d, dt.date(2024, 6, day), s) for p, d, day, s in rows],
+                                 "patient_id long, department string, appointment_date date, status string")
+    assert {tuple(r) for r in C.visit_gaps(book).collect()} == {
+        ("Cardio", 2, 4, 2, 5.0, 5.0, 10), (None, 2, 3, 1, 3.0, 3.0, 3)}

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.scalar import combine_date_time, percentage, years_crossed
@@ -298,18 +298,16 @@ def book_appointments(spark: SparkSession, root: str) -> DataFrame:
                        "appointment_time", "department", "status")
 
 
-def apply_changes(book: DataFrame, changes: DataFrame, doctors: DataFrame,
-                  id_base: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply a change feed to an appointment book.
-
-    Returns (next book, applied change ids, skipped changes with a reason).
-    Changes count once per change_id and apply in (changed_at, change_id)
-    order.  Bookings take ids after ``id_base`` (default: the largest id in
-    ``book``) in that order.  A change for an appointment that does not exist
-    at its moment, or with an impossible date, is skipped.
+def decide_changes(book: DataFrame, changes: DataFrame, doctors: DataFrame,
+                   id_base: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decide which changes of a feed apply to an appointment book.
 
-    Every step is a join or a grouped aggregate keyed by appointment id, so
-    the feed is applied in one pass whatever its size; no per-change loop.
+    Returns (given and newly booked rows, applied changes to them, skipped
+    changes with a reason).  Changes count once per change_id and apply in
+    (changed_at, change_id) order, kept in ``_k``.  Bookings take ids after
+    ``id_base`` (default: the largest id in ``book``) in that order; their rows
+    hold their own key in ``_created``.  A change for an appointment that does
+    not exist at its moment, or with an impossible date, is skipped.
     """
     ch = stable(changes.dropDuplicates(["change_id"]))  # each kind of change reads it
     if id_base is None:
@@ -350,11 +348,25 @@ def apply_changes(book: DataFrame, changes: DataFrame, doctors: DataFrame,
                       | F.col("change_kind").isNull()).select(
         "change_id", "change_kind", "appointment_id", F.lit("unknown_kind").alias("reason"))
 
-    ok = t.filter(F.col("_applies"))
-    status_value = F.when(F.lower(F.col("new_status")) == "cancelled", F.lit("Available")).otherwise(
-        F.col("new_status"))
-    updates = ok.groupBy("appointment_id").agg(
-        F.max_by(F.struct(status_value.alias("v")), F.when(F.col("change_kind") == "status", F.col("_k")))
+    return base, t.filter(F.col("_applies")), skipped.unionByName(bad_books).unionByName(other)
+
+
+def _status_value() -> Column:
+    """The status that a change sets: a cancelled appointment can be booked again."""
+    return F.when(F.lower(F.col("new_status")) == "cancelled", F.lit("Available")).otherwise(F.col("new_status"))
+
+
+def apply_changes(book: DataFrame, changes: DataFrame, doctors: DataFrame,
+                  id_base: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply a change feed to an appointment book, by the rules of :func:`decide_changes`.
+
+    Returns (next book, applied change ids, skipped changes with a reason).
+    Every step is a join or a grouped aggregate keyed by appointment id, so
+    the feed is applied in one pass whatever its size; no per-change loop.
+    """
+    base, applied, skipped = decide_changes(book, changes, doctors, id_base)
+    updates = applied.groupBy("appointment_id").agg(
+        F.max_by(F.struct(_status_value().alias("v")), F.when(F.col("change_kind") == "status", F.col("_k")))
         .alias("_status"),
         F.max_by(F.struct(F.col("new_feedback").alias("v")),
                  F.when(F.col("change_kind") == "feedback", F.col("_k"))).alias("_feedback"),
@@ -372,8 +384,49 @@ def apply_changes(book: DataFrame, changes: DataFrame, doctors: DataFrame,
         F.when(F.col("_status").isNotNull(), F.col("_status.v")).otherwise(F.col("status")).alias("status"),
         F.when(F.col("_feedback").isNotNull(), F.col("_feedback.v")).otherwise(F.col("feedback"))
         .alias("feedback"))
-    applied = ok.select("change_id").unionByName(booked.select("change_id"))
-    return nxt, applied, skipped.unionByName(bad_books).unionByName(other)
+    created = base.filter(F.col("_created").isNotNull()).select("_created.change_id")
+    return nxt, applied.select("change_id").unionByName(created), skipped
+
+
+def appointment_versions(book: DataFrame, changes: DataFrame, doctors: DataFrame) -> DataFrame:
+    """Every version of every appointment, with the time from and to which it was valid.
+
+    An appointment's applied changes, in order, each close one version and open
+    the next.  A column keeps its value until a change sets it, so each version
+    is read off the changes up to it; a deletion only closes the last version.
+    """
+    base, applied, _ = decide_changes(book, changes, doctors)
+    keys = ["appointment_id", "change_id", "valid_from"]
+    first = base.select(
+        "appointment_id", F.col("_created.change_id").alias("change_id"),
+        F.col("_created.changed_at").alias("valid_from"), "patient_id", "doctor_id", "department",
+        F.struct(F.col("appointment_date").alias("date"), F.col("appointment_time").alias("time")).alias("moved"),
+        F.struct(F.col("status").alias("value")).alias("status"),
+        F.struct(F.col("feedback").alias("value")).alias("feedback"))
+    kind = F.col("change_kind")
+    later = applied.select(
+        "appointment_id", "change_id", F.col("changed_at").alias("valid_from"), (kind == "delete").alias("deleted"),
+        F.when(kind == "reschedule", F.struct(F.col("_new_date").alias("date"), F.col("requested_time").alias("time")))
+        .alias("moved"),
+        F.when(kind == "status", F.struct(_status_value().alias("value"))).alias("status"),
+        F.when(kind == "feedback", F.struct(F.col("new_feedback").alias("value"))).alias("feedback"))
+
+    order = Window.partitionBy("appointment_id").orderBy(F.col("valid_from").asc_nulls_first(), "change_id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    versions = first.unionByName(later, allowMissingColumns=True).select(
+        *keys, "deleted", F.row_number().over(order).alias("version"), F.lead("valid_from").over(order).alias("valid_to"),
+        *[F.first(name).over(so_far).alias(name) for name in ("patient_id", "doctor_id", "department")],
+        *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in ("moved", "status", "feedback")])
+    return versions.filter(F.col("deleted").isNull() | ~F.col("deleted")).select(
+        "appointment_id", "version", "change_id", "valid_from", "valid_to", "patient_id", "doctor_id",
+        F.col("moved.date").alias("appointment_date"), F.col("moved.time").alias("appointment_time"), "department",
+        F.col("status.value").alias("status"), F.col("feedback.value").alias("feedback"))
+
+
+def appointment_history(spark: SparkSession, root: str) -> DataFrame:
+    """The appointment book as of any moment: all versions that the whole change feed gives."""
+    return appointment_versions(_t(spark, root, "appointments"), _t(spark, root, "appointment_changes"),
+                                _t(spark, root, "doctors"))
 
 
 def apply_appointment_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -580,3 +633,69 @@ SELECT a.doctor_id, d.department,
        count(*) FILTER (WHERE status = 'Available') AS available, count(*) AS total
 FROM appointments a LEFT JOIN doctors d ON a.doctor_id = d.doctor_id GROUP BY a.doctor_id, d.department
 """
+
+
+def visit_gaps(book: DataFrame) -> DataFrame:
+    """Per department: patients, visits, and the days from a patient's visit to the next one there."""
+    visits = book.filter((F.col("status") == "Completed") & F.col("patient_id").isNotNull())
+    order = Window.partitionBy("patient_id", "department").orderBy("appointment_date")
+    gaps = visits.select("department", F.datediff("appointment_date", F.lag("appointment_date").over(order)).alias("days"),
+                         (F.row_number().over(order) == 1).alias("first"))
+    return gaps.groupBy("department").agg(
+        F.count_if("first").alias("n_patients"), F.count(F.lit(1)).alias("n_visits"), F.count("days").alias("n_gaps"),
+        F.avg("days").alias("mean_days"), F.median("days").alias("median_days"), F.max("days").alias("max_days"))
+
+
+def patient_visit_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How long patients go between completed appointments, in the book after the whole change feed."""
+    return visit_gaps(apply_appointment_changes(spark, root))
+
+
+def patient_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every patient's contact, record entries by kind and appointments, in one nested row.
+
+    Entries are counted by term before they are gathered, and each list is gathered on its own, so the
+    lists never multiply.
+    """
+    patients = _t(spark, root, "patients")
+    terms = _t(spark, root, "record_entries").groupBy("patient_id", "entry_kind", "term").agg(
+        F.count(F.lit(1)).alias("n_entries"), F.min("recorded_on").alias("first_recorded"),
+        F.max("recorded_on").alias("last_recorded"))
+    kinds = {"diagnosis": "diagnoses", "allergy": "allergies", "medicine": "medicines"}
+    entry = F.struct("term", "n_entries", "first_recorded", "last_recorded")
+    records = terms.groupBy("patient_id").agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("entry_kind") == kind, entry))).alias(name) for kind, name in kinds.items()])
+    visits = _t(spark, root, "appointments").groupBy("patient_id").agg(F.array_sort(F.collect_list(F.struct(
+        "appointment_date", "appointment_time", "appointment_id", "doctor_id", "department", "status"))).alias("visits"))
+    fields = ["appointment_id", "appointment_date", "appointment_time", "doctor_id", "department", "status"]
+    visits = visits.select("patient_id", F.transform(
+        "visits", lambda visit: F.struct(*[visit[name].alias(name) for name in fields])).alias("appointments"))
+    contact = F.struct(*[F.col(f"ec_{name}").alias(name) for name in (
+        "first_name", "last_name", "relationship", "telephone_number")])
+    return (patients.select("patient_id", "first_name", "last_name", "date_of_birth", contact.alias("emergency_contact"))
+            .join(records, "patient_id", "left").join(visits, "patient_id", "left")
+            .withColumns({name: F.coalesce(name, F.array()) for name in [*kinds.values(), "appointments"]}))
+
+
+PATIENT_FILES_SQL = """
+WITH terms AS (SELECT patient_id, entry_kind, term, count(*) AS n_entries, min(recorded_on) AS first_recorded,
+                      max(recorded_on) AS last_recorded FROM record_entries GROUP BY ALL),
+lists AS (SELECT patient_id, entry_kind, list({'term': term, 'n_entries': n_entries, 'first_recorded': first_recorded,
+                                              'last_recorded': last_recorded} ORDER BY term) AS entries
+          FROM terms GROUP BY ALL),
+visits AS (SELECT patient_id, list({'appointment_id': appointment_id, 'appointment_date': appointment_date,
+                                    'appointment_time': appointment_time, 'doctor_id': doctor_id,
+                                    'department': department, 'status': status}
+                                   ORDER BY appointment_date, appointment_time, appointment_id) AS appointments
+           FROM appointments GROUP BY ALL)
+SELECT p.patient_id, first_name, last_name, date_of_birth,
+       {'first_name': ec_first_name, 'last_name': ec_last_name, 'relationship': ec_relationship,
+        'telephone_number': ec_telephone_number} AS emergency_contact,
+       coalesce(d.entries, []) AS diagnoses, coalesce(a.entries, []) AS allergies, coalesce(m.entries, []) AS medicines,
+       coalesce(appointments, []) AS appointments
+FROM patients p
+LEFT JOIN lists d ON d.patient_id = p.patient_id AND d.entry_kind = 'diagnosis'
+LEFT JOIN lists a ON a.patient_id = p.patient_id AND a.entry_kind = 'allergy'
+LEFT JOIN lists m ON m.patient_id = p.patient_id AND m.entry_kind = 'medicine'
+LEFT JOIN visits v ON v.patient_id = p.patient_id
+"""
