@@ -2,8 +2,8 @@
 
 Each epoch is one Spark job: every partition computes the class-weighted
 cross-entropy gradient of its rows with NumPy (Arrow batches via
-``mapInPandas``) and returns one row of partial sums; the driver adds the
-per-partition sums (a bounded summary: one row per partition) and takes an
+``mapInPandas``); the partitions' sums are added up in the cluster, a few dozen
+at a time, so the driver gets one gradient whatever their number and takes an
 Adam step on the few hundred weights.  The same pass also reports loss and
 accuracy of every split at the current weights, so a training history costs no
 extra jobs.
@@ -49,7 +49,26 @@ def forward(net_params, x: np.ndarray):
     return h_pre, h, p
 
 
+SUMS = ["n", "wsum", "loss", "correct"]
+SUMS_SCHEMA = "split string, n double, wsum double, loss double, correct double, grad array<double>"
+#: Tasks whose sums are added by one task of the next level.
+FAN_IN = 32
+
+
+def _added(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row of sums for each split."""
+    return pd.DataFrame([{"split": split, **part[SUMS].sum(), "grad": np.sum(np.stack(part["grad"]), axis=0)}
+                         for split, part in rows.groupby("split")])
+
+
 def _partial(it, params, weights, n_out):
+    """The sums of all rows of a task."""
+    done = [_added(sums) for sums in _batch_sums(it, params, weights, n_out)]
+    if done:
+        yield _added(pd.concat(done))
+
+
+def _batch_sums(it, params, weights, n_out):
     w1, b1, w2, b2 = params
     for pdf in it:
         if pdf.empty:
@@ -71,25 +90,22 @@ def _partial(it, params, weights, n_out):
             gb1 = gh.sum(axis=0)
             flat = np.concatenate([gw1.ravel(), gb1, gw2.ravel(), gb2])
             rows.append({"split": split, "n": float(len(y)), "wsum": float(sw.sum()), "loss": loss,
-                         "correct": correct, "grad": flat.tolist()})
+                         "correct": correct, "grad": flat})
         yield pd.DataFrame(rows)
 
 
-def epoch_sums(data: DataFrame, net: Network, weights: dict[int, float], n_out: int) -> dict:
-    """One pass over ``data`` (columns x array<double>, y int, split string)."""
+def epoch_sums(data: DataFrame, net: Network, weights: dict[int, float], n_out: int, tasks: int = 1) -> dict:
+    """One pass over ``data`` (columns x array<double>, y int, split string), which has ``tasks`` partitions."""
     params = [p.copy() for p in net.params()]
-    schema = "split string, n double, wsum double, loss double, correct double, grad array<double>"
-    parts = data.mapInPandas(lambda it: _partial(it, params, weights, n_out), schema).collect()
-    out: dict[str, dict] = {}
-    for r in parts:
-        acc = out.setdefault(r["split"], {"n": 0.0, "wsum": 0.0, "loss": 0.0, "correct": 0.0, "grad": None})
-        acc["n"] += r["n"]
-        acc["wsum"] += r["wsum"]
-        acc["loss"] += r["loss"]
-        acc["correct"] += r["correct"]
-        g = np.array(r["grad"])
-        acc["grad"] = g if acc["grad"] is None else acc["grad"] + g
-    return out
+    sums = data.mapInPandas(lambda it: _partial(it, params, weights, n_out), SUMS_SCHEMA)
+    if tasks > 1:
+        sums = sums.withColumn("task", F.spark_partition_id())
+    while tasks > 1:
+        # the rows of up to FAN_IN tasks meet; the last level has one group
+        tasks = -(-tasks // FAN_IN)
+        sums = (sums.groupBy(F.floor(F.col("task") / FAN_IN).alias("task"))
+                .applyInPandas(lambda key, rows: _added(rows).assign(task=key[0]), f"{SUMS_SCHEMA}, task long"))
+    return {r["split"]: {**{c: r[c] for c in SUMS}, "grad": np.array(r["grad"])} for r in sums.collect()}
 
 
 def adam_step(net: Network, grad: np.ndarray, rate: float, b1=0.9, b2=0.999, eps=1e-7) -> None:
@@ -124,16 +140,17 @@ def train(data: DataFrame, n_in: int, hidden: int, n_out: int, stages: list[tupl
     # partitions, so tiny inputs should not pay for many near-empty tasks
     n_rows = data.count()
     parts = max(1, -(-n_rows // rows_per_task))
-    data = (data.coalesce(parts) if parts < data.rdd.getNumPartitions() else data).persist()
+    parts = min(parts, data.rdd.getNumPartitions())
+    data = data.coalesce(parts).persist()
     history = []
-    sums = epoch_sums(data, net, weights, n_out)
+    sums = epoch_sums(data, net, weights, n_out, parts)
     for stage, (epochs, rate) in enumerate(stages, start=1):
         for epoch in range(1, epochs + 1):
             tr = sums.get(train_split)
             if tr is None or tr["wsum"] == 0:
                 break
             adam_step(net, tr["grad"] / tr["wsum"], rate)
-            sums = epoch_sums(data, net, weights, n_out)
+            sums = epoch_sums(data, net, weights, n_out, parts)
             history.append((stage, epoch, rate, {k: (v["correct"] / v["n"], v["loss"] / v["n"])
                                                  for k, v in sums.items()}))
     data.unpersist()
