@@ -160,3 +160,13 @@ def test_sentiment_with_a_lexicon_table(spark):
     rows = score_sentiment(R.with_valences(df, lexicon), "review_body", F.col("valences")).orderBy("review_id").collect()
     by_map = score_sentiment(df, "review_body", {"good": 1.9}).orderBy("review_id").collect()
     assert [r.compound for r in rows] == [r.compound for r in by_map] and rows[0].compound > 0
+
+
+def test_complaint_terms_by_hand(spark):
+    # made-up reviews
+    rows = [(1, "no", "Delayed, delayed flight"), (2, "no", "delayed bags"), (3, "yes", "Lovely flight"), (4, "yes", ""),
+            (5, "maybe", "delayed"), (6, None, "delayed")]
+    reviews = spark.createDataFrame(rows, "review_id long, recommended string, review_body string")
+    found = {r.term: (r.n_yes, r.n_no, r.log_ratio) for r in R.complaint_terms(reviews).collect()}
+    assert found["delai"] == (0, 2, pytest.approx(math.log(3 / 4) - math.log(1 / 4)))
+    assert found["flight"] == (1, 1, pytest.approx(0)) and found["love"][:2] == (1, 0)

@@ -15,6 +15,7 @@ CASES = [
     (T.parent_companies, T.PARENT_COMPANIES_SQL),
     (T.top_sponsors_by_condition, T.TOP_SPONSORS_BY_CONDITION_SQL),
     (T.sponsor_completion_rates, T.SPONSOR_COMPLETION_RATES_SQL),
+    (T.treatment_landscape, T.TREATMENT_LANDSCAPE_SQL),
 ]
 
 

@@ -17,6 +17,8 @@ CASES = [
     (W.workforce_null_profile, W.WORKFORCE_NULL_PROFILE_SQL),
     (W.workforce_describe, W.WORKFORCE_DESCRIBE_SQL),
     (W.hourly_rate_quartiles, W.HOURLY_RATE_QUARTILES_SQL),
+    (W.workforce_flows, W.WORKFORCE_FLOWS_SQL),
+    (W.retention_curve, W.RETENTION_CURVE_SQL),
 ]
 
 
@@ -117,3 +119,12 @@ def test_clean_workforce_has_no_gaps_in_filled_columns(spark, root):
     row = df.selectExpr("count_if(age IS NULL) a", "count_if(workplace_sector IS NULL) w",
                         "count_if(hourly_rate IS NULL) h").first()
     assert row.a == 0 and row.w == 0 and row.h == 0
+
+
+def test_region_flows_add_up(spark):
+    # made-up workers: one leaves, one joins, one moves, one becomes unknown, one has two rows a year
+    rows = [(1, 2022, 1), (2, 2023, 1), (3, 2022, 1), (3, 2023, 2), (4, 2022, 2), (4, 2023, -1), (5, 2022, 1),
+            (5, 2022, 2), (5, 2023, 2), (5, 2021, 7)]
+    flows = W.region_flows(spark.createDataFrame(rows, "worker_id long, snapshot_year int, region int"))
+    assert {tuple(r) for r in flows.collect()} == {
+        (1, 2, 1, 1, 1, 0, 1), (2, 2, 0, 1, 0, 1, 2), (None, 0, 0, 0, 0, 1, 1)}

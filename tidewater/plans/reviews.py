@@ -6,11 +6,12 @@ The rules then run per review as array arithmetic inside one projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import score_sentiment, tokenize
 from tidewater.operators.stats import describe
+from tidewater.plans.messages import preprocess
 from tidewater.sources.tables import read_table
 
 RATING_COLUMNS = ["overall_rating", "seat_comfort", "cabin_staff_service", "ground_service", "value_for_money",
@@ -129,3 +130,25 @@ SELECT type_of_traveller, count(*) AS n_reviews, count(*) FILTER (WHERE recommen
        round(count(*) FILTER (WHERE recommended = 'no') / count(*) * 100, 2) AS percent
 FROM reviews GROUP BY type_of_traveller
 """
+
+
+def complaint_terms(rated: DataFrame) -> DataFrame:
+    """How much likelier each term is in reviews that advise against the airline than in the others.
+
+    Two reviews more of each kind, one with the term, keep rare terms near zero.
+    """
+    rated = rated.filter(F.col("recommended").isin("yes", "no"))
+    totals = {r.recommended: r["count"] for r in rated.groupBy("recommended").count().collect()}
+    held = preprocess(rated, "review_body").select("recommended", F.explode(F.array_distinct("tokens")).alias("term"))
+    counts = held.groupBy("term").agg(F.count_if(F.col("recommended") == "yes").alias("n_yes"),
+                                      F.count_if(F.col("recommended") == "no").alias("n_no"))
+
+    def log_share(kind: str) -> Column:
+        return F.log((F.col(f"n_{kind}") + 1) / F.lit(totals.get(kind, 0) + 2))
+
+    return counts.withColumn("log_ratio", log_share("no") - log_share("yes"))
+
+
+def review_complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The words of passengers who advise against the airline, and of those who recommend it."""
+    return complaint_terms(reviews(spark, root))

@@ -413,3 +413,34 @@ SELECT parent_company, count(DISTINCT sponsor) AS n_sponsors, count(DISTINCT id)
        any_value(n_penalties) AS n_penalties, CAST(any_value(total) AS DECIMAL(20, 2)) AS total_penalty
 FROM studies JOIN owned USING (sponsor) JOIN parents USING (parent_company) GROUP BY parent_company
 """
+
+
+def treatments(studies: DataFrame) -> DataFrame:
+    """Per condition and kind of treatment: studies, their outcome and their usual size.
+
+    A study lists its distinct conditions and kinds once each, so repeats inside a list add nothing.
+    """
+    kinds = F.transform(F.split("interventions", r"\|", -1), lambda piece: F.regexp_extract(piece, "(?s)^([^:]+):", 1))
+    tried = studies.select(
+        "id", "status", "enrollment", F.array_distinct(F.filter(kinds, lambda kind: kind != "")).alias("kinds"),
+        F.explode(F.array_distinct(F.split("conditions", r"\|", -1))).alias("condition"))
+    return (tried.select("*", F.explode("kinds").alias("intervention_type")).groupBy("condition", "intervention_type")
+            .agg(F.count(F.lit(1)).alias("n_studies"), F.count_if(F.col("status") == "COMPLETED").alias("n_completed"),
+                 F.count_if(F.col("status").isin("TERMINATED", "WITHDRAWN")).alias("n_stopped"),
+                 F.median("enrollment").alias("median_enrollment")))
+
+
+def treatment_landscape(spark: SparkSession, root: str) -> DataFrame:
+    """What is tried for each condition, and how such studies end."""
+    return treatments(current_studies(spark, root))
+
+
+TREATMENT_LANDSCAPE_SQL = f"""
+WITH studies AS ({CURRENT_STUDIES_SQL}),
+c AS (SELECT DISTINCT id, unnest(string_split(conditions, '|')) AS condition FROM studies),
+i AS (SELECT DISTINCT id, split_part(piece, ':', 1) AS intervention_type
+      FROM (SELECT id, unnest(string_split(interventions, '|')) AS piece FROM studies) WHERE position(':' IN piece) > 1)
+SELECT condition, intervention_type, count(*) AS n_studies, count(*) FILTER (WHERE status = 'COMPLETED') AS n_completed,
+       count(*) FILTER (WHERE status IN ('TERMINATED', 'WITHDRAWN')) AS n_stopped, median(enrollment) AS median_enrollment
+FROM c JOIN i USING (id) JOIN studies USING (id) GROUP BY ALL
+"""

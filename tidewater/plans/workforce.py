@@ -9,7 +9,7 @@ of two deduplicated tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -210,8 +210,6 @@ def turnover_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _whole():
-    from pyspark.sql import Window
-
     # at most three status rows: the window runs over a tiny aggregate
     return Window.partitionBy(F.lit(1))
 
@@ -452,3 +450,77 @@ SELECT employment_status, count(*) AS n, min(hourly_rate) AS min, quantile_cont(
        quantile_cont(hourly_rate, 0.5) AS median, quantile_cont(hourly_rate, 0.75) AS q3, max(hourly_rate) AS max
 FROM m WHERE hourly_rate IS NOT NULL GROUP BY employment_status
 """
+
+
+def region_flows(raw: DataFrame) -> DataFrame:
+    """Each region's workers in both years, and who left, joined or moved in between.
+
+    A worker counts once, however many rows a year has; an unknown region is a region of its own.
+    """
+    year, region = F.col("snapshot_year"), F.when(F.col("region") != -1, F.col("region"))
+    workers = raw.filter(year.isin(OLD_YEAR, NEW_YEAR)).groupBy("worker_id").agg(
+        F.max(F.when(year == OLD_YEAR, region)).alias("before"), F.max(F.when(year == NEW_YEAR, region)).alias("after"),
+        F.max(year == OLD_YEAR).alias("was"), F.max(year == NEW_YEAR).alias("remains"))
+    moved = F.col("was") & F.col("remains") & ~F.col("before").eqNullSafe(F.col("after"))
+    names = ["n_2022", "n_left", "moved_out", "n_joined", "moved_in", "n_2023"]
+
+    def side(region: str, flags: dict[str, Column]) -> Column:
+        return F.struct(F.col(region).alias("region"), *[flags.get(n, F.lit(False)).cast("long").alias(n) for n in names])
+
+    old = side("before", {"n_2022": F.col("was"), "n_left": ~F.col("remains"), "moved_out": moved})
+    new = side("after", {"n_2023": F.col("remains"), "n_joined": ~F.col("was"), "moved_in": moved})
+    sides = F.filter(F.array(F.when(F.col("was"), old), F.when(F.col("remains"), new)), lambda side: side.isNotNull())
+    return workers.select(F.inline(sides)).groupBy("region").agg(*[F.sum(n).alias(n) for n in names])
+
+
+def workforce_flows(spark: SparkSession, root: str) -> DataFrame:
+    """What changed each region's headcount from one snapshot to the next."""
+    return region_flows(records(spark, root))
+
+
+WORKFORCE_FLOWS_SQL = """
+WITH y AS (SELECT worker_id, snapshot_year AS year, max(nullif(region, -1)) AS region
+           FROM workforce_records WHERE snapshot_year IN (2022, 2023) GROUP BY ALL),
+w AS (SELECT a.worker_id IS NOT NULL AS was, b.worker_id IS NOT NULL AS remains, a.region AS before, b.region AS after
+      FROM (FROM y WHERE year = 2022) a FULL JOIN (FROM y WHERE year = 2023) b ON a.worker_id = b.worker_id),
+sides AS (
+  SELECT before AS region, 1 AS n_2022, CAST(NOT remains AS INT) AS n_left,
+         CAST(remains AND before IS DISTINCT FROM after AS INT) AS moved_out, 0 AS n_joined, 0 AS moved_in, 0 AS n_2023
+  FROM w WHERE was
+  UNION ALL
+  SELECT after, 0, 0, 0, CAST(NOT was AS INT), CAST(was AND before IS DISTINCT FROM after AS INT), 1 FROM w WHERE remains)
+SELECT region, sum(n_2022) AS n_2022, sum(n_left) AS n_left, sum(moved_out) AS moved_out, sum(n_joined) AS n_joined,
+       sum(moved_in) AS moved_in, sum(n_2023) AS n_2023
+FROM sides GROUP BY region
+"""
+
+
+def retention(merged: DataFrame) -> DataFrame:
+    """Per job role and year of service, who leaves and what share of new starters would still be there.
+
+    The workers of a role are counted by tenure first, so the running product sees a few dozen rows.
+    """
+    start = F.when(F.col("start_date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date("start_date", "yyyy-MM-dd"))
+    served = (merged.filter(F.col("employment_status").isin(0, 1))
+              .select("main_job_role", (F.lit(OLD_YEAR) - F.year(start)).alias("tenure"), "employment_status"))
+    counts = served.filter("tenure >= 0").groupBy("main_job_role", "tenure").agg(
+        F.count(F.lit(1)).alias("n_workers"), F.count_if(F.col("employment_status") == 0).alias("n_left"))
+    so_far = Window.partitionBy("main_job_role").orderBy("tenure")
+    return (counts.withColumn("leaving_rate", F.col("n_left") / F.col("n_workers"))
+            .withColumn("remaining", F.product(1 - F.col("leaving_rate")).over(so_far)))
+
+
+def retention_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How long care workers stay, per job role."""
+    return retention(merge_snapshots(spark, root))
+
+
+RETENTION_CURVE_SQL = f"""
+WITH m AS ({MERGE_SNAPSHOTS_SQL}),
+t AS (SELECT main_job_role, 2022 - year(try_strptime(start_date, '%Y-%m-%d')) AS tenure, employment_status
+      FROM m WHERE employment_status IN (0, 1) AND regexp_full_match(start_date, '\\d{{4}}-\\d{{2}}-\\d{{2}}')),
+c AS (SELECT main_job_role, CAST(tenure AS INT) AS tenure, count(*) AS n_workers,
+             count(*) FILTER (WHERE employment_status = 0) AS n_left FROM t WHERE tenure >= 0 GROUP BY ALL)
+SELECT *, n_left / n_workers AS leaving_rate,
+       product(1 - n_left / n_workers) OVER (PARTITION BY main_job_role ORDER BY tenure) AS remaining FROM c
+"""
