@@ -151,3 +151,12 @@ def test_catalog_tables_and_views(spark):
     assert S.scan_table(spark, name).count() == 2
     S.sql_view(df, "listed_rows")
     assert "listed_rows" in S.list_views(spark) and "kept_rows" not in S.list_views(spark)
+
+
+def test_percentages_are_exact(spark):
+    from tidewater.functions.scalar import percentage
+
+    counts = spark.createDataFrame([(23, 160), (1, 3), (2, 3), (5, 4), (None, 7), (1, 0), (1, 80000)], "n int, total long")
+    found = [r[0] for r in counts.select(percentage("n", "total")).collect()]
+    assert found == [14.38, 33.33, 66.67, 125.0, 0.0, None, 0.0]
+    assert counts.select(percentage("n", "total", 3)).first()[0] == 14.375

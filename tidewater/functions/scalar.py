@@ -99,9 +99,13 @@ def safe_sqrt(c: ColumnLike) -> Column:
 
 
 def percentage(num: ColumnLike, den: ColumnLike, digits: int = 2) -> Column:
-    """``round(coalesce(num, 0) / den * 100, digits)``; NULL when ``den`` is 0."""
-    ratio = F.try_divide(F.coalesce(_c(num), F.lit(0)).cast("double"), _c(den).cast("double"))
-    return F.round(ratio * 100, digits)
+    """Percent of one count in another, rounded half up; a NULL ``num`` is 0, a ``den`` of 0 gives NULL.
+
+    Whole numbers are divided, so 23 of 160 is 14.38 although 23 / 160 * 100 falls just below 14.375 in doubles.
+    """
+    scale, twice = 10 ** digits, F.nullif(2 * _c(den).cast("long"), F.lit(0))
+    doubled = F.coalesce(_c(num), F.lit(0)).cast("long") * (200 * scale) + _c(den)
+    return F.call_function("div", doubled, twice) / F.lit(float(scale))
 
 
 def decode(c: ColumnLike, mapping: dict) -> Column:
