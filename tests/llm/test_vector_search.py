@@ -17,6 +17,8 @@ def made_up_vectors(spark, size=900, copies=150):
     rows = [(i, [float(x) for x in v], i % 2 if i > copies + 60 else 1) for i, v in enumerate(vectors)]
     rows += [(5000, None, 1), (5001, [0.0] * 16, 1), (5002, [None] + [1.0] * 15, 1),
              (5003, [float("nan")] + [1.0] * 15, 1), (5004, rows[0][1], None), (5005, [1.0], 1)]
+    # vectors of another size; the first number of each is large, so all of a label are close
+    rows += [(6000 + i, [9.0, *map(float, draw.normal(size=2))], i % 2) for i in range(40)]
     return rows, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
 
 
@@ -36,6 +38,9 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     for i, links in enumerate(linked.sum(axis=1)):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (links, first[i], first[i] == i)
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(5000, 5006))
+    small = vector_groups.unit_rows(np.array([r[1] for r in rows if r[0] >= 6000]))
+    same = (small @ small.T >= 0.93) & (np.arange(40)[:, None] % 2 == np.arange(40) % 2)
+    assert [found[6000 + i]["n_links"] for i in range(40)] == (same.sum(axis=1) - 1).tolist()
     assert vector_groups.group_vectors(table.limit(0)).count() == 0
 
 
@@ -49,10 +54,18 @@ def test_visits_reach_every_close_pair():
     assert met[units @ units.T >= 0.93].all() and met.mean() < 0.8
 
 
-def test_search_finds_the_nearest(spark):
+@pytest.mark.parametrize("shard", [16_384, 300])
+def test_search_finds_the_nearest(spark, monkeypatch, shard):
     rows, table = made_up_vectors(spark)
     asked = table.where("vec_id % 5 = 0")
-    found = prefix_forest.nearest(table, asked, k=10).toPandas()
+    monkeypatch.setattr(prefix_forest, "SHARD", shard)
+    found = prefix_forest.nearest(table.repartition(4), asked, k=10).toPandas()
+    small = {r[0]: np.array(r[1]) for r in rows if r[0] >= 6000}
+    for query, near in found[found["query_id"] >= 6000].groupby("query_id"):
+        order = sorted((i for i in small if i != query), key=lambda i: (-(small[i] @ small[query]).round(9), i))[:10]
+        assert near.sort_values("rank")["vec_id"].tolist() == order
+    assert (found["query_id"] >= 6000).sum() == 80
+    found = found[found["query_id"] < 6000]
     usable = np.array([r[1] for r in rows if r[0] < 5000] + [rows[0][1]])
     ids = np.append(np.arange(len(usable) - 1), 5004)
     hits = total = 0

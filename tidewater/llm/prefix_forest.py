@@ -5,12 +5,15 @@ strings stand in sorted order, so the vectors that share a prefix with a query a
 search goes down each tree to the longest prefix that still matches, then up in all trees at the
 same time, a bit shorter at each step, until it has met enough vectors.  These are compared exactly.
 
-The vectors are dealt to shards of bounded size with a forest each; blocks of queries ask them all.
+The vectors are dealt to shards of bounded size with a forest each.  A task builds a shard's forest
+once and then answers all queries, which follow in batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -21,7 +24,8 @@ from tidewater.llm.vectors import bounded_sample, matrix, usable_vectors
 from tidewater.session import ship_package, stable
 from tidewater.sources.tables import read_table
 
-SHARD, QUERIES = 16_384, 1024
+#: Vectors in a shard, and vectors of one size that are few enough to compare them all.
+SHARD, FEW = 16_384, 500
 TREES, BITS = 64, 32
 #: Entries that a search may meet for each vector in the shard, all trees together.
 EFFORTS = (0.05, 0.1, 0.2, 0.4, 0.7, 1.0, 1.4, 2.0, 3.0, 5.0, 8.0, 16.0, float(TREES))
@@ -130,13 +134,32 @@ def choose_effort(sample: np.ndarray, total: int, longest: float, k: int, recall
     return EFFORTS[-1]
 
 
+def search_shards(batches: Iterator[pd.DataFrame], settings: dict[int, tuple[float, float]],
+                  k: int) -> Iterator[pd.DataFrame]:
+    """Answer the queries of each shard from its forest.
+
+    Rows come shard by shard, first the vectors, then the queries.  ``settings`` has the length of the
+    longest vector and the effort by number of ``dims``.
+    """
+    parts = (part for batch in batches for part in batch.groupby(["dims", "shard", "asks"]))
+    forest, of = None, None
+    for (dims, shard, asks), rows in groupby(parts, key=lambda part: part[0]):
+        if not asks:
+            held = pd.concat([part for _, part in rows])
+            longest, effort = settings[dims]
+            forest, of = PrefixForest(held["id"].to_numpy(), matrix(held["vector"]), longest), (dims, shard)
+        elif of == (dims, shard):
+            for _, part in rows:
+                yield forest.search(part["id"].to_numpy(), matrix(part["vector"]), k, effort)
+
+
 def nearest(table: DataFrame, asked: DataFrame, k: int = 20, recall: float = 0.95,
             id_column: str = "vec_id", vector_column: str = "embedding", sample: int = SHARD) -> DataFrame:
     """The ``k`` vectors of ``table`` with the largest inner product for each vector of ``asked``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the product in double
     precision.  Equal scores go to the smaller id; a row is no neighbour of its own id.  Vectors
-    that can't be compared (see ``usable_vectors``) take no part.  Every vector is indexed; how far
+    that can't be compared (see ``usable_vectors``) take no part, and only vectors of one size meet.  Every vector is indexed; how far
     searches go is fitted on about ``sample`` vectors, to find ``recall`` of the true neighbours.
     """
     spark = table.sparkSession
@@ -144,26 +167,21 @@ def nearest(table: DataFrame, asked: DataFrame, k: int = 20, recall: float = 0.9
     rows = stable(usable_vectors(table, id_column, vector_column))
     queries = stable(usable_vectors(asked, id_column, vector_column))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
-    total, longest = rows.agg(F.count("*"), F.max(length)).first()
-    drawn = bounded_sample(rows, sample, total)
-    effort = choose_effort(drawn, total, longest or 1.0, k, recall)
-    shards = max(1, -(-total // SHARD))
-    blocks = max(1, -(-queries.count() // QUERIES))
-    place = F.xxhash64("id", F.lit(1))
-    stored = (rows.withColumn("shard", F.pmod(place, F.lit(shards)).cast("int"))
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    sent = (queries.withColumn("block", F.pmod(place, F.lit(blocks)).cast("int"))
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-
-    def search(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if shard.empty or block.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype(
-                {"query_id": "int64", "vec_id": "int64", "score": "float64"})
-        forest = PrefixForest(shard["id"].to_numpy(), matrix(shard["vector"]), longest)
-        return forest.search(block["id"].to_numpy(), matrix(block["vector"]), k, effort)
-
-    found = (stored.groupBy("shard", "block").cogroup(sent.groupBy("shard", "block"))
-             .applyInPandas(search, "query_id long, vec_id long, score double"))
+    settings, sizes = {}, []
+    for dims, total, longest in rows.groupBy("dims").agg(F.count("*"), F.max(length)).collect():
+        drawn = bounded_sample(rows.where(F.col("dims") == dims), sample, total) if total > FEW else []
+        settings[dims] = longest, choose_effort(drawn, total, longest, k, recall)
+        sizes.append((dims, -(-total // SHARD)))
+    shards = F.broadcast(spark.createDataFrame(sizes, "dims int, shards int"))  # one row for each size of vectors
+    stored = (rows.join(shards, "dims")
+              .select("dims", F.pmod(F.xxhash64("id", F.lit(1)), "shards").cast("int").alias("shard"),
+                      F.lit(False).alias("asks"), "id", "vector"))
+    sent = (queries.join(shards, "dims")
+            .select("dims", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
+                    F.lit(True).alias("asks"), "id", "vector"))
+    found = (stored.union(sent).repartition("dims", "shard").sortWithinPartitions("dims", "shard", "asks", "id")
+             .mapInPandas(lambda batches: search_shards(batches, settings, k),
+                          "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -74,8 +74,9 @@ def group_vectors(table: DataFrame, least: float = 0.93, id_column: str = "vec_i
     ``kept`` marks that row.  Vectors that can't be compared (see ``usable_vectors``) and rows
     without a label have no links and stay.  Equal vectors are compared once.
 
-    The cells' centres are fitted on about ``sample`` vectors; they decide only how much work is
-    saved, not which links are found.  A cell's vectors are split into blocks, so a cell may hold
+    Vectors are compared with those that have as many numbers.  The cells' centres are fitted on about
+    ``sample`` vectors of the commonest size, and all others of a size share a cell; cells decide only
+    how much work is saved, not which links are found.  A cell's vectors are split into blocks, so a cell may hold
     any share of the rows.
     """
     spark = table.sparkSession
@@ -84,26 +85,31 @@ def group_vectors(table: DataFrame, least: float = 0.93, id_column: str = "vec_i
                           label=label_column)
     key = F.struct(F.xxhash64("label", "vector").alias("k1"), F.hash("vector", "label").alias("k2"))
     rows = stable(rows.withColumn("key", key))
-    once = stable(rows.groupBy("key").agg(F.min(F.struct("id", "vector", "label")).alias("row"),
+    once = stable(rows.groupBy("key").agg(F.min(F.struct("id", "vector", "label", "dims")).alias("row"),
                                           F.count("*").alias("copies"))
                   .select("key", "row.*", "copies"))
-    size, labels = once.agg(F.count("*"), F.count_distinct("label")).first()
-    cells = int(np.clip(size // (max(1, labels) * BLOCK), 1, most_cells))
-    centres = spherical_means(bounded_sample(once, sample, size), cells)
+    common = once.groupBy("dims").agg(F.count("*").alias("held"), F.count_distinct("label").alias("labels"))
+    dims, size, labels = common.orderBy(F.desc("held"), "dims").first() or (0, 0, 1)
+    cells = int(np.clip(size // (labels * BLOCK), 1, most_cells))
+    centres = spherical_means(bounded_sample(once.where(F.col("dims") == dims), sample, size), cells)
     reach = float(np.sqrt(2 - 2 * least))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for cell, here, lives in cells_of(unit_rows(matrix(batch["vector"])), centres, reach):
-                yield batch.iloc[here].assign(cell=cell, lives=lives)
+            usual = batch["dims"] == dims
+            yield batch[~usual].assign(cell=0, lives=True)
+            if usual.any():
+                batch = batch[usual]
+                for cell, here, lives in cells_of(unit_rows(matrix(batch["vector"])), centres, reach):
+                    yield batch.iloc[here].assign(cell=cell, lives=lives)
 
     label_type = once.schema["label"].dataType.simpleString()
     vector_type = once.schema["vector"].dataType.simpleString()
-    columns = f"id long, vector {vector_type}, label {label_type}, copies long, cell int, lives boolean"
-    placed = stable(once.select(F.col("id").cast("long"), "vector", "label", "copies").mapInPandas(place, columns))
-    blocks = (placed.groupBy("label", "cell").agg(F.count("*").alias("held"))
-              .select("label", "cell", F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks")))
-    tiled = (placed.join(blocks, ["label", "cell"])
+    columns = f"id long, vector {vector_type}, label {label_type}, dims int, copies long, cell int, lives boolean"
+    placed = stable(once.select(F.col("id").cast("long"), "vector", "label", "dims", "copies").mapInPandas(place, columns))
+    blocks = (placed.groupBy("label", "dims", "cell").agg(F.count("*").alias("held"))
+              .select("label", "dims", "cell", F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks")))
+    tiled = (placed.join(blocks, ["label", "dims", "cell"])
              .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
@@ -116,8 +122,8 @@ def group_vectors(table: DataFrame, least: float = 0.93, id_column: str = "vec_i
             return pd.DataFrame({"id": [], "links": [], "first": []}).astype("int64")
         return compare_blocks(left, right, least)
 
-    found = stable(tiled.select("id", "vector", "label", "copies", "cell", "lives", "block", "low", "high")
-                   .groupBy("label", "cell", "low", "high").applyInPandas(compare, "id long, links long, first long"))
+    found = stable(tiled.select("id", "vector", "label", "dims", "copies", "cell", "lives", "block", "low", "high")
+                   .groupBy("label", "dims", "cell", "low", "high").applyInPandas(compare, "id long, links long, first long"))
     groups = connect(found.select(F.col("id").alias("a"), F.col("first").alias("b")))
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     by_key = (once.join(totals, "id", "left")

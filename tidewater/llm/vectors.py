@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 
 
 def usable_vectors(table: DataFrame, id_column: str, vector_column: str, **others: str) -> DataFrame:
-    """Rows (``id``, ``vector``, and ``others`` by new and old name) whose vectors can be compared.
+    """Rows (``id``, ``vector``, its ``dims`` and ``others`` by new and old name) that can be compared.
 
-    Left out are null ids, and vectors that are null, zero, hold null or non-finite numbers, or
-    are not as long as most.  Of rows with the same id the one with the smallest vector counts.
+    Left out are null ids, and vectors that are null, zero, or hold null or non-finite numbers.  A
+    vector is compared with those that have as many ``dims``.  Of rows with the same id the one with
+    the smallest vector counts.
     """
     vector = F.col(vector_column)
     good = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (table.where(F.col(id_column).isNotNull() & good & F.exists(vector, lambda x: x != 0))
             .select(F.col(id_column).alias("id"), vector.alias("vector"),
                     *[F.col(old).alias(new) for new, old in others.items()]))
-    sizes = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = rows.where(F.size("vector") == (sizes["n"] if sizes else 0))
     row = F.min(F.struct("vector", *others)).alias("row")
-    return rows.groupBy("id").agg(row).select("id", "row.*")
+    return rows.groupBy("id").agg(row).select("id", "row.*", F.size("row.vector").alias("dims"))
 
 
 def matrix(column: pd.Series) -> np.ndarray:
