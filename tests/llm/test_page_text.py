@@ -1,5 +1,10 @@
 """Article texts of small made-up pages."""
 
+import random
+import tracemalloc
+
+import pytest
+
 from tidewater.llm.page_text import article_text, extract_articles, page_blocks, read_template
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
@@ -13,12 +18,63 @@ def test_article_of_one_page():
 
 
 def test_broken_markup():
-    assert page_blocks("")[1] == [] and page_blocks("a < b <p")[1][0] == ("", "a < b <p")
+    assert page_blocks("")[1] == [] and page_blocks("a < b <p")[1][0][1] == "a < b <p"
     assert article_text("<p>x<!-- y", read_template("")) == "x"
     assert article_text("</div></p>plain &lt;text&gt;", read_template("")) == "plain <text>"
     assert article_text("<div a='" * 20000, read_template("")) is not None
 
 
+@pytest.mark.parametrize("html,text", [
+    ('<p>one</p><svg class="i"/><p>two</p>', "one\ntwo"),
+    ("<p>one <svg><path d='x'/><g><text>icon</text></g></svg>and<button>Press</button> two</p>", "one and two"),
+    ("<article><p>one<button>Press</p><p>two</p></article>", "one\ntwo"),
+    ("<div><p>one<button>Press</div><p>two</p>", "one\ntwo"),
+    ('<article><section id="related-work"><p>one</p></section><div class="share-price">two</div></article>', "one\ntwo"),
+    ('<article class="post social-policy"><p>one</p></article>', "one"),
+    ('<article><p class="advert">Buy</p><p>one <span class="ad">now <b>or</b> never</span>two</p></article>', "one two"),
+    ('<article><p class="advert">Buy<p>one<ul><li class="ad">Buy<li>two</ul></article>', "one\ntwo"),
+    ('<article><div class="share-buttons">Like</div><div class="cookie-notice">OK</div><p>one</p></article>', "one"),
+    ("<article><p>one</p><iframe src='x'/><p>two</p><textarea>mine</textarea></article>", "one\ntwo"),
+])
+def test_articles_lose_and_gain_nothing(html, text):
+    assert article_text(html, read_template("")) == text
+
+
+def test_nested_pages_need_memory_in_proportion():
+    def peak(depth):
+        tracemalloc.start()
+        assert article_text("<div>" * depth + "deep", read_template("")) == "deep"
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(20_000) < 20 * peak(2000)
+
+
+def plain_template(pages):
+    """Texts that stand in the same place on all pages of a host, by comparing page with page."""
+    seen = [{(block[0].mark, block[1]) for block in page_blocks(html)[1]} for html in pages]
+    return set.intersection(*seen)
+
+
+def test_templates_of_small_hosts_equal_a_comparison_of_pages(spark):
+    draw = random.Random(4)
+    rows, wanted = [], {}
+    for host in range(5):
+        menu = [f"Fixed text {draw.random()}" for _ in range(draw.randint(1, 3))]
+        pages = []
+        for _ in range(draw.randint(3, 6)):
+            story = "".join(f"<p>Story {draw.random()} told at some length</p>" for _ in range(draw.randint(2, 9)))
+            top, *rest = [f"<div>{text}</div>" for text in menu]
+            pages.append(f"<html><body><section>{top}</section><div id=t>{story}</div>{''.join(rest)}</body></html>")
+        fixed = plain_template(pages)
+        for html in pages:
+            wanted[len(rows)] = "\n".join(text for place, text in page_blocks(html)[1] if (place.mark, text) not in fixed)
+            rows.append((len(rows), f"http://h{host}.example/{len(rows)}", html))
+    found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == wanted
+
+
 def test_fixed_texts_of_a_host_without_articles(spark):
     def page(i):
         return (f"<html><body><div id='top'>Welcome to our site</div><div id='text'><p>Story number {i}</p>"

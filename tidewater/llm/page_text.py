@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 from zlib import crc32
 
 import pandas as pd
@@ -24,81 +26,154 @@ from tidewater.session import stable
 from tidewater.sources.tables import read_table
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|button)\b.*?(?:</(?P=raw)\s*>|\Z)
+    |<(?:textarea|iframe)\b(?:[^>"']|"[^"]*"|'[^']*')*+>(?<=/>)
+    |<(?P<raw>script|style|textarea|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     |<[/!?]?[a-z\[][^>]*>""", re.S | re.I | re.X)
 CONTAINERS = frozenset("html head body header footer nav aside main article section div form ul ol dl "
                        "table figure details dialog menu title".split())
 BREAKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre br hr "
                                 "address figcaption summary fieldset legend".split())
+#: Elements without content, and those that end where the next one of their kind begins.
+EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+REPEATED = frozenset("p li dt dd tr td th option".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-#: Containers that never hold the article, and words in names of such containers.
+#: Elements inside a line of text whose own text isn't part of it.
+UNREAD = frozenset("button noscript select svg template".split())
+#: Containers that never hold the article.
 OUTSIDE = frozenset("head title nav aside footer form dialog menu".split())
+#: Words in names of such elements, and words that may stand beside them in a name.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter "
     "notice notices popup promo related replies reply search share sharing sidebar social sponsor "
     "sponsored subscribe widget".split())
-ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b")
+LAYOUT_NAMES = frozenset(
+    "area articles bar block blocks body bottom box button buttons container content first form group header icons "
+    "inner item items last left link links list main outer page panel posts right row section side signup site "
+    "stories top wrap wrapper".split())
 
-Block = tuple[str, str]  # the place in the page, the text
 
+class Place(NamedTuple):
+    """A container by the path of open containers that leads to it, as a ``mark`` of fixed length.
 
-def page_blocks(html: str) -> tuple[list[str], list[Block]]:
+    ``above`` is the mark of the container around it; ``readable`` says if its text can belong to an
+    article, and ``article`` if it lies in an article element.
+    """
+
+    mark: str
+    above: str
+    readable: bool
+    article: bool
+
+
+Block = tuple[Place, str]  # the place in the page, the text
+PAGE = Place("", "", True, False)
+
+
+def beside_article(more: str) -> bool:
+    """Whether an element's names say that it stands beside the article, such as an advert.
+
+    A whole name counts: ``share-buttons`` does, ``share-price`` doesn't.
+    """
+    for value in NAMED.findall(more):
+        for name in value.strip("\"'").lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if words & OUTSIDE_NAMES and words <= OUTSIDE_NAMES | LAYOUT_NAMES:
+                return True
+    return False
+
+
+def place_below(above: Place, name: str, more: str) -> Place:
+    own = "".join("." + value.strip("\"'") for value in NAMED.findall(more))
+    own = re.sub(r"[\s/]+", ".", re.sub(r"\d+", "0", own.lower()))
+    mark = blake2b(f"{above.mark}/{name}{own}".encode(), digest_size=8).hexdigest()
+    text = name in ("html", "body", "main", "article")
+    aside = name in OUTSIDE or (name == "header" and not above.article) or (not text and beside_article(more))
+    return Place(mark, above.mark, above.readable and not aside, above.article or name in ("main", "article"))
+
+
+class OpenElements(list):
+    """Open elements, the innermost last; closing one closes those inside it."""
+
+    def __init__(self):
+        super().__init__()
+        self.names = Counter()
+
+    def open(self, name: str, place: Place | None = None) -> None:
+        self.append((name, place))
+        self.names[name] += 1
+
+    def close(self, name: str) -> bool:
+        if not self.names[name]:
+            return False
+        closed = None
+        while closed != name:
+            closed = self.pop()[0]
+            self.names[closed] -= 1
+        return True
+
+
+def page_blocks(html: str, below: Callable[[tuple[Place, str, str]], Place] | None = None) -> tuple[list[Place], list[Block]]:
     """The places of all containers and the texts between block-level tags, in page order.
 
-    A place is the path of the open containers with their names, such as ``html/body/div.content``.
+    Elements that aren't read, by kind or by name, don't interrupt the text around them.  One that is
+    never closed ends with the element around it.  ``below`` may remember the places met before.
     """
-    places, blocks, stack, parts, at = [], [], [("", "")], [], 0
+    below = below or (lambda step: place_below(*step))
+    places, blocks, parts, at = [], [], [], 0
+    stack, unread, here = OpenElements(), OpenElements(), PAGE
 
     def close_block() -> None:
         if parts and (text := " ".join(unescape("".join(parts)).split())):
-            blocks.append((stack[-1][1], text))
+            blocks.append((here, text))
         parts.clear()
 
     for tag in TAG.finditer(html):
-        if tag.start() > at:
+        if tag.start() > at and not unread:
             parts.append(html[at:tag.start()])
         at = tag.end()
-        name = (tag["name"] or "").lower()
-        if name not in BREAKS:
-            continue
-        close_block()
-        if name not in CONTAINERS:
+        if not tag["name"]:
             continue
-        if tag["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if depth:
-                del stack[depth:]
-        else:
-            own = "".join("." + value.strip("\"'") for value in NAMED.findall(tag["more"] or ""))
-            own = re.sub(r"[\s/]+", ".", re.sub(r"\d+", "0", own.lower()))
-            stack.append((name, f"{stack[-1][1]}/{name}{own}"))
-            places.append(stack[-1][1])
-    parts.append(html[at:])
+        name, more = tag["name"].lower(), tag["more"]
+        if unread:
+            if tag["end"]:
+                if unread.close(name) or name not in BREAKS:
+                    continue
+            elif len(unread) > 1 or not (name == unread[0][0] in REPEATED or (unread[0][0] == "p" and name in BREAKS)):
+                if name not in EMPTY and not more.endswith("/"):
+                    unread.open(name)
+                continue
+            unread = OpenElements()
+        if name in BREAKS:
+            close_block()
+        if name in CONTAINERS:
+            if not tag["end"]:
+                stack.open(name, here := below((here, name, more)))
+                places.append(here)
+            elif stack.close(name):
+                here = stack[-1][1] if stack else PAGE
+        elif not (tag["end"] or name in EMPTY or more.endswith("/")):
+            if name in UNREAD or ("=" in more and beside_article(more)):
+                unread.open(name)
+    if not unread:
+        parts.append(html[at:])
     close_block()
     return places, blocks
 
 
-def holds_text(place: str) -> bool:
-    """Whether a slot at this place can belong to the article."""
-    inside = False
-    for step in place.split("/"):
-        name, *named = re.split(r"[^a-z0-9]+", step)
-        if name in OUTSIDE or (name == "header" and not inside) or not OUTSIDE_NAMES.isdisjoint(named):
-            return False
-        inside |= name in ("article", "main")
-    return True
+def article_slots(places: Iterable[Place]) -> set[str]:
+    """The places whose texts make up the article: those in an article element, if there is any."""
+    readable = [place for place in places if place.readable]
+    return {place.mark for place in readable if place.article} or {place.mark for place in readable}
 
 
-def article_slots(template: list[str]) -> list[str]:
-    """The places of a template whose slots hold the article: inside its article element, if any."""
-    slots = [place for place in template if holds_text(place)]
-    return [place for place in slots if ARTICLE.search(place)] or slots
+def place_token(place: Place) -> str:
+    return f"{place.mark} {place.above or '-'} {place.readable:d}{place.article:d}"
 
 
 def text_mark(block: Block) -> str:
-    return f"{block[0]}#{crc32(block[1].encode()):08x}"
+    return f"{block[0].mark}#{crc32(block[1].encode()):08x}"
 
 
 def page_marks(pages: DataFrame) -> DataFrame:
@@ -112,15 +187,15 @@ def page_marks(pages: DataFrame) -> DataFrame:
     sums = ["pages", "vector1", "vector2", "chars", "around"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        eligible = Remembered(holds_text, 100_000)
+        below = Remembered(lambda step: place_below(*step), 50_000).__getitem__
         for batch in batches:
             totals: dict[tuple[str, str], list[int]] = {}
             for host, page, html in zip(batch["host"], batch["page"], batch["html"], strict=True):
-                places, blocks = page_blocks(html)
-                marks = Counter(places)
-                texts = {text_mark(b): len(b[1]) for b in blocks if eligible[b[0]]}
+                places, blocks = page_blocks(html, below)
+                marks = Counter(map(place_token, places))
+                texts = {text_mark(b): len(b[1]) for b in blocks if b[0].readable}
                 marks.update(texts.keys())
-                around = sum(len(text) for place, text in blocks if eligible[place])
+                around = sum(len(text) for place, text in blocks if place.readable)
                 for mark, times in marks.items():
                     total = totals.setdefault((host, mark), [0] * 5)
                     total[0] += 1
@@ -154,36 +229,33 @@ def deduce_templates(pages: DataFrame, support: float = 0.05) -> DataFrame:
 
 
 def read_template(template: str) -> tuple[set[str], set[str], set[str]]:
-    """All places of a template, those of its article slots, and its fixed texts."""
+    """All places of a template, those of its article slots, and its fixed texts.
+
+    A place counts if the one around it belongs to the template too.
+    """
     marks = template.split("\n") if template else []
-    places = [m for m in marks if "#" not in m]
-    known = set(places)
-    nested = [p for p in places if (above := p.rpartition("/")[0]) == "" or above in known]
-    return set(nested), set(article_slots(nested)), {m for m in marks if "#" in m}
+    tokens = [mark.split(" ") for mark in marks if "#" not in mark]
+    known = {mark for mark, _, _ in tokens} | {"-"}
+    nested = [Place(mark, above, flags[0] == "1", flags[1] == "1") for mark, above, flags in tokens if above in known]
+    return {place.mark for place in nested}, article_slots([PAGE, *nested]), {m for m in marks if "#" in m}
 
 
-def article_text(html: str, template: tuple[set[str], set[str], set[str]]) -> str:
+def article_text(html: str, template: tuple[set[str], set[str], set[str]],
+                 below: Callable[[tuple[Place, str, str]], Place] | None = None) -> str:
     """The texts in the article slots, one block a line.
 
     A page that has none of its host's article slots serves as its own template.
     """
-    places, blocks = page_blocks(html)
+    places, blocks = page_blocks(html, below)
     known, slots, fixed = template
-    if slots.isdisjoint(places):
-        known = set(places)
-        slots = set(article_slots(places)) or {""}
-        known.add("")
-
-    def chosen(place: str) -> bool:
-        if not holds_text(place):
-            return False
-        while place and place not in known:
-            place = place.rpartition("/")[0]
-        return place in slots
-
-    wanted = Remembered(chosen)
-    return "\n".join(text for place, text in blocks
-                     if wanted[place] and (not fixed or text_mark((place, text)) not in fixed))
+    if slots.isdisjoint(place.mark for place in places):
+        known = {place.mark for place in places}
+        slots = article_slots([PAGE, *places])
+    slot = {"": ""}  # the innermost place of the template around each place
+    for place in places:
+        slot[place.mark] = place.mark if place.mark in known else slot[place.above]
+    return "\n".join(text for place, text in blocks if place.readable and slot[place.mark] in slots
+                     and (not fixed or text_mark((place, text)) not in fixed))
 
 
 def extract_articles(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -203,8 +275,9 @@ def extract_articles(pages: DataFrame, id_column: str = "page_id", url_column: s
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         templates = Remembered(read_template, 1000)
+        below = Remembered(lambda step: place_below(*step), 50_000).__getitem__
         for batch in batches:
-            texts = [article_text(html, templates[template or ""])
+            texts = [article_text(html, templates[template or ""], below)
                      for html, template in zip(batch["html"], batch["template"], strict=True)]
             yield batch[["id", "url"]].assign(text=texts, n_chars=[len(t) for t in texts])
 
