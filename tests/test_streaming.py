@@ -2,7 +2,8 @@ import datetime as dt
 
 from tidewater.plans import clinic
 from tidewater.plans.trials import parse_trial_lines
-from tidewater.streaming.appointment_changes import current_book, start_change_stream
+from tidewater.streaming.appointment_changes import UPDATE_SCHEMA, current_book, start_change_stream
+from tidewater.streaming.batches import read_batches
 from tidewater.streaming.game_hours import current_totals, game_totals, start_game_totals
 from tidewater.streaming.trial_exports import ingested_rejects, ingested_studies, start_trial_ingest
 
@@ -87,3 +88,7 @@ def test_change_stream_matches_batch_with_late_changes(spark, tmp_path):
     all_changes = spark.createDataFrame([r for b in arrivals for r in b], schema)
     want, _, _ = clinic.apply_changes(book, all_changes, doctors)
     assert sorted(map(tuple, current_book(spark, state).collect())) == sorted(map(tuple, want.collect()))
+    updates = read_batches(spark, f"{state}/updates", f"{UPDATE_SCHEMA}, batch int").orderBy("batch", "subject").collect()
+    # appointments 1, 1 and 2 were touched; the booking and both changes to it were passed on once each
+    assert [r.subject for r in updates if r.passed_on is None] == [1, 1, 2]
+    assert [r.subject for r in updates if r.passed_on is not None] == [2, 3, 3]

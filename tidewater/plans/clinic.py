@@ -351,7 +351,7 @@ def decide_changes(book: DataFrame, changes: DataFrame, doctors: DataFrame,
     return base, t.filter(F.col("_applies")), skipped.unionByName(bad_books).unionByName(other)
 
 
-def _status_value() -> Column:
+def status_value() -> Column:
     """The status that a change sets: a cancelled appointment can be booked again."""
     return F.when(F.lower(F.col("new_status")) == "cancelled", F.lit("Available")).otherwise(F.col("new_status"))
 
@@ -366,7 +366,7 @@ def apply_changes(book: DataFrame, changes: DataFrame, doctors: DataFrame,
     """
     base, applied, skipped = decide_changes(book, changes, doctors, id_base)
     updates = applied.groupBy("appointment_id").agg(
-        F.max_by(F.struct(_status_value().alias("v")), F.when(F.col("change_kind") == "status", F.col("_k")))
+        F.max_by(F.struct(status_value().alias("v")), F.when(F.col("change_kind") == "status", F.col("_k")))
         .alias("_status"),
         F.max_by(F.struct(F.col("new_feedback").alias("v")),
                  F.when(F.col("change_kind") == "feedback", F.col("_k"))).alias("_feedback"),
@@ -408,7 +408,7 @@ def appointment_versions(book: DataFrame, changes: DataFrame, doctors: DataFrame
         "appointment_id", "change_id", F.col("changed_at").alias("valid_from"), (kind == "delete").alias("deleted"),
         F.when(kind == "reschedule", F.struct(F.col("_new_date").alias("date"), F.col("requested_time").alias("time")))
         .alias("moved"),
-        F.when(kind == "status", F.struct(_status_value().alias("value"))).alias("status"),
+        F.when(kind == "status", F.struct(status_value().alias("value"))).alias("status"),
         F.when(kind == "feedback", F.struct(F.col("new_feedback").alias("value"))).alias("feedback"))
 
     order = Window.partitionBy("appointment_id").orderBy(F.col("valid_from").asc_nulls_first(), "change_id")

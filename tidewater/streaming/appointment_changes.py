@@ -1,117 +1,172 @@
 """Keep the appointment book current while the change feed streams in.
 
-Changes arrive in ``received_at`` order but apply in ``changed_at`` order and
-may be up to ``lateness`` late.  Each micro-batch:
-
-* adds the new changes to the pending set (replays of a change id collapse,
-  also when they come after the change was made final);
-* moves pending changes older than ``max(received_at) - lateness`` into the
-  base book with the batch applier — no later change can precede them;
-* recomputes the visible book as base plus the remaining pending changes.
-
-Base, pending set, visible book, final change ids and skipped changes are written
-once per batch id; a new JSON state version, committed after those writes,
-names them.  A batch replayed after a failure starts from the last committed
-state and reuses any output it already committed, so nothing applies twice.
+Changes arrive in ``received_at`` order but apply in ``changed_at`` order, up to ``lateness_days`` later.
+Spark keeps a state for every appointment: its values after all changes that are final, and the changes
+that a late one may still come before.  A batch only touches appointments with new changes; it writes
+their current values and leaves the rest of the book alone.
+
+New bookings take their numbers from their order, which a late booking can alter.  So bookings, and
+changes to appointments that the book didn't have at first, are passed on once each; they are numbered
+and applied when the book is read.
 """
 
 from __future__ import annotations
 
 import json
-import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tidewater.plans.clinic import APPOINTMENT_COLUMNS, apply_changes
-from tidewater.streaming.batches import create_text, list_names, read_batches, read_text, write_batch
+from tidewater.plans.clinic import APPOINTMENT_COLUMNS, apply_changes, status_value
+from tidewater.session import ship_package
+from tidewater.streaming.batches import create_text, read_batches, read_text, write_batch
 
 CHANGE_SCHEMA = ("change_id bigint, change_kind string, appointment_id bigint, patient_id bigint, "
                  "doctor_id bigint, requested_date string, requested_time string, department string, "
                  "new_status string, new_feedback string, changed_at timestamp_ntz, received_at timestamp_ntz")
-
-
-def _read_state(spark: SparkSession, state_dir: str) -> dict | None:
-    """The newest committed state version."""
-    root = f"{state_dir.rstrip('/')}/state"
-    versions = sorted(int(n[:-5]) for n in list_names(spark, root) if n.endswith(".json") and n[:-5].isdigit())
-    if not versions:
-        return None
-    return json.loads(read_text(spark, f"{root}/{versions[-1]:012d}.json"))
-
-
-def _write_state(spark: SparkSession, state_dir: str, state: dict) -> None:
-    """Commit a new state version as a new file (versions are never rewritten)."""
-    seq = state["last_batch"] + 1
-    create_text(spark, f"{state_dir.rstrip('/')}/state/{seq:012d}.json", json.dumps(state))
-
-
-def initialise(spark: SparkSession, book: DataFrame, state_dir: str) -> dict:
-    """Store the starting book as base version -1 unless a state exists."""
-    state = _read_state(spark, state_dir)
-    if state is not None:
-        return state
+#: The values that changes can set, and whether the appointment still stands.
+VALUES = ["appointment_date", "appointment_time", "status", "feedback", "stands"]
+VALUES_SCHEMA = "appointment_date string, appointment_time string, status string, feedback string, stands boolean"
+UPDATE_SCHEMA = f"subject long, passed_on string, {VALUES_SCHEMA}"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class AppointmentState(StatefulProcessor):
+    """The state of one appointment, or of one booking request."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.settled = handle.getValueState("settled", VALUES_SCHEMA)
+        self.recent = handle.getMapState("recent", "change_id long",
+                                         "at long, kind string, day string, time string, text string")
+
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        row = initialState.iloc[0]
+        self.settled.update(tuple(known(row[name]) for name in VALUES[:-1]) + (True,))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        """Take in changes not met before; those older than the watermark were, as none comes later."""
+        final, fresh = timerValues.getCurrentWatermarkInMs() * 1000, []
+        for batch in rows:
+            for row in batch.itertuples():
+                if row.at >= final and not self.recent.containsKey((row.change_id,)):
+                    self.recent.updateValue((row.change_id,), (
+                        row.at, row.change_kind, known(row.day), known(row.requested_time), known(row.text)))
+                    self.handle.registerTimer(row.at // 1000 + 1)
+                    fresh.append(row.change)
+        if fresh and not self.settled.exists():
+            yield pd.DataFrame([(key[1], change, None, None, None, None, None) for change in fresh],
+                               columns=["subject", "passed_on", *VALUES])
+        elif fresh:
+            changes = sorted((value[0], change[0], value) for change, value in self.recent.iterator())
+            values = changed(self.settled.get(), [value for *_, value in changes])
+            yield pd.DataFrame([(key[1], None, *values)], columns=["subject", "passed_on", *VALUES])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        """Changes before the watermark are final: apply them to the settled values and forget them."""
+        final = timerValues.getCurrentWatermarkInMs() * 1000
+        done = sorted((value[0], change[0], value) for change, value in self.recent.iterator() if value[0] < final)
+        if done and self.settled.exists():
+            self.settled.update(tuple(changed(self.settled.get(), [value for *_, value in done])))
+        for _, change, _ in done:
+            self.recent.removeKey((change,))
+        yield from ()
+
+    def close(self) -> None:
+        pass
+
+
+def known(value):
+    """``value``, or None where pandas has a missing one."""
+    return None if pd.isna(value) else value
+
+
+def changed(values: tuple, changes: list[tuple]) -> list:
+    """An appointment's values after changes in their order; none applies once it is deleted."""
+    date, time, status, feedback, stands = values
+    for _, kind, day, hour, text in changes:
+        if kind == "delete":
+            stands = False
+        if not stands:
+            break
+        if kind == "status":
+            status = text
+        elif kind == "feedback":
+            feedback = text
+        elif kind == "reschedule" and day is not None:
+            date, time = day, hour
+    return [date, time, status, feedback, stands]
+
+
+def initialise(spark: SparkSession, book: DataFrame, doctors: DataFrame, state_dir: str) -> dict:
+    """Store what the stream starts from, once: the book, the doctors and the last number given."""
     root = state_dir.rstrip("/")
-    base = write_batch(book.select(*APPOINTMENT_COLUMNS), f"{root}/base", -1)
-    id_base = book.agg(F.max("appointment_id")).first()[0] or 0
-    state = {"last_batch": -1, "base": base, "pending": None, "book": base, "id_base": int(id_base),
-             "max_received": None}
-    _write_state(spark, state_dir, state)
-    return state
+    if read_text(spark, f"{root}/start.json") is None:
+        start = {"book": write_batch(book.select(*APPOINTMENT_COLUMNS), f"{root}/book", 0),
+                 "doctors": write_batch(doctors, f"{root}/doctors", 0),
+                 "id_base": book.agg(F.max("appointment_id")).first()[0] or 0}
+        create_text(spark, f"{root}/start.json", json.dumps(start))
+    return json.loads(read_text(spark, f"{root}/start.json"))
 
 
 def start_change_stream(spark: SparkSession, book: DataFrame, doctors: DataFrame, landing_dir: str,
                         state_dir: str, checkpoint: str, lateness_days: int = 5,
                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    root = state_dir.rstrip("/")
-    initialise(spark, book, state_dir)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        state = _read_state(spark, state_dir)
-        if batch_id <= state["last_batch"]:
-            return
-        incoming = batch.select(*[c.split()[0] for c in CHANGE_SCHEMA.split(", ")])
-        if state["max_received"] is not None:
-            # only a change from before the last bound can be a copy of a final one
-            late = F.col("changed_at") < (F.lit(state["max_received"]).cast("timestamp_ntz")
-                                          - F.expr(f"INTERVAL {lateness_days} DAYS"))
-            final_ids = read_batches(spark, f"{root}/final", "change_id bigint")
-            incoming = incoming.filter(~late).unionByName(incoming.filter(late).join(final_ids, "change_id", "left_anti"))
-        pending = incoming if state["pending"] is None else spark.read.parquet(state["pending"]).unionByName(incoming)
-        pending = pending.dropDuplicates(["change_id"])
-        top = incoming.agg(F.max("received_at")).first()[0]
-        seen = max([t for t in (state["max_received"], top and top.isoformat()) if t is not None], default=None)
-        base = spark.read.parquet(state["base"])
-        if seen is None:
-            return
-        cutoff = F.lit(seen).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness_days} DAYS")
-        final = pending.filter(F.col("changed_at") < cutoff)
-        rest = pending.filter(F.col("changed_at") >= cutoff)
-        new_base, _, skipped = apply_changes(base, final, doctors, state["id_base"])
-        bookings = (final.dropDuplicates(["change_id"]).filter(
-            (F.col("change_kind") == "book") & F.try_to_date(F.col("requested_date"), "dd-MM-yyyy").isNotNull())
-            .count())
-        base_path = write_batch(new_base, f"{root}/base", batch_id)
-        pending_path = write_batch(rest, f"{root}/pending", batch_id)
-        id_base = state["id_base"] + bookings
-        visible, _, _ = apply_changes(spark.read.parquet(base_path), spark.read.parquet(pending_path), doctors,
-                                      id_base)
-        book_path = write_batch(visible, f"{root}/book", batch_id)
-        write_batch(final.select("change_id"), f"{root}/final", batch_id)
-        write_batch(skipped, f"{root}/skipped", batch_id)
-        _write_state(spark, state_dir, {"last_batch": batch_id, "base": base_path, "pending": pending_path,
-                                        "book": book_path, "id_base": id_base, "max_received": seen})
-
-    source = (spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir))
-    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    """Follow the change files in ``landing_dir``; each batch's updates are stored once, also if it is repeated.
+
+    The state lives in Spark's checkpoint, so a stopped stream goes on where it was.
+    """
+    ship_package(spark)
+    start = initialise(spark, book, doctors, state_dir)
+    updates = f"{state_dir.rstrip('/')}/updates"
+    source = (spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+    books = F.col("change_kind") == "book"
+    changes = source.select(
+        books.alias("books"), F.when(books, F.col("change_id")).otherwise(F.col("appointment_id")).alias("subject"),
+        "change_id", "change_kind", F.unix_micros(F.col("changed_at").cast("timestamp")).alias("at"),
+        F.try_to_date("requested_date", "dd-MM-yyyy").cast("string").alias("day"), "requested_time",
+        F.when(F.col("change_kind") == "status", status_value()).otherwise(F.col("new_feedback")).alias("text"),
+        F.to_json(F.struct(*source.columns)).alias("change"), F.col("received_at").cast("timestamp").alias("received"))
+    rows = spark.read.parquet(start["book"]).select(
+        F.lit(False).alias("books"), F.col("appointment_id").alias("subject"),
+        F.col("appointment_date").cast("string").alias("appointment_date"), "appointment_time", "status", "feedback")
+    touched = (changes.where("subject is not null").withWatermark("received", f"{lateness_days} days")
+               .groupBy("books", "subject").transformWithStateInPandas(
+                   AppointmentState(), outputStructType=UPDATE_SCHEMA, outputMode="Update", timeMode="EventTime",
+                   initialState=rows.groupBy("books", "subject")))
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("batch", F.lit(batch_id)), updates, batch_id)
+
+    writer = touched.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # the only store that keeps timers; a query takes its settings at the start
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def current_book(spark: SparkSession, state_dir: str) -> DataFrame:
-    state = _read_state(spark, state_dir)
-    if state is None:
-        raise FileNotFoundError(os.path.join(state_dir, "state.json"))
-    return spark.read.parquet(state["book"]).select(*APPOINTMENT_COLUMNS)
+    """The book after all changes that have arrived."""
+    root = state_dir.rstrip("/")
+    start = read_text(spark, f"{root}/start.json")
+    if start is None:
+        raise FileNotFoundError(f"{root}/start.json")
+    start = json.loads(start)
+    book, doctors = spark.read.parquet(start["book"]), spark.read.parquet(start["doctors"])
+    updates = read_batches(spark, f"{root}/updates", f"{UPDATE_SCHEMA}, batch int")
+    latest = (updates.filter("passed_on is null").groupBy(F.col("subject").alias("appointment_id"))
+              .agg(F.max_by(F.struct(*VALUES), "batch").alias("now")))
+    joined = book.join(latest, "appointment_id", "left").filter("now is null or now.stands")
+    rows = joined.select(*[F.when(F.col("now").isNotNull(), F.col(f"now.{c}").cast(book.schema[c].dataType))
+                           .otherwise(F.col(c)).alias(c) if c in VALUES else F.col(c) for c in APPOINTMENT_COLUMNS])
+    passed_on = updates.filter("passed_on is not null").select(F.from_json("passed_on", CHANGE_SCHEMA).alias("c"))
+    booked, _, _ = apply_changes(book.limit(0), passed_on.select("c.*"), doctors, start["id_base"])
+    return rows.union(booked.select(*APPOINTMENT_COLUMNS))
