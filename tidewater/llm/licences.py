@@ -4,11 +4,11 @@ A multinomial logistic regression over word n-grams reads each paragraph that ho
 licence language or enough word pairs of a usual wording to be accepted as one.  One class is
 "unknown": text that mentions licences without granting one.  Its odds are scaled on held-out
 paragraphs.  A predicted family counts only if the paragraph also shares enough of the wording of
-one of that family's templates.
+one of that family's templates, has a word that tells the family from its like, and isn't denied.
 
 Notices are often wrapped over several lines, with comment marks between.  So the templates are first
-laid over the joined words of the whole text, and the stretches they fit are read as paragraphs.
-Lines outside of these are read one by one.
+laid over the joined words of the whole text, and the stretches they fit are read as paragraphs, as
+are short names that follow words such as "under the".  Lines outside of these are read one by one.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from tidewater.sources.tables import read_table
 
 #: Usual wordings of licence notices, by family.
 TEMPLATES = {
+    "AGPL": ["under the terms of the GNU Affero General Public License", "Released under the AGPL v3 license"],
     "Apache": ["Licensed under the Apache License, Version 2.0",
                "you may not use this file except in compliance with the License"],
     "BSD": ["Licensed under the BSD 3-Clause License", "Released under the BSD License",
@@ -37,11 +38,15 @@ TEMPLATES = {
               "Licensed under CC BY 4.0"],
     "CC-BY-NC": ["This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
                  "Licensed under CC BY-NC 4.0", "Licensed under CC BY-NC-SA 4.0"],
+    "CC-BY-ND": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+                 "Licensed under CC BY-ND 4.0", "Licensed under CC BY-NC-ND 4.0"],
     "CC-BY-SA": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
                  "Licensed under CC BY-SA 4.0"],
     "GPL": ["This work is licensed under the GNU General Public License, version 3",
             "under the terms of the GNU General Public License as published by the Free Software Foundation",
             "Released under the GPL v3 license"],
+    "ISC": ["Licensed under the ISC License", "Permission to use, copy, modify, and/or distribute this software "
+            "for any purpose with or without fee is hereby granted"],
     "LGPL": ["under the terms of the GNU Lesser General Public License",
              "Released under the LGPL v3 license"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT license",
@@ -53,18 +58,41 @@ TEMPLATES = {
 }
 #: Short names, which state a licence if the paragraph says little else.
 NAMES = {
+    "AGPL": ["AGPL v3", "GNU AGPL", "GNU Affero General Public License"],
     "Apache": ["Apache License 2.0", "Apache 2.0"],
     "BSD": ["BSD License", "BSD 3-Clause", "BSD 2-Clause"],
     "CC-BY": ["CC BY 4.0", "CC BY 3.0"],
     "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC-SA 4.0"],
+    "CC-BY-ND": ["CC BY-ND 4.0", "CC BY-NC-ND 4.0"],
     "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA 3.0"],
     "GPL": ["GPL v3", "GPL v2", "GNU GPL", "GNU General Public License"],
+    "ISC": ["ISC License"],
     "LGPL": ["LGPL v3", "GNU LGPL", "GNU Lesser General Public License"],
     "MIT": ["MIT License"],
     "MPL": ["MPL 2.0", "Mozilla Public License 2.0"],
     "Public domain": ["CC0 1.0", "Public domain"],
     "Proprietary": ["All rights reserved"],
 }
+#: Names that state a licence only behind words such as "under the".
+SHORT_NAMES = {
+    "AGPL": ["AGPL", "AGPL 3.0"], "Apache": ["Apache 2.0", "Apache License"], "BSD": ["BSD", "BSD 2-Clause", "BSD 3-Clause"],
+    "CC-BY": ["CC BY", "CC BY 4.0"], "CC-BY-NC": ["CC BY-NC", "CC BY-NC-SA"], "CC-BY-ND": ["CC BY-ND", "CC BY-NC-ND"],
+    "CC-BY-SA": ["CC BY-SA"], "GPL": ["GPL", "GPL 2.0", "GPL 3.0"], "ISC": ["ISC"], "LGPL": ["LGPL", "LGPL 2.1", "LGPL 3.0"],
+    "MIT": ["MIT"], "MPL": ["MPL", "MPL 2.0"], "Public domain": ["CC0", "CC0 1.0"],
+}
+#: Words of which a statement of the family has one.
+TELLING = {
+    "AGPL": "affero agpl", "Apache": "apache compliance", "BSD": "bsd redistribution", "CC-BY": "cc creative",
+    "CC-BY-NC": "nc noncommercial", "CC-BY-ND": "nd noderivatives noderivs", "CC-BY-SA": "sa sharealike",
+    "GPL": "gpl general", "ISC": "isc fee", "LGPL": "lesser lgpl", "MIT": "mit charge", "MPL": "mozilla mpl",
+    "Public domain": "cc0 public unencumbered", "Proprietary": "reserved reproduced",
+}
+TELLING = {family: frozenset(words.split()) for family, words in TELLING.items()}
+#: Families that a wider one's wording holds as well: their telling words rule the wider one out.
+NARROWER = {"CC-BY": ["CC-BY-NC", "CC-BY-ND", "CC-BY-SA"], "CC-BY-NC": ["CC-BY-ND"], "CC-BY-SA": ["CC-BY-NC", "CC-BY-ND"],
+            "GPL": ["AGPL", "LGPL"]}
+DENIED = re.compile(r"\b(?:not|never|no longer)(?: \w+){0,2} (?:licensed|released|available|distributed|covered|"
+                    r"published|offered|dedicated|under)\b")
 UNKNOWN = "unknown"
 FAMILIES = [UNKNOWN, *TEMPLATES]
 #: Licence language: a paragraph with one of these that states no licence counts as unclear.
@@ -85,6 +113,7 @@ def word_pairs(text: str) -> set[tuple[str, str]]:
     return {*zip(words, words[1:], strict=False)}
 
 
+SHORT_WORDS = {family: [WORD.findall(name.lower()) for name in names] for family, names in SHORT_NAMES.items()}
 #: The word pairs of each family's templates and names.
 TEMPLATE_PAIRS = {family: [word_pairs(t) for t in texts] for family, texts in TEMPLATES.items()}
 NAME_PAIRS = {family: [word_pairs(t) for t in texts] for family, texts in NAMES.items()}
@@ -97,7 +126,15 @@ def wording_share(own: set[tuple[str, str]], family: str) -> float:
                *(len(own & wanted) / max(len(own), len(wanted)) for wanted in NAME_PAIRS[family]))
 
 
+def told_apart(family: str, words: list[str]) -> bool:
+    """Whether the words can only mean this family and not one of its like."""
+    return (not TELLING[family].isdisjoint(words)
+            and all(TELLING[other].isdisjoint(words) for other in NARROWER.get(family, [])))
+
+
 def shared_wording(paragraph: str, family: str) -> float:
+    if WORD.findall(paragraph.lower()) in SHORT_WORDS.get(family, []):
+        return 1.0
     return wording_share(word_pairs(paragraph), family)
 
 
@@ -127,8 +164,13 @@ class LicenceModel:
     def family(self, paragraph: str, sure: float = 0.5, wording: float = 0.5) -> tuple[str, float]:
         """The family of a paragraph, or "unknown", and the probability of that answer."""
         chances = self.probabilities(paragraph_grams(paragraph))
+        words = WORD.findall(paragraph.lower())
+        for i, family in enumerate(FAMILIES[1:], 1):
+            if not told_apart(family, words):
+                chances[i] = 0
         best = int(chances.argmax())
-        if best and chances[best] >= sure and shared_wording(paragraph, FAMILIES[best]) >= wording:
+        if (best and chances[best] >= sure * chances.sum() and not DENIED.search(" ".join(words))
+                and shared_wording(paragraph, FAMILIES[best]) >= wording):
             return FAMILIES[best], float(chances[best])
         return UNKNOWN, float(chances[0])
 
@@ -140,14 +182,14 @@ def invented_paragraphs(size: int, seed: int = 11) -> tuple[list[str], np.ndarra
              "letter number people system company report member driver office city market").split()
     talk = ("license licensed licence permission copyright permitted public general terms version "
             "free software source work use under released").split()
-    wordings = {family: TEMPLATES[family] + NAMES[family] for family in TEMPLATES}
+    wordings = {family: TEMPLATES[family] + NAMES[family] + SHORT_NAMES.get(family, []) for family in TEMPLATES}
     paragraphs, labels = [], []
     for i in range(size):
         label = i % (2 * len(TEMPLATES)) + 1
         if label < len(FAMILIES):
             words = draw.choice(wordings[FAMILIES[label]]).split()
             words = [w for w in words if len(words) < 6 or draw.random() > 0.06]
-            if " ".join(words) not in NAMES[FAMILIES[label]]:
+            if " ".join(words) not in NAMES[FAMILIES[label]] + SHORT_NAMES.get(FAMILIES[label], []):
                 before, after = (draw.choices(plain, k=draw.choice([0, 0, 2, 8])) for _ in range(2))
                 words = [*before, *words, *after]
         else:
@@ -255,6 +297,26 @@ def notices(words: list[str], wording: float = 0.5) -> list[tuple[int, int]]:
     return chosen
 
 
+def name_after_cue() -> re.Pattern:
+    """A licence's name behind words such as "under the", the longest name first."""
+    names = {r"\W+".join(WORD.findall(name.lower())) for known in (NAMES, SHORT_NAMES) for texts in known.values()
+             for name in texts}
+    return re.compile(r"\b(?:under|identifier)\W+(?:(?:the|an?)\W+)?(?:terms\W+of\W+the\W+)?("
+                      + "|".join(sorted(names, key=len, reverse=True)) + r")\b")
+
+
+NAMED = name_after_cue()
+
+
+def named_stretches(text: str) -> list[tuple[int, int]]:
+    """Where such names stand, counted in words."""
+    found = []
+    for name in NAMED.finditer(text):
+        start = len(WORD.findall(text[:name.start(1)]))
+        found.append((start, start + len(WORD.findall(name[1]))))
+    return found
+
+
 def enough_pairs(words: list[str], wording: float = 0.5) -> bool:
     """Whether the words hold enough pairs of any template or name; else no part of them does."""
     own = ALL_PAIRS.intersection(zip(words, words[1:], strict=False))
@@ -269,15 +331,18 @@ def licence_paragraphs(text: str, model: LicenceModel) -> list[tuple[str, float]
     """
     lowered = text.lower().replace("licence", "license")
     words = WORD.findall(lowered)
-    if not any(stem in lowered for stem in STEMS) and not enough_pairs(words):
+    named = named_stretches(lowered)
+    if not named and not any(stem in lowered for stem in STEMS) and not enough_pairs(words):
         return []
     found: dict[tuple[int, str], float] = {}
     lines = lowered.splitlines()
     ends = list(accumulate(len(WORD.findall(line)) for line in lines))
     read = set()
-    for start, end in notices(words):
-        family, chance = model.family(" ".join(words[start:end]))
-        if family != UNKNOWN:
+    stretches = [(start, end, 0.5) for start, end in notices(words)]
+    stretches += [(start, end, 0.0) for start, end in named]  # the name itself is the wording
+    for start, end, wording in stretches:
+        family, chance = model.family(" ".join(words[start:end]), wording=wording)
+        if family != UNKNOWN and not DENIED.search(" ".join(words[max(0, start - 5):end])):
             first, last = bisect_right(ends, start), bisect_right(ends, end - 1)
             read.update(range(first, last + 1))
             found[first, family] = max(chance, found.get((first, family), 0))
