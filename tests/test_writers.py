@@ -2,6 +2,7 @@
 
 import pytest
 
+from tidewater import session
 from tidewater.plans import clinic, trials, workforce
 
 
@@ -38,3 +39,13 @@ def test_append_daily_links(spark, root, tmp_path):
     want = clinic.link_daily_records(spark, root).count() + clinic.link_daily_records(
         spark, root, "2024-06-16").count()
     assert spark.read.parquet(table).count() == want
+
+
+def test_a_process_removes_only_its_own_intermediates(spark, monkeypatch):
+    kept = session.stable(spark.range(3))
+    monkeypatch.setattr(session, "_INTERMEDIATES", [])
+    gone = session.stable(spark.range(5))
+    assert session.remove_intermediates(spark) == 1 and session.remove_intermediates(spark) == 0
+    assert kept.count() == 3
+    with pytest.raises(Exception):
+        gone.count()

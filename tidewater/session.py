@@ -102,9 +102,26 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(id(sc))
 
 
+#: Folders named by this process, so that it can remove them again.
+_INTERMEDIATES: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder name under the checkpoint folder for intermediate tables."""
     import uuid
 
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    _INTERMEDIATES.append(f"{base}/{name}-{uuid.uuid4().hex}")
+    return _INTERMEDIATES[-1]
+
+
+def remove_intermediates(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process has written so far; returns how many there were.
+
+    Call it when all results are stored: frames that jobs have returned may still read these tables.
+    """
+    jvm, removed = spark.sparkContext._jvm, 0
+    while _INTERMEDIATES:
+        path = jvm.org.apache.hadoop.fs.Path(_INTERMEDIATES.pop())
+        removed += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return removed
