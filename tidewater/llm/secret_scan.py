@@ -39,9 +39,16 @@ def stated_spans(text: str) -> list[Span]:
 
 
 def other_candidates(text: str, stated: list[Span]) -> list[tuple[int, int]]:
-    """Long strings of letters and digits that no stated span touches."""
-    return [m.span() for m in CANDIDATE.finditer(text) if MIXED.match(m[0])
-            and not any(start < m.end() and m.start() < end for start, _, end in stated)]
+    """Long strings of letters and digits that no stated span touches.  Both come in order of their starts."""
+    found, passed, reach = [], 0, 0
+    for match in CANDIDATE.finditer(text):
+        start, end = match.span()
+        while passed < len(stated) and stated[passed][0] < end:
+            reach = max(reach, stated[passed][2])
+            passed += 1
+        if reach <= start and MIXED.match(match[0]):
+            found.append((start, end))
+    return found
 
 
 def find_secrets(texts: list[str], net: SecretNetwork) -> list[tuple[list[Span], list[Span], list[float]]]:
@@ -99,7 +106,8 @@ def scan_secrets(docs: DataFrame, net: SecretNetwork, id_column: str = "doc_id",
     """What each whole text holds: findings by kind, where they are, and how sure the network is.
 
     Positions are code points, ends exclusive.  ``base_sha256`` is the checksum of the list of the
-    patterns' findings, ``spans`` the list of all.  A null text counts as empty: no findings.
+    patterns' findings, ``spans`` the list of all.  A null text counts as empty: no findings.  Repeated
+    rows are scanned each time.
     """
     def make():
         def scan(texts):
