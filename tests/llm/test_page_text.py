@@ -20,6 +20,9 @@ def test_article_of_one_page():
 def test_broken_markup():
     assert page_blocks("")[1] == [] and page_blocks("a < b <p")[1][0][1] == "a < b <p"
     assert article_text("<p>x<!-- y", read_template("")) == "x"
+    assert article_text("<p>x<!-- y > z", read_template("")) == "x"
+    assert article_text("<p>x<script>if (a > b) c", read_template("")) == "x"
+    assert article_text("<p>x<script>a</script> y <b", read_template("")) == "x y <b"
     assert article_text("</div></p>plain &lt;text&gt;", read_template("")) == "plain <text>"
     assert article_text("<div a='" * 20000, read_template("")) is not None
 

@@ -30,6 +30,8 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|textarea|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<more>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     |<[/!?]?[a-z\[][^>]*>""", re.S | re.I | re.X)
+#: What a page's end cuts off: comments and elements whose content isn't text.
+CUT_OFF = re.compile(r"(?:<!--|<(?:script|style|textarea|iframe)\b).*", re.S | re.I)
 CONTAINERS = frozenset("html head body header footer nav aside main article section div form ul ol dl "
                        "table figure details dialog menu title".split())
 BREAKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre br hr "
@@ -93,6 +95,13 @@ def place_below(above: Place, name: str, more: str) -> Place:
     return Place(mark, above.mark, above.readable and not aside, above.article or name in ("main", "article"))
 
 
+def cut_off(tag: re.Match) -> bool:
+    """Whether a comment, or an element whose content isn't text, has no end."""
+    if tag["raw"]:
+        return not re.search(rf"</{tag['raw']}\s*>\Z", tag[0], re.I)
+    return tag[0].startswith("<!--") and not tag[0].endswith("-->")
+
+
 class OpenElements(list):
     """Open elements, the innermost last; closing one closes those inside it."""
 
@@ -129,7 +138,9 @@ def page_blocks(html: str, below: Callable[[tuple[Place, str, str]], Place] | No
             blocks.append((here, text))
         parts.clear()
 
-    for tag in TAG.finditer(html):
+    whole = html.rfind(">") + 1  # no tag ends behind it, so none is looked for
+    tag = None
+    for tag in TAG.finditer(html, 0, whole):
         if tag.start() > at and not unread:
             parts.append(html[at:tag.start()])
         at = tag.end()
@@ -157,7 +168,8 @@ def page_blocks(html: str, below: Callable[[tuple[Place, str, str]], Place] | No
             if name in UNREAD or ("=" in more and beside_article(more)):
                 unread.open(name)
     if not unread:
-        parts.append(html[at:])
+        rest = "" if tag and at == whole and cut_off(tag) else CUT_OFF.sub("", html[whole:])
+        parts += [html[at:whole], rest]
     close_block()
     return places, blocks
 
