@@ -2,7 +2,7 @@ import datetime as dt
 
 from tidewater.plans import clinic
 from tidewater.plans.trials import parse_trial_lines
-from tidewater.streaming.appointment_changes import UPDATE_SCHEMA, current_book, start_change_stream
+from tidewater.streaming.appointment_changes import CHANGE_SCHEMA, UPDATE_SCHEMA, current_book, start_change_stream
 from tidewater.streaming.batches import read_batches
 from tidewater.streaming.game_hours import current_totals, game_totals, start_game_totals
 from tidewater.streaming.trial_exports import ingested_rejects, ingested_studies, start_trial_ingest
@@ -92,3 +92,19 @@ def test_change_stream_matches_batch_with_late_changes(spark, tmp_path):
     # appointments 1, 1 and 2 were touched; the booking and both changes to it were passed on once each
     assert [r.subject for r in updates if r.passed_on is None] == [1, 1, 2]
     assert [r.subject for r in updates if r.passed_on is not None] == [2, 3, 3]
+
+
+def test_only_changed_appointments_have_a_state(spark, tmp_path):
+    # an invented book and change
+    book = spark.range(1, 101).selectExpr(
+        "id AS appointment_id", "id AS patient_id", "1L AS doctor_id", "DATE'2024-06-20' AS appointment_date",
+        "'09:00:00' AS appointment_time", "'Cardio' AS department", "'Scheduled' AS status", "CAST(NULL AS string) AS feedback")
+    doctors = spark.createDataFrame([(1, "Cardio")], "doctor_id long, department string")
+    landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    at = dt.datetime(2024, 6, 1)
+    _drop(spark, [(1, "status", 7, None, None, None, None, None, "Completed", None, at, at)], CHANGE_SCHEMA, landing)
+    query = start_change_stream(spark, book, doctors, landing, state, ckpt)
+    query.awaitTermination()
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) < 10
+    updates = read_batches(spark, f"{state}/updates", f"{UPDATE_SCHEMA}, batch int").collect()
+    assert [tuple(r)[:-1] for r in updates] == [(7, None, "2024-06-20", "09:00:00", "Completed", None, True)]
