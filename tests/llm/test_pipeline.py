@@ -3,6 +3,8 @@
 import corpus_pipeline as pipeline
 from pyspark.sql import functions as F
 
+from tidewater.llm.texts import column_from_text
+
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, row int, found int"
 EN = "the house by the river and the trees of the old town are still there in the morning light"
 OTHER = "there was light in the old house that morning and they are by the trees of this town"
@@ -42,3 +44,19 @@ def test_whole_pipeline(spark, root):
     assert ids.join(docs, "doc_id", "left_anti").count() == 0
     assert ids.where("not restored").count() == 0
     assert 0.5 * docs.count() < ids.agg(F.count_distinct("doc_id")).first()[0] < docs.count()
+
+
+def test_a_filter_on_findings_does_not_repeat_the_work(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def make():
+        def measure(texts):
+            seen.add(len(texts))
+            return {"n": [len(t) for t in texts]}
+
+        return measure
+
+    docs = spark.createDataFrame([("a",), ("bb",), (None,)], "text string")
+    found = docs.withColumn("found", column_from_text(make, "n long")(F.col("text")))
+    assert sorted(r["n"] for r in found.where("found.n > 0").select("found.n").collect()) == [1, 2]
+    assert seen.value == 3
