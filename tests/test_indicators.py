@@ -3,8 +3,9 @@ import math
 import numpy as np
 import pytest
 from oracle import assert_same, duck
+from pyspark.sql import functions as F
 
-from tidewater.functions.arima import Arima, fit_arima
+from tidewater.functions.arima import Arima, fit_arima, settled, surprises
 from tidewater.functions.distributions import norm_ppf, shapiro_wilk, t_two_sided_p
 from tidewater.plans import indicators as I
 
@@ -142,3 +143,18 @@ def test_backtest_covers_every_country(spark, odd_root):
         assert (r.year, r.actual) == tuple(known.iloc[r.step - 3][["year", "gdp_growth_percent"]])
         assert r.naive == known["gdp_growth_percent"].iloc[-3]
         assert (r.reason is None) == (r.forecast is not None) and (r.reason or r.lower <= r.forecast <= r.upper)
+
+
+def test_countries_are_fitted_by_several_tasks(spark):
+    # invented series, far too small to fill a partition each
+    rows = [(f"C{c}", 2000 + t, float((c * t * t) % 7)) for c in range(12) for t in range(8)]
+    df = spark.createDataFrame(rows, "country_code string, year int, growth double")
+    found = I.forecast_arima(df, "country_code", "year", "growth")
+    assert found.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_several_sets_of_coefficients_at_once():
+    z, sets = np.array([1.0, -2.0, 0.5, 3.0, 1.5]), np.array([[0.1, 0.5, -0.2, 0.3], [0.4, -0.3, 0.6, 0.1]])
+    assert np.allclose(surprises(z, sets, 1), [surprises(z, one, 1) for one in sets])
+    grid = [np.array([a, b]) for a in np.arange(-2.03, 2.1, 0.1) for b in np.arange(-1.02, 1.1, 0.1)]
+    assert [settled(c) for c in grid] == [np.abs(np.roots([1, *-c])).max() < 0.98 for c in grid]

@@ -34,18 +34,25 @@ def choose_differences(y: np.ndarray) -> int:
 
 
 def surprises(z: np.ndarray, values: np.ndarray, p: int) -> np.ndarray:
-    """What each point adds to its forecast; ``values`` are the mean, AR and MA coefficients."""
-    mean, ar, ma = values[0], values[1:1 + p], values[1 + p:]
-    x, e = z - mean, np.zeros(len(z))
-    for t in range(len(z)):
-        past = sum(a * x[t - i] for i, a in enumerate(ar, 1) if t >= i)
-        e[t] = x[t] - past - sum(b * e[t - j] for j, b in enumerate(ma, 1) if t >= j)
+    """What each point adds to its forecast; ``values`` are the mean, AR and MA coefficients.
+
+    Several sets of values, one a row, give a row of surprises each.
+    """
+    mean, ar, ma = values[..., :1], values[..., 1:1 + p], values[..., 1 + p:]
+    x = z - mean
+    e = x.copy()
+    for i in range(1, p + 1):
+        e[..., i:] -= ar[..., i - 1:i] * x[..., :-i]
+    for t in range(1, len(z) if ma.shape[-1] else 0):
+        for j in range(1, min(t, ma.shape[-1]) + 1):
+            e[..., t] -= ma[..., j - 1] * e[..., t - j]
     return e
 
 
 def settled(coefficients: np.ndarray) -> bool:
-    """Whether effects of the past fade: all roots of the recursion lie inside the unit circle."""
-    return not len(coefficients) or np.abs(np.roots([1, *-coefficients])).max() < 0.98
+    """Whether effects of up to two past points fade: both roots of the recursion are below 0.98 in size."""
+    first, second = (c / 0.98 ** i for i, c in enumerate([*coefficients, 0.0, 0.0][:2], 1))
+    return abs(second) < 1 and abs(first) < 1 - second
 
 
 def fit_orders(z: np.ndarray, p: int, q: int, skip: int) -> tuple[np.ndarray, float]:
@@ -53,8 +60,7 @@ def fit_orders(z: np.ndarray, p: int, q: int, skip: int) -> tuple[np.ndarray, fl
     values, damping = np.array([z.mean(), *[0.1] * (p + q)]), 1e-3
     now = surprises(z, values, p)[skip:]
     for _ in range(60):
-        slopes = np.column_stack([(surprises(z, values + step, p)[skip:] - now) / 1e-5
-                                  for step in np.eye(len(values)) * 1e-5])
+        slopes = (surprises(z, values + np.eye(len(values)) * 1e-5, p)[:, skip:] - now).T / 1e-5
         square = slopes.T @ slopes
         move = np.linalg.solve(square + damping * (np.diag(np.diag(square)) + 1e-9 * np.eye(len(values))), slopes.T @ now)
         after = values - move

@@ -298,6 +298,14 @@ def _forecast_group(pdf: pd.DataFrame, h: int = 5) -> pd.DataFrame:
                        hi80=level + Z80 * sd, lo95=level - Z95 * sd, hi95=level + Z95 * sd, reason=None)
 
 
+def each_country(data: DataFrame) -> DataFrame:
+    """``data`` dealt to all cores by country.
+
+    Series are short but slow to fit, so partitions must not be merged for being small.
+    """
+    return data.repartition(4 * data.sparkSession.sparkContext.defaultParallelism, "country_code")
+
+
 def forecast_arima(df: DataFrame, by: str, t: str, y: str, h: int = 5) -> DataFrame:
     """Automatic non-seasonal ARIMA per series with 80% and 95% bounds.
 
@@ -305,7 +313,7 @@ def forecast_arima(df: DataFrame, by: str, t: str, y: str, h: int = 5) -> DataFr
     over tasks by country.  Series that are too short say so in ``reason``.
     """
     data = df.select(F.col(by).alias("country_code"), F.col(t).alias("year"), F.col(y).cast("double").alias("value"))
-    return data.groupBy("country_code").applyInPandas(
+    return each_country(data).groupBy("country_code").applyInPandas(
         lambda pdf: _forecast_group(pdf, h),
         "country_code string, step int, year int, model string, forecast double, lo80 double, hi80 double, "
         "lo95 double, hi95 double, reason string")
@@ -337,7 +345,7 @@ def _backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def backtest_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts of each country's last two known years from the years before, beside the truth."""
     data = panel(spark, root).select("country_code", "year", F.col("gdp_growth_percent").cast("double").alias("value"))
-    return data.groupBy("country_code").applyInPandas(
+    return each_country(data).groupBy("country_code").applyInPandas(
         _backtest_group, "country_code string, step int, year int, actual double, naive double, forecast double, "
                          "lower double, upper double, p int, d int, q int, reason string").select(
         "country_code", "step", "year", "actual", "naive", "forecast", "lower", "upper", "p", "d", "q", "reason")
